@@ -1,0 +1,76 @@
+"""Folder operations through Hadoop's file system API, so that any path Spark can read works here too."""
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# Spark writes this file last, once all of a job's output is in place.
+SUCCESS_MARKER = "_SUCCESS"
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder, with its full path and its modification time in epoch milliseconds."""
+
+    path: str
+    modified_ms: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+def join(folder: str, *names: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which would take ``stock[2].csv`` for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def source_file() -> Column:
+    """The file from which a row was read, spelled like ``Entry.path``."""
+    return decoded(F.col("_metadata.file_path"))
+
+
+def decoded(uri: Column) -> Column:
+    """Undo the percent-encoding of a file URI, in which a plus sign is no space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` for a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full path, with its scheme, spelled like ``Entry.path``."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
+    """What matches a glob pattern below a folder, by path; nothing if the folder is absent."""
+    system, location = resolve(spark, join(literal(str(folder)), pattern))
+    found = system.globStatus(location) or []
+    entries = [Entry(status.getPath().toString(), status.getModificationTime()) for status in found]
+    return sorted(entries, key=lambda entry: entry.path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, location = resolve(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    system.mkdirs(location.getParent())
+    if not system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")

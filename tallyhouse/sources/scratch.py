@@ -1,0 +1,72 @@
+"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
+
+A table written there outlives any executor, cuts the lineage of iterative jobs, and tells the planner
+its true size.
+"""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources import files
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+@cache
+def _single_machine_root() -> str:
+    root = tempfile.mkdtemp(prefix="tallyhouse-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return root
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        return _single_machine_root()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new, unused folder on shared storage."""
+    return files.join(_scope.get() or _shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, now, and return a scan of the written result, by default in their session."""
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(files.literal(folder))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder inside ``parent``, and remove that folder when the block ends."""
+    folder = files.join(parent, f"work-{uuid.uuid4().hex}.tmp")
+    system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release whatever is materialized inside the block when it ends. For jobs that write their results."""
+    with temporary_folder(spark, _shared_root(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
