@@ -35,7 +35,8 @@ def demand_profiles(movements: DataFrame) -> DataFrame:
 def sku_segments(movements: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
     """``demand_profiles`` with a ``segment``, by k-means on the standardised figures. Segment 0 sells least."""
     profiles = materialize(demand_profiles(movements))
-    if segments == 1 or profiles.isEmpty():
+    # K-means needs two points that differ.
+    if segments == 1 or len(profiles.drop("sku").distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
 
     figures = array_to_vector(F.array(F.log("issued_qty"), F.col("active_weeks").cast("double"), "recent_share"))

@@ -28,6 +28,15 @@ def first_unseen(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[s
     return first_per_key(rows, [key], order).join(stored.select(key), key, "left_anti")
 
 
+def with_next_ids(rows: DataFrame, order: Sequence[str], stored: DataFrame, key: str) -> DataFrame:
+    """Set ``key`` to numbers that follow those of ``stored`` and rise with ``order``.
+
+    They have gaps, so that no single task has to count. Store the rows before relying on them.
+    """
+    last = stored.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+    return rows.orderBy(*order).withColumn(key, last + 1 + F.monotonically_increasing_id())
+
+
 def _one_per_key(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,

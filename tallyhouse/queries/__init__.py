@@ -1,5 +1,5 @@
 """Ready-made queries: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` holds the tables listed in ``sources.dataset`` and is only read. A query that stands for a job
-rehearses it in a new folder under ``spark.checkpoint.dir`` and returns what the job stored there.
+``data_dir`` is a folder as ``sources.dataset`` describes it, and is only read. A query that stands for a
+job rehearses it in a new folder under ``spark.checkpoint.dir`` and returns what the job stored there.
 """

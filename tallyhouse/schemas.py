@@ -73,3 +73,14 @@ CATALOGUE_INBOX = schema(
 MOVEMENT_INBOX = schema(row_id=BIGINT, batch_id=BIGINT, schema_version=TEXT, **dict.fromkeys(_MOVEMENT, TEXT))
 
 CSV_FILES = schema(file_id=BIGINT, feed=TEXT, file_name=TEXT, modified_at=TIME, csv_text=TEXT)
+
+TABLES = {
+    "products": PRODUCTS,
+    "movements": MOVEMENTS,
+    "rejected_movements": REJECTED_MOVEMENTS,
+    "movements_history": MOVEMENTS_HISTORY,
+    "deliveries": DELIVERIES,
+    "catalogue_inbox": CATALOGUE_INBOX,
+    "movement_inbox": MOVEMENT_INBOX,
+    "csv_files": CSV_FILES,
+}

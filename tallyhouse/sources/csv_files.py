@@ -145,13 +145,13 @@ def _placed(pieces: DataFrame) -> DataFrame:
 def _records_of_pieces(pieces: DataFrame, first_record: int) -> DataFrame:
     """Parse the pieces in parallel, and join up the few records that cross from one to the next."""
     text = F.when(F.col("starts_open"), _reopened(F.col("text"))).otherwise(F.col("text"))
-    parts = pieces.select(
-        "file",
-        "block",
-        "first_line",
-        "offset",
-        F.posexplode(csv_text.split_records(text)).alias("index", "record"),
-    ).withColumn("record_no", F.col("offset") + F.col("index"))
+    is_continuation = F.col("starts_open") & (F.col("index") == 0)
+    parts = (
+        pieces.select("*", F.posexplode(csv_text.split_records(text)).alias("index", "record"))
+        .withColumn("record_no", F.col("offset") + F.col("index"))
+        # Take off the quote that made the piece readable.
+        .withColumn("record", F.when(is_continuation, F.substr("record", F.lit(2))).otherwise(F.col("record")))
+    )
 
     # Only a piece's first record can be the header or a continuation, and only an unfinished one ends in LF.
     at_edge = (F.col("index") == 0) | F.col("record").endswith("\n")

@@ -1,25 +1,13 @@
-"""A read-only folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
+"""Read-only access to a data folder: a warehouse, or a folder that holds each table as ``<name>.parquet``."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import schemas
+from tallyhouse.schemas import TABLES
 from tallyhouse.sources import files
-
-TABLES = {
-    "products": schemas.PRODUCTS,
-    "movements": schemas.MOVEMENTS,
-    "rejected_movements": schemas.REJECTED_MOVEMENTS,
-    "movements_history": schemas.MOVEMENTS_HISTORY,
-    "deliveries": schemas.DELIVERIES,
-    "catalogue_inbox": schemas.CATALOGUE_INBOX,
-    "movement_inbox": schemas.MOVEMENT_INBOX,
-    "csv_files": schemas.CSV_FILES,
-}
-
-# By default a file stream skips files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
+from tallyhouse.sources.table import stream_parquet
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def _table(name: str, description: str) -> property:
@@ -46,10 +34,12 @@ class Dataset:
         return files.join(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
+        stored = Warehouse(self.spark, self.folder).table(name)
+        if stored.exists():
+            return stored.read()
         return self.spark.read.schema(TABLES[name]).parquet(files.literal(self.path(name)))
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of its files."""
-        # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
-        pattern = files.join(files.literal(str(self.folder)), f"{{{name}.parquet}}")
-        return self.spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_FILE_AGE).parquet(pattern)
+        """A table that only grows, as a stream of its files."""
+        stored = Warehouse(self.spark, self.folder).table(name)
+        return stored.stream() if stored.exists() else stream_parquet(self.spark, self.path(name), TABLES[name])

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Spark writes this file last, once all of a job's output is in place.
 SUCCESS_MARKER = "_SUCCESS"
 
+# By default a file stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -43,7 +46,7 @@ def decoded(uri: Column) -> Column:
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -11,7 +11,6 @@ from tallyhouse.contracts import Contract, Field, Registry
 from tallyhouse.functions.draws import uuid_of
 from tallyhouse.sources import csv_text, files
 from tallyhouse.sources.csv_files import SUFFIX, VISIBLE_CSV, csv_writer, read_records
-from tallyhouse.sources.dataset import ANY_FILE_AGE
 from tallyhouse.sources.scratch import temporary_folder
 
 
@@ -103,7 +102,7 @@ class Inbox:
         return (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("maxFileAge", ANY_FILE_AGE)
+            .option("maxFileAge", files.ANY_FILE_AGE)
             .load(files.join(files.literal(str(self.folder)), VISIBLE_CSV))
             .select(self._delivery_of("path").alias("delivery"))
         )

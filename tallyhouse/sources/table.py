@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
@@ -32,6 +33,17 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(files.literal(path))
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file, or a folder to which files are added, as a stream."""
+    folder, _, name = files.literal(path).rpartition("/")
+    # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
+    return _stream_reader(spark, schema).parquet(files.join(folder or ".", f"{{{name}}}"))
+
+
+def _stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    return spark.readStream.schema(schema).option("maxFileAge", files.ANY_FILE_AGE)
+
+
 @dataclass(frozen=True)
 class _Change:
     path: str
@@ -93,6 +105,16 @@ class Table:
         """The current rows without those of the baseline."""
         return dataclasses.replace(self, baseline=None).read()
 
+    def stream(self) -> DataFrame:
+        """The rows of an unpartitioned table that is only ever appended to, as they are added.
+
+        A file stream does not wait for the completion mark. If a writer died while moving its files into
+        place, take that unmarked folder away before the stream reads it.
+        """
+        reader = _stream_reader(self.spark, self.schema).option("recursiveFileLookup", True)
+        changes = reader.parquet(files.join(files.literal(self.path), "change=*"))
+        return changes.union(stream_parquet(self.spark, self.baseline, self.schema)) if self.baseline else changes
+
     def create(self) -> None:
         """Store the table empty, unless it exists."""
         if not self.exists():

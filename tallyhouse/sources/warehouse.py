@@ -26,15 +26,15 @@ class Warehouse:
 
     @property
     def products(self) -> Table:
-        return self._table("products", schemas.PRODUCTS)
+        return self.table("products")
 
     @property
     def ledger(self) -> Table:
-        return self._table("movements", schemas.MOVEMENTS)
+        return self.table("movements")
 
     @property
     def queue(self) -> Table:
-        return self._table("rejected_movements", schemas.REJECTED_MOVEMENTS)
+        return self.table("rejected_movements")
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -62,9 +62,10 @@ class Warehouse:
             return self.products.read()
         return self.spark.read.schema(schemas.PRODUCTS).parquet(files.literal(self.snapshot_path))
 
-    def _table(self, name: str, schema: StructType) -> Table:
+    def table(self, name: str) -> Table:
+        """One of ``schemas.TABLES``."""
         baseline = files.join(self.baseline, f"{name}.parquet") if self.baseline else None
-        return Table(self.spark, files.join(self.root, "tables", name), schema, baseline)
+        return Table(self.spark, files.join(self.root, "tables", name), schemas.TABLES[name], baseline)
 
 
 def with_defaults(rows: DataFrame, schema: StructType, run_time: datetime) -> DataFrame:
