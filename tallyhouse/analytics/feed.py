@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import is_present, to_int, to_time
+from tallyhouse.functions.cells import is_present, to_day, to_int
 from tallyhouse.functions.measures import floor_div
 from tallyhouse.functions.times import month_label, month_of
 
@@ -43,7 +43,7 @@ def orphan_share(feed: DataFrame, prefix: str = "SKU-9") -> DataFrame:
 
 
 def _typed(feed: DataFrame) -> DataFrame:
-    """Parse the quantity and the time where they are still text, so that typed tables work as well."""
-    parsers = {"quantity": to_int, "occurred_at": to_time}
+    """Parse the quantity and the date where they are still text, so that typed tables work as well."""
+    parsers = {"quantity": to_int, "occurred_at": to_day}
     text = [name for name, kind in feed.dtypes if kind == "string" and name in parsers]
     return feed.withColumns({name: parsers[name](F.col(name)) for name in text})

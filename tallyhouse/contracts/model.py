@@ -55,6 +55,12 @@ class Contract:
     fields: tuple[Field, ...]
     rules: tuple[RowRule, ...] = ()
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "fields", tuple(self.fields))
+        object.__setattr__(self, "rules", tuple(self.rules))
+        if not self.fields or len(set(self.names)) != len(self.fields):
+            raise ValueError(f"contract {self.version} needs at least one field, and each name only once")
+
     @property
     def names(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -67,6 +67,11 @@ def to_time(cell: Column) -> Column:
     return F.regexp_substr(cell, F.lit(_TIME_BEFORE_ZONE)).try_cast("timestamp_ntz")
 
 
+def to_day(cell: Column) -> Column:
+    """The date of a cell that ``to_time`` can read, at less cost."""
+    return F.when(cell.rlike(_TIME_BEFORE_ZONE), F.substring(cell, 1, len("YYYY-MM-DD")).try_cast("date"))
+
+
 def to_binary(cell: Column) -> Column:
     """The UTF-8 bytes of the cell."""
     return present(cell).cast("binary")

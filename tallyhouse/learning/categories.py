@@ -27,7 +27,8 @@ def category_from_label(products: DataFrame, delivered: DataFrame) -> DataFrame:
     suggestion, confidence = F.lit(FALLBACK_CATEGORY), F.lit(1 / len(CATEGORIES))
     if learned:
         examples = training.withColumn("target", F.array_position(F.lit(learned), F.col("category")) - 1)
-        rows = NaiveBayes(labelCol="target", smoothing=0.1).fit(_with_features(examples)).transform(_with_features(rows))
+        model = NaiveBayes(labelCol="target", smoothing=0.1).fit(_with_features(examples))
+        rows = model.transform(_with_features(rows))
         suggestion = F.get(F.lit(learned), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return rows.select(

@@ -21,9 +21,9 @@ def stockout_risk(movements: DataFrame, products: DataFrame, days: int = 28, hol
     judged is the ledger's last, which the model does not see and whose outcome is ``ran_out``. Without it
     the period follows the ledger, and ``ran_out`` is null.
     """
-    cases = materialize(
-        _cases(movements, days, hold_out).where(F.col("opening_stock") > 0).join(products.select("sku", "min_stock"), "sku")
-    ).withColumn("features", _features(days))
+    in_stock = _cases(movements, days, hold_out).where(F.col("opening_stock") > 0)
+    cases = materialize(in_stock.join(products.select("sku", "min_stock"), "sku"))
+    cases = cases.withColumn("features", _features(days))
     training = cases.where(F.col("period") > 0).withColumn("label", F.col("ran_out").cast("double"))
     judged = cases.where(F.col("period") == 0)
 

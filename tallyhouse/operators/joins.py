@@ -1,6 +1,6 @@
 """Lookups that stay balanced when one key holds a large share of the rows.
 
-Both broadcast the looked-up table only if its estimated size is within the session's
+They broadcast a table only if its estimated size is within the session's
 ``spark.sql.autoBroadcastJoinThreshold``, and salt the join beyond it. The salt is a hash of ``spread``,
 a column that varies within a key, so a retried task sends each row to the same place.
 """
@@ -28,6 +28,18 @@ def sized(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def keys_to_check(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The key column of ``stored``, narrowed to the batch's keys if the batch is small enough to broadcast.
+
+    An anti or outer join cannot broadcast its left side, so checking an hour's movements would otherwise
+    shuffle every ID in the ledger. This way the ledger is only scanned.
+    """
+    keys, wanted = stored.select(key), batch.select(key)
+    if fits_broadcast(keys) or not fits_broadcast(wanted):
+        return keys
+    return keys.join(F.broadcast(wanted), key, "left_semi")
+
+
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, spread: str, how: str = "left") -> DataFrame:
     """Join rows, which may be a stream, to a table that is much smaller than they are."""
     if fits_broadcast(dimension):

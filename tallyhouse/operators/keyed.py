@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import keys_to_check
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's least row by ``order`` (nulls first), with further aggregates over all its rows."""
@@ -23,9 +25,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
 def first_unseen(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """What insert-if-absent adds: the first row of each key that ``stored`` does not hold.
 
-    Only the key column of ``stored`` is read. If a key can be frequent there, pass its distinct keys.
+    If a key can be frequent in ``stored``, pass its distinct keys.
     """
-    return first_per_key(rows, [key], order).join(stored.select(key), key, "left_anti")
+    return first_per_key(rows, [key], order).join(keys_to_check(stored, rows, key), key, "left_anti")
 
 
 def with_next_ids(rows: DataFrame, order: Sequence[str], stored: DataFrame, key: str) -> DataFrame:

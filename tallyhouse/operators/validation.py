@@ -1,8 +1,10 @@
 """Check text rows against a contract in one pass, with no shuffle and no Python in the tasks."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import and_, or_
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import lru_cache, reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,42 +33,8 @@ def judge(rows: DataFrame, contract: Contract | Registry) -> DataFrame:
     - ``rejection_reason``: a ``field:rule`` code for each failure, joined by ``"; "``;
     - ``failed_fields``: the failed fields, or else the failed row rules, joined by commas.
     """
-    versions = contract.contracts if isinstance(contract, Registry) else (contract,)
-    stored = contract.stored_types
-    # Versions share most of their fields, and each distinct field is parsed and checked only once.
-    fields = list(dict.fromkeys(field for version in versions for field in version.fields))
-    given = rows.columns
-    cells = {f: (F.col(f.name) if f.name in given else F.lit(None)).cast("string") for f in fields}
-
-    values = {field: F.col(f"_value_{index}") for index, field in enumerate(fields)}
-    faults = {field: F.col(f"_fault_{index}") for index, field in enumerate(fields)}
-    parsed = {f"_value_{i}": _parse(cells[f], f, stored.get(f.name, f.type)) for i, f in enumerate(fields)}
-    checks = {f"_fault_{i}": _first_broken_rule(f, cells[f], values[f]) for i, f in enumerate(fields)}
-    checked = _computed_once(rows, parsed).withColumns(checks)
-
-    verdicts = {version.version: _verdict(version, values, faults) for version in versions}
-
-    def by_version(pick: Callable[[Contract], Column], unknown: object) -> Column:
-        if isinstance(contract, Contract):
-            return pick(contract)
-        declared = (F.col(VERSION_FIELD) if VERSION_FIELD in given else F.lit(None)).cast("string")
-        cases = reduce(lambda so_far, v: so_far.when(declared == v.version, pick(v)), versions, F)
-        return cases.otherwise(unknown)
-
-    def stored_value(name: str) -> Column:
-        def pick(version: Contract) -> Column:
-            value = next((values[field] for field in version.fields if field.name == name), F.lit(None))
-            return value.cast(stored[name])
-
-        return by_version(pick, None).alias(name)
-
-    return checked.select(
-        *given,
-        F.struct(*map(stored_value, stored)).alias("typed"),
-        by_version(lambda v: verdicts[v.version][0], False).alias("valid"),
-        by_version(lambda v: verdicts[v.version][1], VERSION_FIELD).alias("failed_fields"),
-        by_version(lambda v: verdicts[v.version][2], f"{VERSION_FIELD}:allowed").alias("rejection_reason"),
-    )
+    checks = _checks(contract, frozenset(rows.columns) & frozenset(contract.names))
+    return _computed_once(rows, checks.parsed).withColumns(checks.faults).select(*rows.columns, *checks.verdict)
 
 
 def typed_rows(judged: DataFrame) -> DataFrame:
@@ -85,6 +53,13 @@ def failed(judged: DataFrame) -> DataFrame:
     return judged.where(~F.col("valid")).drop("typed", "valid", "failed_fields")
 
 
+def one_copy(judged: DataFrame) -> DataFrame:
+    """Judged rows at half the size, for storing: valid ones keep only their values, invalid ones their cells."""
+    cells = [name for name in judged.schema["typed"].dataType.names if name in judged.columns]
+    kept = {name: F.when(~F.col("valid"), F.col(name)) for name in cells}
+    return judged.withColumns(kept | {"typed": F.when(F.col("valid"), F.col("typed"))}).drop("failed_fields")
+
+
 def valid_rows(rows: DataFrame, contract: Contract | Registry) -> DataFrame:
     """The rows that meet the contract, typed."""
     return passed(judge(rows, contract))
@@ -96,21 +71,91 @@ def split_valid_rejected(rows: DataFrame, contract: Contract | Registry) -> tupl
     return passed(judged), failed(judged)
 
 
+class _Checks(NamedTuple):
+    """Three layers of columns, each of which reads the one before."""
+
+    parsed: dict[str, Column]
+    faults: dict[str, Column]
+    verdict: list[Column]
+
+
+@lru_cache(maxsize=32)
+def _checks(contract: Contract | Registry, given: frozenset[str]) -> _Checks:
+    """Building these takes thousands of calls into the JVM, and a stream needs them for every micro-batch."""
+    versions = contract.contracts if isinstance(contract, Registry) else (contract,)
+    # Versions share most of their fields, and each distinct field is parsed and checked only once.
+    distinct = dict.fromkeys(field for version in versions for field in version.fields)
+    fields = sorted(distinct, key=lambda field: contract.names.index(field.name))
+
+    def cell(name: str) -> Column:
+        return (F.col(name) if name in given else F.lit(None)).cast("string")
+
+    def under(owners: Sequence[Contract], column: Column) -> Column:
+        """The column for rows of the given versions, and null for the registry's others."""
+        if len(owners) == len(versions):
+            return column
+        return F.when(cell(VERSION_FIELD).isin([owner.version for owner in owners]), column)
+
+    parsed, faults, values, failures = {}, {}, defaultdict(list), []
+    for index, field in enumerate(fields):
+        owners = [version for version in versions if field in version.fields]
+        stored_type = contract.stored_types.get(field.name, field.type)
+        value = None
+        if (field.type, stored_type) != ("string", "string"):
+            parsed[f"_value_{index}"] = _parse(cell(field.name), field.type, stored_type)
+            value = F.col(f"_value_{index}")
+        values[field.name].append(under(owners, present(cell(field.name)) if value is None else value))
+        faults[f"_fault_{index}"] = under(owners, _first_broken_rule(field, cell(field.name), value))
+        failures.append((field.name, F.col(f"_fault_{index}")))
+
+    typed = {name: F.coalesce(*candidates) for name, candidates in values.items()}
+    stages = [failures, []]
+    for version in versions:
+        for rule in version.rules:
+            # A rule that gives null has not shown the row to be right, so it fails.
+            code = F.when(~F.coalesce(rule.holds(typed), F.lit(False)), f"{rule.field}:{rule.name}")
+            name = f"_fault_{len(faults)}"
+            faults[name] = under([version], code)
+            stages[-1].append((rule.name, F.col(name)))
+    if isinstance(contract, Registry):
+        tag = Field(VERSION_FIELD, allowed=[version.version for version in versions])
+        faults["_fault_version"] = _first_broken_rule(tag, cell(VERSION_FIELD), None)
+        stages.insert(0, [(VERSION_FIELD, F.col("_fault_version"))])
+
+    stored = F.struct(*[typed[name].alias(name) for name in contract.stored_types]).alias("typed")
+    return _Checks(parsed, faults, [stored, *_verdict([stage for stage in stages if stage])])
+
+
+def _verdict(stages: Sequence[Sequence[tuple[str, Column]]]) -> list[Column]:
+    """Sum up checks, given as names and codes. Only the first stage in which one fails is reported."""
+    failed_fields = rejection_reason = F.lit(None)
+    for stage in reversed(stages):
+        codes = [code for _, code in stage]
+        names = [F.when(code.isNotNull(), name) for name, code in stage]
+        fails = F.coalesce(*codes).isNotNull()
+        failed_fields = F.when(fails, F.concat_ws(",", *names)).otherwise(failed_fields)
+        rejection_reason = F.when(fails, F.concat_ws("; ", *codes)).otherwise(rejection_reason)
+    valid = F.coalesce(*[code for stage in stages for _, code in stage]).isNull()
+    return [valid.alias("valid"), failed_fields.alias("failed_fields"), rejection_reason.alias("rejection_reason")]
+
+
 def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns through a one-row generator.
 
     A filter on plain projected columns is pushed below the projection with their expressions pasted
     in, which would parse a cell again for every rule that mentions it.
     """
+    if not columns:
+        return rows
     return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def _parse(cell: Column, field: Field, stored_type: str) -> Column:
+def _parse(cell: Column, declared_type: str, stored_type: str) -> Column:
     """The cell's value, converted if an earlier version fixed another type for the stored column."""
-    value = PARSERS[field.type](cell)
-    if field.type == stored_type:
+    value = PARSERS[declared_type](cell)
+    if declared_type == stored_type:
         return value
-    whole = (field.type, stored_type) == ("double", "int")
+    whole = (declared_type, stored_type) == ("double", "int")
     return F.round(value).try_cast("int") if whole else value.cast("string").try_cast(stored_type)
 
 
@@ -120,35 +165,18 @@ def _outside(value: Column, low: float | None, high: float | None) -> Column | N
     return reduce(or_, breaches) if breaches else None
 
 
-def _first_broken_rule(field: Field, cell: Column, value: Column) -> Column:
-    """The name of the first rule that the cell breaks, or null."""
+def _first_broken_rule(field: Field, cell: Column, parsed: Column | None) -> Column:
+    """``field:rule`` for the first rule that the cell breaks, or null. Text has no ``parsed`` value."""
+    value = cell if parsed is None else parsed
     breaches = {
-        "type": value.isNull(),
+        "type": parsed.isNull() if parsed is not None else None,
         "pattern": ~matches(cell, field.pattern) if field.pattern is not None else None,
         "allowed": ~value.isin(*field.allowed) if field.allowed is not None else None,
         "range": _outside(value, field.minimum, field.maximum),
         "length": _outside(F.length(cell), field.min_length, field.max_length),
     }
-    fault = F.when(~is_present(cell), F.lit("required" if field.required else None))
+    fault = F.when(~is_present(cell), F.lit(f"{field.name}:required" if field.required else None).cast("string"))
     for rule, breach in breaches.items():
         if breach is not None:
-            fault = fault.when(breach, rule)
+            fault = fault.when(breach, f"{field.name}:{rule}")
     return fault
-
-
-def _verdict(
-    contract: Contract, values: Mapping[Field, Column], faults: Mapping[Field, Column]
-) -> tuple[Column, Column, Column]:
-    """``valid``, ``failed_fields`` and ``rejection_reason`` under one version."""
-    row = {field.name: values[field] for field in contract.fields}
-    fields_pass = F.coalesce(*[faults[field] for field in contract.fields]).isNull()
-    # A rule that gives null has not shown the row to be right, so it fails.
-    holds = [F.coalesce(rule.holds(row), F.lit(False)) for rule in contract.rules]
-    valid = reduce(and_, holds, fields_pass)
-
-    names = [F.when(faults[field].isNotNull(), field.name) for field in contract.fields]
-    codes = [F.concat(F.lit(f"{field.name}:"), faults[field]) for field in contract.fields]
-    for rule, held in zip(contract.rules, holds):
-        names.append(F.when(fields_pass & ~held, rule.name))
-        codes.append(F.when(fields_pass & ~held, f"{rule.field}:{rule.name}"))
-    return valid, F.when(~valid, F.concat_ws(",", *names)), F.when(~valid, F.concat_ws("; ", *codes))

@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contracts import MOVEMENT_V1
 from tallyhouse.functions.cells import present
-from tallyhouse.sources import csv_text
+from tallyhouse.sources.csv_text import Binding, records_of
 from tallyhouse.sources.inbox import field_cell
 from tallyhouse.sources.table import Table
 
 
-def store_with_ids(records: DataFrame, file_key: str, folder: str) -> Table:
-    """Store CSV movement records as text, so that every later reader sees the same IDs.
+def store_with_ids(texts: DataFrame, file_key: str, text: str, folder: str) -> Table:
+    """Store the records of movement files, given one per row, so that every later reader sees the same IDs.
 
     ``defaulted`` marks the records that got a new ID. A blank cell in a present ID column is the sender's
     mistake and stays null. Files that are already stored, going by ``file_key``, keep their IDs.
     """
     identity = [F.lit(uuid.uuid4().hex), F.col(file_key), F.col("record_no")]
-    rows = records.select(
+    binding = Binding(MOVEMENT_V1.names)
+    rows = records_of(texts, text, binding.per_file).select(
         file_key,
         "record_no",
-        *[present(field_cell(field, *identity)).alias(field.name) for field in MOVEMENT_V1.fields],
-        present(csv_text.cell("movement_id")).alias("given_id"),
-        (~csv_text.has_column("movement_id")).alias("defaulted"),
+        *[present(field_cell(binding, field, *identity)).alias(field.name) for field in MOVEMENT_V1.fields],
+        present(binding.cell("movement_id")).alias("given_id"),
+        (~binding.has_column("movement_id")).alias("defaulted"),
     )
-    table = Table(records.sparkSession, folder, rows.schema)
+    table = Table(texts.sparkSession, folder, rows.schema)
     table.append(rows.join(table.read().select(file_key).distinct(), file_key, "left_anti"))
     return table

@@ -43,7 +43,7 @@ class BulkLoad:
 def bulk_load(spark: SparkSession, csv_folder: str, folder: str, layout: Layout = MOVEMENT_LAYOUT) -> BulkLoad:
     """Load each file whole or not at all. Only empty cells are null: ``NA`` is ordinary text here."""
     with scratch_scope(spark):
-        records = materialize(_typed(read_folder(spark, csv_folder, first_record=0), layout))
+        records = materialize(_typed(read_folder(spark, csv_folder, per_file={}, first_record=0), layout))
         faults = _first_faults(records, list_csv_files(spark, csv_folder), layout)
         refused = Table(spark, files.join(folder, "refused"), faults.schema)
         refused.replace(faults)
@@ -60,7 +60,7 @@ def _typed(records: DataFrame, layout: Layout) -> DataFrame:
     """Each record's values and its own ``fault``, if any."""
     cells = {name: present(F.get("cells", index), missing=[""]) for index, name in enumerate(layout.types)}
     values = cells | {name: PARSERS[kind](cells[name]) for name, kind in layout.types.items() if kind != "string"}
-    wrong_header = F.when(F.col("header") != F.lit(list(layout.types)), "header")
+    wrong_header = F.when(F.col("cells") != F.lit(list(layout.types)), "header")
     fault = F.when(F.col("record_no") == 0, wrong_header).when(F.size("cells") != len(cells), "cell_count")
     for name, cell in cells.items():
         if name not in layout.nullable:

@@ -8,9 +8,12 @@ from pyspark.sql.types import MapType
 
 from tallyhouse.contracts import Contract, Registry
 from tallyhouse.functions.cells import present, to_time
+from tallyhouse.operators.joins import join_dimension
 from tallyhouse.schemas import BIGINT, TEXT, TIME, schema
-from tallyhouse.sources import csv_text, files
+from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import list_csv_files, read_folder
+from tallyhouse.sources.csv_text import Binding
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Table
 
 
@@ -23,7 +26,7 @@ class ParquetCopy:
     """
 
     def __init__(self, spark: SparkSession, folder: str, contract: Contract | Registry) -> None:
-        self._spark = spark
+        self._spark, self._binding = spark, Binding(contract.names)
         self._types = {f.name: TIME if f.type == "timestamp_ntz" else TEXT for f in contract.fields}
         columns = schema(file_name=TEXT, run=TEXT, record_no=BIGINT, **self._types, other_cells=MapType(TEXT, TEXT))
         self._rows = Table(spark, files.join(folder, "rows"), columns)
@@ -32,21 +35,17 @@ class ParquetCopy:
 
     def refresh(self, csv_folder: str) -> int:
         """Convert the files that have no copy, or are newer than their copy, and return their number."""
-        manifest = self._manifest.read()
-        copied = manifest.select("file_name", F.col("modified_ms").alias("copied_ms"))
-        stale = (
-            list_csv_files(self._spark, csv_folder)
-            .join(copied, "file_name", "left")
-            .where(F.col("copied_ms").isNull() | (F.col("copied_ms") < F.col("modified_ms")))
-            .select("file_name", "modified_ms", F.lit(uuid.uuid4().hex).alias("run"))
-        )
-        count, oldest_ms = stale.agg(F.count("*"), F.min("modified_ms")).first()
-        if count:
-            recent = F.unix_millis("_metadata.file_modification_time") >= oldest_ms
-            records = read_folder(self._spark, csv_folder, only=recent).join(stale, "file_name")
-            # Rows count only once the manifest names their run, so a stop in between leaves the old copy.
-            self._rows.append(self._converted(records))
-            self._manifest.replace(manifest.join(stale, "file_name", "left_anti").unionByName(stale))
+        if not files.exists(self._spark, csv_folder):
+            return 0
+        with scratch_scope(self._spark):
+            stale = materialize(self._stale_files(csv_folder).withColumn("run", F.lit(uuid.uuid4().hex)))
+            count, oldest_ms = stale.agg(F.count("*"), F.min("modified_ms")).first()
+            if count:
+                recent = F.unix_millis("_metadata.file_modification_time") >= oldest_ms
+                records = read_folder(self._spark, csv_folder, self._binding.per_file, only=recent)
+                # Rows count only once the manifest names their run, so a stop in between leaves the old copy.
+                self._rows.append(self._converted(join_dimension(records, stale, "file_name", "record_no", "inner")))
+                self._manifest.replace(self._manifest.read().join(stale, "file_name", "left_anti").unionByName(stale))
         return count
 
     def read(self) -> DataFrame:
@@ -64,8 +63,15 @@ class ParquetCopy:
         measured = self.read().groupBy("file_name").agg(*measures)
         return self._manifest.read().select("file_name").join(measured, "file_name", "left").fillna(0)
 
+    def _stale_files(self, csv_folder: str) -> DataFrame:
+        """An empty file has no time, and its copy is current if that is empty too."""
+        copies = self._manifest.read().toDF("copy_of", "copied_ms", "run")
+        is_current = (F.col("copied_ms") >= F.col("modified_ms")) | F.col("copied_ms").eqNullSafe(F.col("modified_ms"))
+        listing = list_csv_files(self._spark, csv_folder)
+        return listing.join(copies, (F.col("file_name") == F.col("copy_of")) & is_current, "left_anti")
+
     def _converted(self, records: DataFrame) -> DataFrame:
         parsers = {name: to_time if kind == TIME else present for name, kind in self._types.items()}
-        others = F.transform_values(csv_text.other_cells(list(parsers)), lambda _, cell: present(cell))
-        values = [parse(csv_text.cell(name)).alias(name) for name, parse in parsers.items()]
+        others = F.transform_values(self._binding.other_cells(), lambda _, cell: present(cell))
+        values = [parse(self._binding.cell(name)).alias(name) for name, parse in parsers.items()]
         return records.select("file_name", "run", "record_no", *values, others.alias("other_cells"))

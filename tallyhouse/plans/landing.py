@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1, Contract, Registry
 from tallyhouse.operators.keyed import with_next_ids
 from tallyhouse.schemas import ARRIVAL
-from tallyhouse.sources.inbox import Delivery, Inbox, in_arrival_order
+from tallyhouse.sources.inbox import Delivery, Inbox, interleaved
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -23,23 +23,22 @@ def land_deliveries(catalogue: Inbox, movements: Inbox, warehouse: Warehouse) ->
         raise ValueError("landing numbers deliveries by their arrival, so the inboxes must not be numbered")
     listing = warehouse.table("deliveries")
     landed = {tuple(row) for row in listing.read().select("feed", "file_name").collect()}
-    present = {"catalogue": catalogue.deliveries(), "movements": movements.deliveries()}
-    feed_of = {delivery.path: feed for feed, deliveries in present.items() for delivery in deliveries}
-    arrivals = in_arrival_order(present["catalogue"] + present["movements"])
-    new = [delivery for delivery in arrivals if (feed_of[delivery.path], delivery.name) not in landed]
-    if not new:
-        return 0
-
-    feeds = [("catalogue", catalogue, CATALOGUE, "catalogue_inbox"), ("movements", movements, MOVEMENT_V1, "movement_inbox")]
+    new = {
+        feed: [delivery for delivery in deliveries if (feed, delivery.name) not in landed]
+        for feed, deliveries in zip(("catalogue", "movements"), interleaved(catalogue, movements))
+    }
     with scratch_scope(warehouse.spark):
-        for feed, inbox, contract, table in feeds:
-            _land(inbox, [d for d in new if feed_of[d.path] == feed], contract, warehouse.table(table))
-    rows = [(d.batch_id, feed_of[d.path], d.name, d.arrived_at) for d in new]
-    listing.append(warehouse.spark.createDataFrame(rows, listing.schema))
-    return len(new)
+        _land(catalogue, new["catalogue"], CATALOGUE, warehouse.table("catalogue_inbox"))
+        _land(movements, new["movements"], MOVEMENT_V1, warehouse.table("movement_inbox"))
+    entries = [(d.batch_id, feed, d.name, d.arrived_at) for feed, deliveries in new.items() for d in deliveries]
+    if entries:
+        listing.append(warehouse.spark.createDataFrame(entries, listing.schema).coalesce(1))
+    return len(entries)
 
 
 def _land(inbox: Inbox, deliveries: Sequence[Delivery], contract: Contract | Registry, table: Table) -> None:
+    if not deliveries:
+        return
     stored = table.read()
     done = stored.select("batch_id").where(F.col("batch_id").isin([d.batch_id for d in deliveries])).distinct()
     done_ids = {batch_id for (batch_id,) in done.collect()}

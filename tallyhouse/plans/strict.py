@@ -9,6 +9,7 @@ from tallyhouse.functions.measures import sum_if
 from tallyhouse.functions.times import utc_now
 from tallyhouse.operators import routing
 from tallyhouse.operators.constraints import MAX_ID_LENGTH
+from tallyhouse.operators.joins import keys_to_check
 from tallyhouse.operators.ordered import running_sum, scan
 from tallyhouse.schemas import MOVEMENT_COLUMNS
 from tallyhouse.sources.scratch import materialize
@@ -57,7 +58,7 @@ def _claims(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
 
     The window sees an ID at most once per delivery, however often it is repeated.
     """
-    stored = ledger.select("movement_id", F.lit(True).alias("stored"))
+    stored = keys_to_check(ledger, accepted, "movement_id").withColumn("stored", F.lit(True))
     wrong = F.col("stored").isNotNull() | (F.col("rows") > 1) | (F.length("movement_id") > MAX_ID_LENGTH)
     before = Window.partitionBy("movement_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     return (

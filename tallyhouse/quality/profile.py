@@ -21,10 +21,8 @@ def value_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
     cells = []
     for feed, rows in feeds.items():
         names = [name for name in rows.columns if name not in ARRIVAL]
-        nothing = rows.sparkSession.range(0, 1, numPartitions=1).select(*[F.lit("").alias(name) for name in names])
-        for source, weight in ((rows, 1), (nothing, 0)):
-            pairs = [F.struct(F.lit(name).alias("column_name"), present(F.col(name)).alias("value")) for name in names]
-            cells.append(source.select(F.lit(feed).alias("feed"), F.inline(F.array(*pairs)), F.lit(weight).alias("rows")))
+        blank_row = rows.sparkSession.range(0, 1, numPartitions=1).select(*[F.lit("").alias(name) for name in names])
+        cells += [_cells(feed, rows.select(names), weight=1), _cells(feed, blank_row, weight=0)]
     return reduce(DataFrame.union, cells).groupBy(*COLUMN, "value").agg(F.sum("rows").alias("rows"))
 
 
@@ -45,3 +43,8 @@ def feed_column_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
             F.coalesce(-commonest["negated"], F.lit(0)).alias("top_count"),
         )
     )
+
+
+def _cells(feed: str, rows: DataFrame, weight: int) -> DataFrame:
+    cells = rows.unpivot([], rows.columns, "column_name", "value")
+    return cells.withColumns({"feed": F.lit(feed), "value": present(F.col("value")), "rows": F.lit(weight)})

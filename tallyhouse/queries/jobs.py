@@ -19,7 +19,6 @@ from tallyhouse.plans.strict import insert_strictly
 from tallyhouse.queries.rehearsal import RETENTION_CUTOFF, RUN_TIME, trial_warehouse
 from tallyhouse.sources import generate, jdbc
 from tallyhouse.sources.csv_files import read_written
-from tallyhouse.sources.csv_text import records_of
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.reports import write_inventory_report
@@ -130,7 +129,7 @@ def repair_and_resubmit(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_movement_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the movement files, with new IDs where a file has no ID column."""
     texts = Dataset(spark, data_dir).csv_files.where(F.col("feed") == "movements")
-    stored = store_with_ids(records_of(texts, "csv_text"), "file_id", scratch_folder(spark, "movements")).read()
+    stored = store_with_ids(texts, "file_id", "csv_text", scratch_folder(spark, "movements")).read()
     return stored.select("file_id", "sku", "quantity", "occurred_at", "given_id", "defaulted", "movement_id")
 
 

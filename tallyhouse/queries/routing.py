@@ -43,9 +43,9 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows of both feeds that would break a key, not-null or length rule."""
     data = Dataset(spark, data_dir)
     ledger_rules = constraints.ledger_constraints(data.movements, data.products)
-    in_movements = constraints.violations(data.movement_inbox, ledger_rules)
-    in_catalogue = constraints.violations(data.catalogue_inbox, constraints.product_constraints())
-    return in_movements.select(F.lit("movements").alias("feed"), "*").union(in_catalogue.select(F.lit("catalogue"), "*"))
+    movements = constraints.violations(data.movement_inbox, ledger_rules)
+    catalogue = constraints.violations(data.catalogue_inbox, constraints.product_constraints())
+    return movements.select(F.lit("movements").alias("feed"), "*").union(catalogue.select(F.lit("catalogue"), "*"))
 
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,17 @@
-"""A Spark session for the command line and for tests. The library itself works with any session."""
+"""Starting and using a Spark session. The library works with any session, not only one built here."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The JVM does not compile longer methods, so a very wide contract runs faster with its code split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every Column makes large expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,3 +26,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that small jobs do not leave the cluster idle.
+
+    All of them end before the first failure is raised, so nothing is still writing when a caller retries.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

@@ -1,7 +1,7 @@
 """Read and write headered CSV files of any number and size. ``csv_text`` describes the dialect."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ PIECE_LINES = 8192
 def read_records(
     spark: SparkSession,
     paths: Sequence[str],
+    per_file: Mapping[str, Column],
     only: Column | None = None,
     first_record: int = 1,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
@@ -33,6 +34,7 @@ def read_records(
 
     ``paths`` are files or folders of files, and ``only`` is a condition on ``_metadata`` that picks among
     them. ``record_no`` counts a file's data records from 1; ``first_record=0`` includes the header.
+    The ``per_file`` columns are computed once for each file, from ``file`` and ``header``.
     """
     paths = [files.literal(path) for path in paths]
     only = F.lit(True) if only is None else only
@@ -40,31 +42,37 @@ def read_records(
 
     texts = spark.read.text(paths, wholetext=True).where(only & is_small)
     texts = texts.select(files.source_file().alias("file"), "value")
-    records = csv_text.records_of(texts, "value", first_record)
+    records = csv_text.records_of(texts, "value", per_file, first_record)
     lines = spark.read.text(paths, lineSep="\n").where(only & ~is_small)
     if lines.isEmpty():
         return records
-    return records.unionByName(_records_of_pieces(_placed(_pieces(lines, piece_lines)), first_record))
+    return records.unionByName(_records_of_pieces(_placed(_pieces(lines, piece_lines)), per_file, first_record))
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``modified_ms`` of a folder's ``.csv`` files, with the empty ones that Spark skips."""
-    listing = {entry.name: entry.modified_ms for entry in files.find(spark, folder, VISIBLE_CSV)}
-    entries = F.from_json(F.lit(json.dumps(listing)), "map<string,bigint>")
-    return spark.range(0, 1, numPartitions=1).select(F.explode(entries).alias("file_name", "modified_ms"))
+    """``file_name`` and ``modified_ms`` of a folder's ``.csv`` files. An empty file has no time."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(files.literal(folder))
+    times = listed.select(_name(F.col("path")), F.unix_millis("modificationTime").alias("modified_ms"))
+    # No scan gives a row for an empty file, so the names come from the listing that Spark already holds.
+    uris = F.from_json(F.lit(json.dumps(listed.inputFiles())), "array<string>")
+    all_files = spark.range(0, 1, numPartitions=1).select(F.explode(uris).alias("uri"))
+    return all_files.select(_name(files.decoded(F.col("uri")))).join(times, "file_name", "left")
 
 
-def read_folder(spark: SparkSession, folder: str, only: Column | None = None, first_record: int = 1) -> DataFrame:
-    """``read_records`` for a folder's ``.csv`` files, with ``file_name`` in place of ``file``."""
+def read_folder(
+    spark: SparkSession, folder: str, per_file: Mapping[str, Column], only: Column | None = None, first_record: int = 1
+) -> DataFrame:
+    """``read_records`` for a folder's ``.csv`` files, with their ``file_name``."""
     is_csv = F.col("_metadata.file_name").endswith(SUFFIX)
-    records = read_records(spark, [folder], is_csv if only is None else is_csv & only, first_record)
-    return records.select(F.substring_index("file", "/", -1).alias("file_name"), "header", "record_no", "cells")
+    per_file = {"file_name": _name(F.col("file")), **per_file}
+    return read_records(spark, [folder], per_file, is_csv if only is None else is_csv & only, first_record)
 
 
 def scan_feed(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of every ``.csv`` file in a folder, as text, with missing cells made null."""
-    records = read_folder(spark, folder)
-    return records.select("file_name", *[present(csv_text.cell(name)).alias(name) for name in columns])
+    binding = csv_text.Binding(columns)
+    records = read_folder(spark, folder, binding.per_file)
+    return records.select("file_name", *[present(binding.cell(name)).alias(name) for name in columns])
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -80,8 +88,13 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``csv_writer`` wrote, casting each named column to its Spark type."""
-    records = read_records(spark, [path])
-    return records.select(*[csv_text.cell(c.name).try_cast(c.dataType).alias(c.name) for c in schema])
+    binding = csv_text.Binding(schema.names)
+    records = read_records(spark, [path], binding.per_file)
+    return records.select(*[binding.cell(c.name).try_cast(c.dataType).alias(c.name) for c in schema])
+
+
+def _name(path: Column) -> Column:
+    return F.substring_index(path, "/", -1).alias("file_name")
 
 
 def _reopened(text: Column) -> Column:
@@ -142,7 +155,7 @@ def _placed(pieces: DataFrame) -> DataFrame:
     return pieces.join(materialize(states), place)
 
 
-def _records_of_pieces(pieces: DataFrame, first_record: int) -> DataFrame:
+def _records_of_pieces(pieces: DataFrame, per_file: Mapping[str, Column], first_record: int) -> DataFrame:
     """Parse the pieces in parallel, and join up the few records that cross from one to the next."""
     text = F.when(F.col("starts_open"), _reopened(F.col("text"))).otherwise(F.col("text"))
     is_continuation = F.col("starts_open") & (F.col("index") == 0)
@@ -160,8 +173,8 @@ def _records_of_pieces(pieces: DataFrame, first_record: int) -> DataFrame:
         parts.where(at_edge).groupBy("file", "record_no").agg(F.array_join(in_order, "").alias("record"))
     )
     header = csv_text.split_cells(F.col("record")).alias("header")
-    headers = materialize(edges.where(F.col("record_no") == 0).select("file", header))
+    headers = materialize(edges.where(F.col("record_no") == 0).select("file", header).withColumns(dict(per_file)))
     records = parts.where(~at_edge).select(edges.columns).union(edges).where(F.col("record_no") >= first_record)
     return join_dimension(records, headers, "file", spread="record_no", how="inner").select(
-        "file", "header", "record_no", csv_text.cells_of("record")
+        *headers.columns, "record_no", csv_text.split_cells(F.col("record")).alias("cells")
     )

@@ -9,7 +9,8 @@ byte-order mark and empty lines are skipped. A quote opens a quoted cell only at
 such a cell may hold commas, line breaks and doubled quotes. A backslash is an ordinary character.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,41 +47,54 @@ def split_cells(record: Column) -> Column:
 
 def header_of(text: Column) -> Column:
     """The names in the first record; none for an empty text."""
-    first = F.regexp_substr(without_mark(text), F.lit(_RECORD))
-    return F.coalesce(split_cells(first), F.array().cast("array<string>"))
+    first = F.array_remove(F.array(F.regexp_extract(without_mark(text), _RECORD, 0)), "")
+    return F.flatten(F.transform(first, split_cells))
 
 
-def records_of(texts: DataFrame, column: str, first_record: int = 1) -> DataFrame:
+def records_of(texts: DataFrame, column: str, per_text: Mapping[str, Column], first_record: int = 1) -> DataFrame:
     """One row per record of each text: the other columns, ``header``, ``record_no`` and ``cells``.
 
-    The header is record 0, and is left out by default.
+    The ``per_text`` columns are computed once for each text. The header is record 0, left out by default.
     """
-    others = [name for name in texts.columns if name != column]
+    described = texts.withColumn("header", header_of(F.col(column))).withColumns(dict(per_text))
+    kept = [name for name in described.columns if name != column]
     records = F.posexplode(split_records(without_mark(F.col(column)))).alias("record_no", "record")
     return (
-        texts.withColumn("header", header_of(F.col(column)))
-        .select(*others, "header", records)
+        described.select(*kept, records)
         .where(F.col("record_no") >= first_record)
-        .select(*others, "header", F.col("record_no").cast("bigint"), cells_of("record"))
+        .select(*kept, F.col("record_no").cast("bigint"), split_cells(F.col("record")).alias("cells"))
     )
 
 
-def cells_of(record: str) -> Column:
-    """A ``cells`` column. Being a generator, it is not computed again by each filter on it."""
-    return F.explode(F.array(split_cells(F.col(record)))).alias("cells")
+@dataclass(frozen=True)
+class Binding:
+    """Picks a record's cells by header name. Names match exactly, and the first of equal ones counts."""
 
+    names: Sequence[str]
 
-def cell(name: str) -> Column:
-    """The record's cell under the first header of exactly this name; null if either is absent."""
-    return F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name)
+    @property
+    def per_file(self) -> dict[str, Column]:
+        """Columns that the other methods need. Pass them to the reader, so that each header is searched once."""
 
+        def place(name: Column) -> Column:
+            return F.array_position("header", name).cast("int") - 1
 
-def has_column(name: str) -> Column:
-    return F.array_contains("header", name)
+        others = F.array_except("header", F.lit(list(self.names)))
+        return {
+            "_places": F.transform(F.lit(list(self.names)), place),
+            "_others": F.when(F.size(others) > 0, F.map_from_arrays(others, F.transform(others, place))),
+        }
 
+    def has_column(self, name: str) -> Column:
+        return self._place(name) >= 0
 
-def other_cells(known: Sequence[str]) -> Column:
-    """The record's cells under any other header names, as a map; null if there are no such names."""
-    names = F.array_except("header", F.lit(list(known)))
-    values = F.transform(names, lambda name: F.get("cells", F.array_position("header", name).cast("int") - 1))
-    return F.when(F.size(names) > 0, F.map_from_arrays(names, values)).alias("other_cells")
+    def cell(self, name: str) -> Column:
+        """Null if the header lacks the name or the record is too short."""
+        return F.get("cells", self._place(name)).alias(name)
+
+    def other_cells(self) -> Column:
+        """The cells under any other names, as a map; null if the header has none."""
+        return F.transform_values("_others", lambda _, place: F.get("cells", place)).alias("other_cells")
+
+    def _place(self, name: str) -> Column:
+        return F.get("_places", self.names.index(name))

@@ -1,16 +1,20 @@
 """The folder into which one feed is delivered."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import Contract, Field, Registry
 from tallyhouse.functions.draws import uuid_of
-from tallyhouse.sources import csv_text, files
+from tallyhouse.schemas import ARRIVAL
+from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import SUFFIX, VISIBLE_CSV, csv_writer, read_records
+from tallyhouse.sources.csv_text import Binding
 from tallyhouse.sources.scratch import temporary_folder
 
 
@@ -29,7 +33,7 @@ class Delivery(files.Entry):
         return datetime.fromtimestamp(self.modified_ms / 1000, UTC).replace(tzinfo=None)
 
 
-def in_arrival_order(entries: Sequence[files.Entry]) -> list[Delivery]:
+def _in_arrival_order(entries: Sequence[files.Entry]) -> list[Delivery]:
     """Number files by modification time, in microseconds; those of equal time keep their given order."""
     deliveries: list[Delivery] = []
     for entry in sorted(entries, key=lambda entry: entry.modified_ms):
@@ -38,15 +42,15 @@ def in_arrival_order(entries: Sequence[files.Entry]) -> list[Delivery]:
     return deliveries
 
 
-def field_cell(field: Field, *identity: Column) -> Column:
+def field_cell(binding: Binding, field: Field, *identity: Column) -> Column:
     """A record's cell for a field; a UUID if the field is generated and the file has no such column.
 
     The UUID follows from ``identity``, so reading a delivery again cannot post its rows under new IDs.
     """
-    cell = csv_text.cell(field.name)
+    cell = binding.cell(field.name)
     if not field.generated:
         return cell
-    return F.when(csv_text.has_column(field.name), cell).otherwise(uuid_of(*identity)).alias(field.name)
+    return F.when(binding.has_column(field.name), cell).otherwise(uuid_of(*identity)).alias(field.name)
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,7 @@ class Inbox:
 
     def deliveries(self) -> list[Delivery]:
         """Everything that has been delivered, oldest first."""
-        return in_arrival_order(files.find(self.spark, self.folder, VISIBLE_CSV))
+        return _in_arrival_order(files.find(self.spark, self.folder, VISIBLE_CSV))
 
     def newest(self) -> list[Delivery]:
         """The latest delivery, if any. The greater name wins a tie."""
@@ -75,26 +79,25 @@ class Inbox:
         Columns: ``delivery`` (its name), ``batch_id``, ``row_id``, the contract's fields, bound by each
         file's own header, and ``other_cells`` for whatever else a file holds.
         """
-        if deliveries:
-            records = read_records(self.spark, [delivery.path for delivery in deliveries])
-        else:
-            no_texts = self.spark.range(1).select(F.lit("").alias("file"), F.lit("").alias("text")).limit(0)
-            records = csv_text.records_of(no_texts, "text")
-
+        binding = Binding(contract.names + (ARRIVAL if self.numbered else []))
+        delivery = self._delivery_of("file")
+        per_file = binding.per_file | {"delivery": delivery}
         if self.numbered:
-            batch_id, row_id = _number("batch_id"), _number("row_id")
-            identity = [batch_id, row_id]
+            batch_id, row_id = identity = [_number(binding, name) for name in ARRIVAL]
         else:
-            batch_id = per_delivery({delivery.name: delivery.batch_id for delivery in deliveries})
-            row_id = F.struct(F.substring_index("file", "/", -1).alias("part"), "record_no")
-            modified = per_delivery({delivery.name: delivery.modified_ms for delivery in deliveries})
-            identity = [F.col("file"), modified, F.col("record_no")]
-        return records.withColumn("delivery", self._delivery_of("file")).select(
+            per_file["batch_id"] = per_delivery({d.name: d.batch_id for d in deliveries}, delivery)
+            per_file["modified_ms"] = per_delivery({d.name: d.modified_ms for d in deliveries}, delivery)
+            per_file["part"] = F.substring_index("file", "/", -1)
+            batch_id, row_id = F.col("batch_id"), F.struct("part", "record_no")
+            identity = [F.col(name) for name in ("delivery", "modified_ms", "part", "record_no")]
+
+        records = read_records(self.spark, [d.path for d in deliveries], per_file)
+        return records.select(
             "delivery",
             batch_id.alias("batch_id"),
             row_id.alias("row_id"),
-            *[field_cell(field, *identity) for field in contract.fields],
-            csv_text.other_cells([*contract.names, *["batch_id", "row_id"] * self.numbered]),
+            *[field_cell(binding, field, *identity) for field in contract.fields],
+            binding.other_cells(),
         )
 
     def arrivals(self) -> DataFrame:
@@ -123,13 +126,18 @@ class Inbox:
         return F.substring_index(F.substr(path, F.lit(name_start)), "/", 1)
 
 
-def per_delivery(numbers: dict[str, int]) -> Column:
-    """The number that belongs to a row's ``delivery``."""
-    names = F.lit(list(numbers)).cast("array<string>")
-    values = F.lit(list(numbers.values())).cast("array<bigint>")
-    return F.try_element_at(F.map_from_arrays(names, values), F.col("delivery"))
+def interleaved(*inboxes: Inbox) -> list[list[Delivery]]:
+    """Each inbox's deliveries, numbered in one sequence. At equal times the earlier inbox goes first."""
+    listings = [inbox.deliveries() for inbox in inboxes]
+    numbered = {delivery.path: delivery for delivery in _in_arrival_order(list(chain(*listings)))}
+    return [[numbered[delivery.path] for delivery in listing] for listing in listings]
+
+
+def per_delivery(numbers: dict[str, int], delivery: Column) -> Column:
+    """The number that belongs to a delivery's name."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(numbers)), "map<string,bigint>"), delivery)
 
 
-def _number(column: str) -> Column:
-    complaint = F.concat(F.lit(f"a row of a numbered inbox has no {column}: "), F.col("file"))
-    return F.coalesce(csv_text.cell(column).try_cast("bigint"), F.raise_error(complaint))
+def _number(binding: Binding, column: str) -> Column:
+    complaint = F.concat(F.lit(f"a row of a numbered inbox has no {column}: "), F.col("delivery"))
+    return F.coalesce(binding.cell(column).try_cast("bigint"), F.raise_error(complaint))

@@ -9,7 +9,6 @@ import dataclasses
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
 
-_FOLDER_NAME = re.compile(r"change=(?P<number>\d+)-(?P<kind>append|replace)(?:-(?P<step>[^/]+))?\Z")
+_FOLDER_NAME = re.compile(r"change=(\d+)-(append|replace)(?:-([^/]+))?\Z")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -47,9 +46,15 @@ def _stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
 @dataclass(frozen=True)
 class _Change:
     path: str
+    number: int
     kind: str
     step: str | None
 
+    @classmethod
+    def at(cls, path: str) -> "_Change":
+        number, kind, step = _FOLDER_NAME.search(path).groups()
+        return cls(path, int(number), kind, step)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -80,8 +85,13 @@ class Table:
     def exists(self) -> bool:
         return bool(self._current()) or self._has_baseline()
 
-    def has_step(self, step: str) -> bool:
-        return any(change.step == step for change in self._changes())
+    def version(self) -> int:
+        """The number of the latest change; 0 if there is none."""
+        return max((change.number for change in self._changes()), default=0)
+
+    def steps(self) -> list[str]:
+        """The steps that have written to the table, oldest first."""
+        return [change.step for change in self._changes() if change.step]
 
     def stored_schema(self) -> StructType:
         """The columns of the newest data, which may differ from the declared ones."""
@@ -91,19 +101,19 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now; later changes do not affect the returned frame."""
         changes = self._current()
-        parts = []
-        if self.baseline and not (changes and changes[0].kind == "replace"):
-            parts.append(read_parquet(self.spark, self.baseline, self.schema))
-        if changes:
-            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-            parts.append(reader.parquet(*[files.literal(change.path) for change in changes]))
-        if not parts:
-            return empty_frame(self.spark, self.schema)
-        return reduce(DataFrame.union, [part.select(self.schema.names) for part in parts])
+        if not self.baseline or (changes and changes[0].kind == "replace"):
+            return self._scan(changes)
+        start = read_parquet(self.spark, self.baseline, self.schema)
+        return start.union(self._scan(changes)) if changes else start
 
     def read_changes(self) -> DataFrame:
         """The current rows without those of the baseline."""
-        return dataclasses.replace(self, baseline=None).read()
+        return self._scan(self._current())
+
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows added after a version; None if the table has been replaced since."""
+        later = [change for change in self._current() if change.number > version]
+        return None if any(change.kind == "replace" for change in later) else self._scan(later)
 
     def stream(self) -> DataFrame:
         """The rows of an unpartitioned table that is only ever appended to, as they are added.
@@ -137,19 +147,24 @@ class Table:
 
     def _changes(self) -> list[_Change]:
         markers = files.find(self.spark, self.path, f"change=*/{files.SUCCESS_MARKER}")
-        folders = [marker.path.rpartition("/")[0] for marker in markers]
-        return [_Change(folder, *_FOLDER_NAME.search(folder).group("kind", "step")) for folder in folders]
+        return [_Change.at(marker.path.rpartition("/")[0]) for marker in markers]
 
     def _current(self) -> list[_Change]:
         changes = [change for change in self._changes() if not self.step or change.step != self.step]
         start = max((index for index, change in enumerate(changes) if change.kind == "replace"), default=0)
         return changes[start:]
 
+    def _scan(self, changes: Sequence[_Change]) -> DataFrame:
+        if not changes:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[files.literal(change.path) for change in changes]).select(self.schema.names)
+
     def _write(self, rows: DataFrame, kind: str) -> None:
-        if self.step and self.has_step(self.step):
+        if self.step and self.step in self.steps():
             return
         attempts = files.find(self.spark, self.path, "change=*")
-        number = int(_FOLDER_NAME.search(attempts[-1].path)["number"]) + 1 if attempts else 1
+        number = _Change.at(attempts[-1].path).number + 1 if attempts else 1
         name = f"change={number:010d}-{kind}" + (f"-{self.step}" if self.step else "")
         if self.partition_by:
             # Few files per partition, while adaptive execution still splits an oversized one.

@@ -1,26 +1,26 @@
 """Stream both inboxes into the warehouse: each delivery once, with orphans replayed as products arrive."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.stock import stock_levels
+from tallyhouse.analytics.stock import with_status
 from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1, Registry
 from tallyhouse.functions.times import utc_now
 from tallyhouse.operators import routing
 from tallyhouse.operators.joins import join_dimension
 from tallyhouse.operators.keyed import first_unseen
 from tallyhouse.operators.queue import flag_replayable, mark_replayed, new_entries
-from tallyhouse.operators.validation import failed, judge, passed
+from tallyhouse.operators.validation import failed, judge, one_copy, passed
 from tallyhouse.plans.catalogue import store_products
 from tallyhouse.plans.movements import report_rejections
 from tallyhouse.plans.replay import replay_rejected
-from tallyhouse.plans.report import report_inventory
+from tallyhouse.plans.report import ledger_totals, report_inventory
 from tallyhouse.schemas import ARRIVAL, MOVEMENT_COLUMNS
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
-from tallyhouse.sources.inbox import Delivery, Inbox, in_arrival_order
+from tallyhouse.sources.inbox import Inbox, interleaved
 from tallyhouse.sources.reports import write_rejects
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse, insert, with_lineage
@@ -59,21 +59,29 @@ class IncrementalIngest(StreamJob):
         return catalogue.union(self.movements.arrivals().withColumn("is_catalogue", F.lit(False)))
 
     def apply(self, batch: DataFrame, step: str) -> None:
+        run_time, warehouse = self.run_time or utc_now(), self.warehouse
         arrived = {tuple(row) for row in batch.distinct().collect()}
-        catalogue = [d for d in self.catalogue.deliveries() if (d.name, True) in arrived]
-        movements = [d for d in self.movements.deliveries() if (d.name, False) in arrived]
-        catalogue_paths = {delivery.path for delivery in catalogue}
-        in_order = in_arrival_order([*catalogue, *movements])
-
-        run_time = self.run_time or utc_now()
-        valid_products = self._read_catalogue([d for d in in_order if d.path in catalogue_paths])
-        known = _known_since(self.warehouse.products.at(step).read(), valid_products)
-        routed = self._read_movements([d for d in in_order if d.path not in catalogue_paths], known, run_time)
-        self._store_movements(routed, known, step, run_time)
-        if catalogue:
-            store_products(self.warehouse.products.at(step), valid_products, self.registry, run_time)
-            self.warehouse.export_snapshot()
-        report_inventory(self.warehouse, run_time)
+        all_catalogue, all_movements = interleaved(self.catalogue, self.movements)
+        catalogue = [delivery for delivery in all_catalogue if (delivery.name, True) in arrived]
+        movements = [delivery for delivery in all_movements if (delivery.name, False) in arrived]
+
+        judged = materialize(one_copy(judge(self.catalogue.read(catalogue, self.registry), self.registry)))
+        known = _known_since(warehouse.products.at(step).read(), passed(judged))
+        routed = materialize(one_copy(_route(self.movements.read(movements, MOVEMENT_V1), known)))
+
+        def store_catalogue() -> None:
+            if catalogue:
+                write_rejects(failed(judged), catalogue, warehouse.rejected_folder("catalogue"))
+                store_products(warehouse.products.at(step), passed(judged), self.registry, run_time)
+                warehouse.export_snapshot()
+
+        side_by_side(
+            self.spark,
+            store_catalogue,
+            lambda: self._store_movements(routed, known, step, run_time),
+            lambda: report_rejections(routed, movements, warehouse, run_time),
+        )
+        report_inventory(warehouse, run_time)
         self._steps += 1
 
     def drain(self) -> DataFrame:
@@ -86,20 +94,9 @@ class IncrementalIngest(StreamJob):
         return self.result()
 
     def result(self) -> DataFrame:
-        return stock_levels(self.warehouse.ledger.read(), self.warehouse.products.read())
-
-    def _read_catalogue(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        judged = materialize(judge(self.catalogue.read(deliveries, self.registry), self.registry))
-        write_rejects(failed(judged), deliveries, self.warehouse.rejected_folder("catalogue"))
-        return passed(judged)
-
-    def _read_movements(self, deliveries: Sequence[Delivery], known: DataFrame, run_time: datetime) -> DataFrame:
-        judged = judge(self.movements.read(deliveries, MOVEMENT_V1), MOVEMENT_V1)
-        was_known = F.when(F.col("known_since") <= F.col("batch_id"), 1).otherwise(0)
-        looked_up = join_dimension(judged, known, "sku", spread="row_id")
-        routed = materialize(looked_up.select(*judged.columns, was_known.alias("sku_exists")))
-        report_rejections(routed, deliveries, self.warehouse, run_time)
-        return routed
+        """The rows of the inventory report, with each product's number of movements."""
+        stocks = ledger_totals(self.warehouse).withColumnRenamed("quantity", "current_stock")
+        return with_status(stocks, self.warehouse.products.read())
 
     def _store_movements(self, routed: DataFrame, known: DataFrame, step: str, run_time: datetime) -> None:
         ledger, queue = self.warehouse.ledger.at(step), self.warehouse.queue.at(step)
@@ -121,6 +118,13 @@ def _known_since(products: DataFrame, valid_products: DataFrame) -> DataFrame:
     return materialize(mentions.groupBy("sku").agg(F.min("batch_id").alias("known_since")))
 
 
+def _route(delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """Like ``routing.route``, but against the catalogue as it stood at each row's own delivery."""
+    judged = judge(delivered, MOVEMENT_V1)
+    was_known = F.when(F.col("known_since") <= F.col("batch_id"), 1).otherwise(0)
+    return join_dimension(judged, known, "sku", spread="row_id").select(*judged.columns, was_known.alias("sku_exists"))
+
+
 def _first_to_reach(ledger: DataFrame, accepted: DataFrame, flagged: DataFrame, known: DataFrame) -> DataFrame:
     """For each ID that the ledger lacks, the row that would have got there first, directly or by replay."""
     replayed = join_dimension(flagged.where("replayable"), known, "sku", spread="id", how="inner").select(
