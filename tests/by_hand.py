@@ -54,6 +54,10 @@ def is_valid_movement(row: dict) -> bool:
     )
 
 
+def status(stock: int, minimum: int) -> str:
+    return "ALERT" if stock == 0 else "WARNING" if stock < minimum else "OK"
+
+
 def parse_csv(text: str) -> tuple[list[str], list[list[str]]]:
     """The header and the data records."""
     records = [cells for cells in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if cells]
@@ -141,11 +145,8 @@ class Books:
         for sku, quantity in self.ledger.values():
             counts[sku] += 1
             stocks[sku] += quantity
-        return [
-            (sku, counts[sku], stocks[sku], low, "ALERT" if not stocks[sku] else "WARNING" if stocks[sku] < low else "OK")
-            for sku, low in self.minimums.items()
-            if sku in counts
-        ]
+        moved = [(sku, minimum) for sku, minimum in self.minimums.items() if sku in counts]
+        return [(sku, counts[sku], stocks[sku], minimum, status(stocks[sku], minimum)) for sku, minimum in moved]
 
     def _route(self, row: dict) -> None:
         if row["sku"] in self.minimums:

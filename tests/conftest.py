@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import NO_BROADCAST, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +17,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.memory": "3g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
+    # The tests run thousands of tiny jobs, on which the JVM's optimising compiler costs more than it saves.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -42,5 +46,5 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast, as it would on a cluster."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_BROADCAST):
         yield

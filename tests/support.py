@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 from unittest import mock
 
 import duckdb
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.schemas import TABLES
 from tallyhouse.sources.table import Table
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def arrow_table(schema: StructType, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
@@ -106,13 +109,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def stop_after_writes(count: int) -> Iterator[None]:
     """Expect the job in the block to die right after its ``count``-th change to a table."""
-    write, done = Table._write, []
+    write, done, one_at_a_time = Table._write, [], Lock()
 
     def write_then_stop(table: Table, rows: DataFrame, kind: str) -> None:
-        write(table, rows, kind)
-        done.append(table)
-        if len(done) == count:
-            raise RuntimeError("stopped on purpose")
+        with one_at_a_time:
+            if len(done) < count:
+                write(table, rows, kind)
+                done.append(table)
+            if len(done) == count:
+                raise RuntimeError("stopped on purpose")
 
     with mock.patch.object(Table, "_write", write_then_stop), pytest.raises(Exception, match="stopped on purpose"):
         yield

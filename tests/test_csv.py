@@ -42,14 +42,14 @@ def test_records_are_the_same_however_files_are_cut(spark, tmp_path, whole_file_
         expected += [(name, record_no, records[0], cells) for record_no, cells in enumerate(records)][1:]
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
-        rows = read_records(spark, [str(tmp_path)], whole_file_bytes=whole_file_bytes, piece_lines=piece_lines)
+        rows = read_records(spark, [str(tmp_path)], {}, whole_file_bytes=whole_file_bytes, piece_lines=piece_lines)
         actual = [(row.file.rpartition("/")[2], row.record_no, row.header, row.cells) for row in rows.collect()]
     assert_same_rows(actual, expected)
 
 
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     texts = frame(spark, "text string", [('a,b\n"' + 'x""\n,' * 200_000 + '",end',)])
-    assert records_of(texts, "text").first().cells == ['x"\n,' * 200_000, "end"]
+    assert records_of(texts, "text", {}).first().cells == ['x"\n,' * 200_000, "end"]
 
 
 def test_written_cells_come_back_unchanged(spark, tmp_path):
@@ -88,9 +88,9 @@ def test_ids_are_given_only_where_the_column_is_absent(spark, awkward_dir):
 
 
 def test_stored_ids_survive_a_second_run(spark, tmp_path):
-    records = records_of(frame(spark, "name string, text string", [("a", "sku\nSKU-00001\nSKU-00001")]), "text")
-    first = tuples(store_with_ids(records, "name", str(tmp_path)).read().select("movement_id"))
-    assert tuples(store_with_ids(records, "name", str(tmp_path)).read().select("movement_id")) == first
+    texts = frame(spark, "name string, text string", [("a", "sku\nSKU-00001\nSKU-00001")])
+    first = tuples(store_with_ids(texts, "name", "text", str(tmp_path)).read().select("movement_id"))
+    assert tuples(store_with_ids(texts, "name", "text", str(tmp_path)).read().select("movement_id")) == first
     assert len(set(first)) == 2
 
 
@@ -110,7 +110,8 @@ def test_conversion_skips_current_files_and_replaces_changed_ones(spark, tmp_pat
 
 def test_bulk_load_takes_files_whole_and_replaces_the_table(spark, tmp_path, feed_files):
     header, line = ",".join(MOVEMENT_V1.names), ',NA,odd,MOVE,0,"",2024-01-01'
-    more = {"lenient.csv": f"{header}\n{line}", "twice.csv": f"{header}\n{line}\n{line}", "wide.csv": f"{header}\n{line},"}
+    lenient = f"{header}\n{line}"
+    more = {"lenient.csv": lenient, "twice.csv": f"{lenient}\n{line}", "wide.csv": f"{lenient},"}
     for name, text in more.items():
         write_file(tmp_path / "feed", name, text)
     expected = {name: by_hand.bulk_loaded(text) for name, text in (feed_files | more).items()}

@@ -74,7 +74,7 @@ def test_quantity_quantiles(spark, folder):
 
 def test_seen_ids(spark, folder):
     stored = {row["movement_id"] for row in read_rows(folder, "movements")}
-    delivered = Counter(filter(None, (by_hand.value(row["movement_id"]) for row in read_rows(folder, "movement_inbox"))))
+    delivered = Counter(filter(by_hand.value, (row["movement_id"] for row in read_rows(folder, "movement_inbox"))))
     rows = reports.approx_seen_ids(spark, folder).collect()
     flagged = {row.movement_id for row in rows if row.maybe_stored}
     assert {row.movement_id: row.inbox_rows for row in rows} == delivered

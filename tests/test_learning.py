@@ -124,7 +124,8 @@ def test_categories_of_new_products_are_mostly_right(spark, large_dir):
     given = {row["row_id"]: row["category"] if row["category"] in CATEGORIES else None for row in delivered}
     assert {row_id: answer.given_category for row_id, answer in answers.items()} == given
     assert all(row.suggested_category in CATEGORIES and 0 <= row.confidence <= 1 for row in answers.values())
-    assert len({(row["label"], *answers[row["row_id"]][2:]) for row in delivered}) == len({r["label"] for r in delivered})
+    labelled_answers = {(row["label"], *answers[row["row_id"]][2:]) for row in delivered}
+    assert len(labelled_answers) == len({row["label"] for row in delivered})
     new = [answers[row["row_id"]] for row in delivered if by_hand.is_valid_product(row) and row["sku"] not in stored]
     assert len(new) >= 50 and np.mean([row.given_category == row.suggested_category for row in new]) >= 0.75
 
@@ -154,7 +155,8 @@ def test_a_contract_inferred_from_early_deliveries_fits_later_ones(spark, sample
     proposal = materialize(infer_feed_contract(value_counts(early)))
 
     fields = {row.column_name: row for row in proposal.collect()}
-    assert [fields[name].data_type for name in ("quantity", "occurred_at", "label")] == ["int", "timestamp_ntz", "string"]
+    types = {"quantity": "int", "occurred_at": "timestamp_ntz", "label": "string"}
+    assert {name: fields[name].data_type for name in types} == types
     assert (fields["sku"].pattern, fields["supplier_id"].required) == ("SKU-[0-9]{5}", False)
     assert json.loads(fields["category"].allowed_values) == sorted(CATEGORIES)
     for (name, rows), is_valid in zip(feeds.items(), (by_hand.is_valid_product, by_hand.is_valid_movement)):

@@ -1,5 +1,6 @@
 """The scalable operators against brute force, and their balance under a hot key."""
 
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import ceil_share, floor_div
 from tallyhouse.operators.graph import connected_components, follow_to_roots
 from tallyhouse.operators.joins import join_dimension, lookup
+from tallyhouse.operators.keyed import first_unseen
 from tallyhouse.operators.ordered import KeyedOrder, running_count, running_min, running_sum
 from tallyhouse.operators.pairs import frequent_pairs, tiled_join
 from tallyhouse.operators.similarity import similar_clusters
@@ -63,6 +65,13 @@ def test_lookups_without_broadcast_equal_a_join_and_spread_the_hot_key(spark, sk
             assert max(Counter(row.task for row in rows).values()) < 0.3 * len(rows)
 
 
+def test_a_small_batch_is_checked_against_a_large_table_by_scanning_it(spark):
+    batch = spark.range(-3, 3).selectExpr("id div 2 AS id", "id AS arrival")
+    unseen = first_unseen(batch, spark.range(5_000_000), "id", ["arrival"])
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Range \(0, 5000000", physical_plan(unseen))
+    assert tuples(unseen) == [(-1, -3)]
+
+
 def test_components_of_a_long_path_a_star_and_loops(spark):
     links = [(n, n + 1) for n in range(150)] + [(999, n) for n in range(200, 260)] + [(500, 500), (1, 0), (0, 1)]
     assert_same_rows(connected_components(frame(spark, "a int, b int", links)), components_by_hand(links))
@@ -76,7 +85,8 @@ def test_roots_are_found_at_any_depth_and_loops_get_none(spark):
 
 
 def test_tiles_cover_each_pair_once(spark):
-    left, right = (spark.range(size).selectExpr("id % 3 AS key", f"id AS {name}") for size, name in [(50, "a"), (29, "b")])
+    left = spark.range(50).selectExpr("id % 3 AS key", "id AS a")
+    right = spark.range(29).selectExpr("id % 3 AS key", "id AS b")
     assert_same_rows(tiled_join(left, right, ["key"], tile_rows=4), left.join(right, "key"))
 
 

@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 
 from tallyhouse import schemas
+from tallyhouse.plans.report import ledger_totals
 from tallyhouse.plans.setup import describe_tables, init_tables
 from tallyhouse.queries import jobs
 from tallyhouse.sources.jdbc import embedded_database
@@ -84,6 +85,21 @@ def test_defaults_fill_absent_columns_but_not_given_nulls(spark, tmp_path):
     assert tuples(empty_ledger.select("row_count", "null_count")) == [(0, 0)] * 7
 
 
+def test_ledger_totals_read_only_new_movements_unless_the_ledger_was_replaced(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = frame(spark, schemas.MOVEMENTS, [{"sku": "a", "quantity": 3}])
+    warehouse.ledger.append(rows)
+    assert tuples(ledger_totals(warehouse)) == [("a", 1, 3)]
+
+    # Corrupted on purpose: reading the first movements again would now fail.
+    for part in Path(warehouse.ledger.path).glob("*/*.parquet"):
+        part.write_bytes(b"unreadable")
+    warehouse.ledger.append(rows)
+    assert tuples(ledger_totals(warehouse)) == tuples(ledger_totals(warehouse)) == [("a", 2, 6)]
+    warehouse.ledger.replace(rows)
+    assert tuples(ledger_totals(warehouse)) == [("a", 1, 3)]
+
+
 def test_initial_load_keeps_every_row_and_null(spark, awkward_dir):
     expected = []
     for name in ("products", "movements", "rejected_movements"):

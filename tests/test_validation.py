@@ -82,8 +82,8 @@ def test_catalogue_version_2_takes_both_tags_and_needs_no_supplier_column(spark)
 def test_each_row_is_judged_by_its_own_version(spark):
     tags = [{"schema_version": tag} for tag in ("1.0", "2.0", "99.0", None)]
     judged = judge(text_rows(spark, PRODUCT | {"supplier_id": "S9"}, tags), CATALOGUE).collect()
-    unknown = ("schema_version", None)
-    assert [(row.failed_fields, row.typed.supplier_id) for row in judged] == [(None, None), (None, "S9"), *[unknown] * 2]
+    assert [row.failed_fields for row in judged] == [None, None, "schema_version", "schema_version"]
+    assert [row.typed.supplier_id for row in judged] == [None, "S9", None, None]
 
 
 def test_registry_looks_up_versions_and_orders_them_numerically():
