@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, sized
+from tallyhouse.operators.joins import fits_broadcast, lookup, sized
 from tallyhouse.sources.scratch import materialize
 
 
@@ -20,11 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = None
     for attempt in count():
         adopted = materialize(_adopt_labels(links, attempt))
-        labels = adopted if labels is None else _relabel(labels, "label", adopted, spread="node")
+        if labels is None:
+            labels = adopted
+        else:
+            labels = _relabel(labels, "label", adopted, spread="node")
+            # A salted lookup mentions its input twice, so a chain of them would double the plan with each pass.
+            labels = labels if fits_broadcast(adopted) else materialize(labels)
         moved = _relabel(_relabel(links, "a", adopted, spread="b"), "b", adopted, spread="a")
         between = moved.where(F.col("a") != F.col("b"))
         links = materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        labels = sized(labels)
         if links.isEmpty():
             break
     components = sized(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))

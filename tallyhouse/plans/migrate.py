@@ -38,5 +38,6 @@ def migrate_history(history: DataFrame, folder: str) -> Migration:
         Table(spark, files.join(folder, "unusable"), unusable.schema),
     )
     migration.unusable.replace(unusable)
-    migration.movements.replace(kept)
+    # Few files per date, while adaptive execution still splits a date that is too large for one task.
+    migration.movements.replace(kept.hint("rebalance", "occurred_on"))
     return migration

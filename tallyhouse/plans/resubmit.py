@@ -9,7 +9,7 @@ from tallyhouse.contracts import MOVEMENT_V1
 from tallyhouse.operators.validation import judge
 from tallyhouse.schemas import ARRIVAL
 from tallyhouse.sources import files
-from tallyhouse.sources.csv_files import csv_writer
+from tallyhouse.sources.csv_files import publish_csv
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.scratch import materialize
 
@@ -38,14 +38,15 @@ def repair(rows: DataFrame) -> DataFrame:
 def repair_and_resubmit(rejected: DataFrame, inbox: Inbox, name: str, rejected_folder: str) -> DataFrame:
     """Deliver the rows that are valid once repaired as ``<name>.csv``, and keep the others as they came.
 
-    Returns every row with its repaired cells and ``recovered``.
+    Returns every row with its repaired cells and ``recovered``. Use each ``name`` for one set of rows only.
     """
     with_input = rejected.withColumn("input", F.struct(*rejected.columns)).drop("rejection_reason")
     judged = judge(repair(with_input), MOVEMENT_V1)
     rows = materialize(judged.select(*with_input.columns, F.col("valid").alias("recovered")))
 
-    hopeless = rows.where(~F.col("recovered")).select("input.*")
-    csv_writer(hopeless).mode("overwrite").save(files.join(rejected_folder, f"{name}_rejected.csv"))
+    rejects_path = files.join(rejected_folder, f"{name}_rejected.csv")
+    if not files.exists(inbox.spark, rejects_path):
+        publish_csv(rows.where(~F.col("recovered")).select("input.*"), rejects_path)
     columns = MOVEMENT_V1.names + (ARRIVAL if inbox.numbered else [])
     inbox.deliver(rows.where("recovered").select(columns), name)
     return rows.drop("input")

@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType
 
 from tallyhouse.functions.times import time_literal
 from tallyhouse.schemas import BIGINT, TEXT, schema
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Table
@@ -48,6 +49,8 @@ def refresh_stock(movements: DataFrame, table: Table, through: date) -> None:
             .join(openings, "sku", "left")
             .withColumn("stock_after", F.coalesce("opening", F.lit(0)) + change)
             .select(_STOCK.names)
+            # One file per date, which holds at most one row per SKU however busy the date was.
+            .repartition(shuffle_partitions(table.spark), "load_date")
         )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import schemas
 from tallyhouse.analytics.stock import inventory_status
 from tallyhouse.contracts import MOVEMENT_V1
 from tallyhouse.operators import routing
@@ -23,8 +22,8 @@ from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.reports import write_inventory_report
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.table import empty_frame, read_parquet
-from tallyhouse.sources.warehouse import Warehouse, with_lineage
+from tallyhouse.sources.table import empty_frame
+from tallyhouse.sources.warehouse import Warehouse, find_table, with_lineage
 
 
 def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def inventory_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement history file; no rows, but the same columns, if it has not been written yet."""
-    return read_parquet(spark, Dataset(spark, data_dir).path("movements_history"), schemas.MOVEMENTS_HISTORY)
+    return find_table(spark, data_dir, "movements_history").read()
 
 
 def catalogue_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.cells import present
 from tallyhouse.operators.joins import join_dimension
 from tallyhouse.sources import csv_text, files
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporary_folder
 
 SUFFIX = ".csv"
 # Names that start with a dot or an underscore are hidden, as everywhere in Spark.
@@ -40,31 +40,33 @@ def read_records(
     only = F.lit(True) if only is None else only
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
 
-    texts = spark.read.text(paths, wholetext=True).where(only & is_small)
+    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(only & is_small)
     texts = texts.select(files.source_file().alias("file"), "value")
     records = csv_text.records_of(texts, "value", per_file, first_record)
-    lines = spark.read.text(paths, lineSep="\n").where(only & ~is_small)
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(only & ~is_small)
     if lines.isEmpty():
         return records
     return records.unionByName(_records_of_pieces(_placed(_pieces(lines, piece_lines)), per_file, first_record))
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``modified_ms`` of a folder's ``.csv`` files. An empty file has no time."""
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(files.literal(folder))
-    times = listed.select(_name(F.col("path")), F.unix_millis("modificationTime").alias("modified_ms"))
+    """``file_name`` and ``modified_ms`` of the files that ``read_folder`` reads. An empty file has no time."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    listed = reader.load(files.literal(folder))
+    name = files.relative(spark, folder, F.col("path")).alias("file_name")
+    times = listed.select(name, F.unix_millis("modificationTime").alias("modified_ms"))
     # No scan gives a row for an empty file, so the names come from the listing that Spark already holds.
     uris = F.from_json(F.lit(json.dumps(listed.inputFiles())), "array<string>")
     all_files = spark.range(0, 1, numPartitions=1).select(F.explode(uris).alias("uri"))
-    return all_files.select(_name(files.decoded(F.col("uri")))).join(times, "file_name", "left")
+    return all_files.withColumn("path", files.decoded(F.col("uri"))).select(name).join(times, "file_name", "left")
 
 
 def read_folder(
     spark: SparkSession, folder: str, per_file: Mapping[str, Column], only: Column | None = None, first_record: int = 1
 ) -> DataFrame:
-    """``read_records`` for a folder's ``.csv`` files, with their ``file_name``."""
+    """``read_records`` for the ``.csv`` files at any depth of a folder. ``file_name`` is the path within it."""
     is_csv = F.col("_metadata.file_name").endswith(SUFFIX)
-    per_file = {"file_name": _name(F.col("file")), **per_file}
+    per_file = {"file_name": files.relative(spark, folder, F.col("file")), **per_file}
     return read_records(spark, [folder], per_file, is_csv if only is None else is_csv & only, first_record)
 
 
@@ -86,6 +88,16 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
+def publish_csv(rows: DataFrame, path: str) -> None:
+    """Write rows as a folder of CSV parts that appears only when complete. The path must be new."""
+    spark = rows.sparkSession
+    if files.exists(spark, path):
+        raise FileExistsError(path)
+    with temporary_folder(spark, path.rpartition("/")[0] or ".") as work:
+        csv_writer(rows).save(files.join(work, "parts"))
+        files.rename(spark, files.join(work, "parts"), path)
+
+
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``csv_writer`` wrote, casting each named column to its Spark type."""
     binding = csv_text.Binding(schema.names)
@@ -93,10 +105,6 @@ def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return records.select(*[binding.cell(c.name).try_cast(c.dataType).alias(c.name) for c in schema])
 
 
-def _name(path: Column) -> Column:
-    return F.substring_index(path, "/", -1).alias("file_name")
-
-
 def _reopened(text: Column) -> Column:
     """A piece that starts inside a quoted cell, made readable by itself."""
     return F.concat(F.lit('"'), text)

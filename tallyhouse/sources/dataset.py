@@ -4,10 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.schemas import TABLES
-from tallyhouse.sources import files
-from tallyhouse.sources.table import stream_parquet
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.table import ParquetData, Table
+from tallyhouse.sources.warehouse import find_table
 
 
 def _table(name: str, description: str) -> property:
@@ -30,16 +28,15 @@ class Dataset:
     movement_inbox = _table("movement_inbox", "Delivered movement rows, as text.")
     csv_files = _table("csv_files", "Small feed files, one per row.")
 
-    def path(self, name: str) -> str:
-        return files.join(self.folder, f"{name}.parquet")
-
     def read(self, name: str) -> DataFrame:
-        stored = Warehouse(self.spark, self.folder).table(name)
-        if stored.exists():
-            return stored.read()
-        return self.spark.read.schema(TABLES[name]).parquet(files.literal(self.path(name)))
+        return self._existing(name).read()
 
     def stream(self, name: str) -> DataFrame:
         """A table that only grows, as a stream of its files."""
-        stored = Warehouse(self.spark, self.folder).table(name)
-        return stored.stream() if stored.exists() else stream_parquet(self.spark, self.path(name), TABLES[name])
+        return self._existing(name).stream()
+
+    def _existing(self, name: str) -> Table | ParquetData:
+        table = find_table(self.spark, self.folder, name)
+        if isinstance(table, Table) and not table.exists():
+            raise FileNotFoundError(f"{self.folder} holds no table {name}")
+        return table

@@ -40,8 +40,9 @@ def source_file() -> Column:
 
 
 def decoded(uri: Column) -> Column:
-    """Undo the percent-encoding of a file URI, in which a plus sign is no space."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    """A file URI spelled like ``Entry.path``: no empty host and no percent-encoding. A plus is no space."""
+    without_empty_host = F.regexp_replace(uri, r"\A([^:/]+):///", "$1:/")
+    return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
 
 
 def resolve(spark: SparkSession, path: str):
@@ -56,6 +57,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def relative(spark: SparkSession, folder: str, path: Column) -> Column:
+    """What follows the folder in the full path of a file below it."""
+    return F.substr(path, F.lit(len(join(qualified(spark, folder), "")) + 1))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)

@@ -13,9 +13,8 @@ from tallyhouse.contracts import Contract, Field, Registry
 from tallyhouse.functions.draws import uuid_of
 from tallyhouse.schemas import ARRIVAL
 from tallyhouse.sources import files
-from tallyhouse.sources.csv_files import SUFFIX, VISIBLE_CSV, csv_writer, read_records
+from tallyhouse.sources.csv_files import SUFFIX, VISIBLE_CSV, publish_csv, read_records
 from tallyhouse.sources.csv_text import Binding
-from tallyhouse.sources.scratch import temporary_folder
 
 
 @dataclass(frozen=True)
@@ -113,17 +112,12 @@ class Inbox:
     def deliver(self, rows: DataFrame, name: str) -> str:
         """Write rows as a new delivery, which becomes visible only when complete, and return its path."""
         target = files.join(self.folder, name.removesuffix(SUFFIX) + SUFFIX)
-        if files.exists(self.spark, target):
-            raise FileExistsError(f"{target} has already been delivered")
-        with temporary_folder(self.spark, self.folder) as work:
-            csv_writer(rows).save(files.join(work, "parts"))
-            files.rename(self.spark, files.join(work, "parts"), target)
+        publish_csv(rows, target)
         return target
 
     def _delivery_of(self, path: str) -> Column:
         """The name that follows the inbox folder in a file's full path."""
-        name_start = len(files.qualified(self.spark, self.folder)) + len("/") + 1
-        return F.substring_index(F.substr(path, F.lit(name_start)), "/", 1)
+        return F.substring_index(files.relative(self.spark, self.folder, F.col(path)), "/", 1)
 
 
 def interleaved(*inboxes: Inbox) -> list[list[Delivery]]:

@@ -51,8 +51,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a uniquely named folder inside ``parent``, and remove that folder when the block ends."""
-    folder = files.join(parent, f"work-{uuid.uuid4().hex}.tmp")
+    """Make a hidden, uniquely named folder inside ``parent``, and remove that folder when the block ends."""
+    folder = files.join(parent, f"_work-{uuid.uuid4().hex}")
     system, location = files.resolve(spark, folder)
     system.mkdirs(location)
     try:

@@ -25,18 +25,34 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or folder with the given columns; no rows if it does not exist."""
-    if not files.exists(spark, path):
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(files.literal(path))
+@dataclass(frozen=True)
+class ParquetData:
+    """A plain Parquet file or folder, which is only read."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def with_schema(self, schema: StructType) -> "ParquetData":
+        return dataclasses.replace(self, schema=schema)
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
+    def stored_schema(self) -> StructType:
+        return self.spark.read.parquet(files.literal(self.path)).schema if self.exists() else self.schema
 
+    def read(self) -> DataFrame:
+        """The rows; none, but with the same columns, if the path does not exist."""
+        if not self.exists():
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(files.literal(self.path))
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file, or a folder to which files are added, as a stream."""
-    folder, _, name = files.literal(path).rpartition("/")
-    # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
-    return _stream_reader(spark, schema).parquet(files.join(folder or ".", f"{{{name}}}"))
+    def stream(self) -> DataFrame:
+        """The rows of the files that are there or are added later."""
+        folder, _, name = files.literal(self.path).rpartition("/")
+        # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
+        return _stream_reader(self.spark, self.schema).parquet(files.join(folder or ".", f"{{{name}}}"))
 
 
 def _stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
@@ -60,13 +76,13 @@ class _Change:
 class Table:
     """A folder of changes, each appending to or replacing the rows before it.
 
-    ``baseline`` is existing Parquet data that the table starts from; it is neither copied nor modified.
+    ``baseline`` is existing data that the table starts from; it is neither copied nor modified.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    baseline: str | None = None
+    baseline: "ParquetData | Table | None" = None
     partition_by: Sequence[str] = ()
     step: str | None = None
 
@@ -83,7 +99,7 @@ class Table:
         return dataclasses.replace(self, schema=schema)
 
     def exists(self) -> bool:
-        return bool(self._current()) or self._has_baseline()
+        return bool(self._current()) or (self.baseline is not None and self.baseline.exists())
 
     def version(self) -> int:
         """The number of the latest change; 0 if there is none."""
@@ -95,15 +111,16 @@ class Table:
 
     def stored_schema(self) -> StructType:
         """The columns of the newest data, which may differ from the declared ones."""
-        paths = [self.baseline] * self._has_baseline() + [change.path for change in self._current()]
-        return self.spark.read.parquet(files.literal(paths[-1])).schema if paths else self.schema
+        if changes := self._current():
+            return ParquetData(self.spark, changes[-1].path, self.schema).stored_schema()
+        return self.baseline.stored_schema() if self.baseline else self.schema
 
     def read(self) -> DataFrame:
         """The rows as of now; later changes do not affect the returned frame."""
         changes = self._current()
         if not self.baseline or (changes and changes[0].kind == "replace"):
             return self._scan(changes)
-        start = read_parquet(self.spark, self.baseline, self.schema)
+        start = self.baseline.with_schema(self.schema).read()
         return start.union(self._scan(changes)) if changes else start
 
     def read_changes(self) -> DataFrame:
@@ -123,7 +140,7 @@ class Table:
         """
         reader = _stream_reader(self.spark, self.schema).option("recursiveFileLookup", True)
         changes = reader.parquet(files.join(files.literal(self.path), "change=*"))
-        return changes.union(stream_parquet(self.spark, self.baseline, self.schema)) if self.baseline else changes
+        return changes.union(self.baseline.with_schema(self.schema).stream()) if self.baseline else changes
 
     def create(self) -> None:
         """Store the table empty, unless it exists."""
@@ -142,9 +159,6 @@ class Table:
         replacements = [index for index, change in enumerate(changes) if change.kind == "replace"]
         return [change.path for change in changes[: replacements[-2]]] if len(replacements) > 1 else []
 
-    def _has_baseline(self) -> bool:
-        return bool(self.baseline) and files.exists(self.spark, self.baseline)
-
     def _changes(self) -> list[_Change]:
         markers = files.find(self.spark, self.path, f"change=*/{files.SUCCESS_MARKER}")
         return [_Change.at(marker.path.rpartition("/")[0]) for marker in markers]
@@ -166,8 +180,5 @@ class Table:
         attempts = files.find(self.spark, self.path, "change=*")
         number = _Change.at(attempts[-1].path).number + 1 if attempts else 1
         name = f"change={number:010d}-{kind}" + (f"-{self.step}" if self.step else "")
-        if self.partition_by:
-            # Few files per partition, while adaptive execution still splits an oversized one.
-            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(files.join(self.path, name), partitionBy=list(self.partition_by) or None)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.functions.times import time_literal
+from tallyhouse.functions.times import time_literal, utc_now
 from tallyhouse.sources import files
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.scratch import temporary_folder
+from tallyhouse.sources.table import ParquetData, Table
 
 # Stored beside ledger and queue rows to tell where they came from: a delivery, or a replayed queue row.
 LINEAGE = schemas.schema(batch_id=schemas.BIGINT, queue_id=schemas.BIGINT)
@@ -18,7 +19,7 @@ LINEAGE = schemas.schema(batch_id=schemas.BIGINT, queue_id=schemas.BIGINT)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """``baseline`` is a folder of ``<table>.parquet`` data from which the tables start, without a copy."""
+    """``baseline`` is a data folder, as ``find_table`` reads it, from which the tables start without a copy."""
 
     spark: SparkSession
     root: str
@@ -52,22 +53,35 @@ class Warehouse:
         return files.join(self.root, "rejected", feed)
 
     def export_snapshot(self) -> None:
-        """Overwrite the catalogue snapshot with all products and all their columns, sorted by SKU."""
+        """Replace the catalogue snapshot with all products and all their columns, sorted by SKU.
+
+        The new one is complete before it takes the place of the old, which is kept in ``earlier_snapshots``.
+        """
         products = self.products.with_schema(self.products.stored_schema()).read()
-        products.orderBy("sku").write.mode("overwrite").parquet(self.snapshot_path)
+        with temporary_folder(self.spark, self.root) as work:
+            products.orderBy("sku").write.parquet(files.join(work, "parts"))
+            if files.exists(self.spark, self.snapshot_path):
+                kept = files.join(self.root, "earlier_snapshots", f"until_{utc_now():%Y%m%d_%H%M%S_%f}.parquet")
+                files.rename(self.spark, self.snapshot_path, kept)
+            files.rename(self.spark, files.join(work, "parts"), self.snapshot_path)
 
     def read_snapshot(self) -> DataFrame:
-        """The catalogue snapshot; the product table itself while no complete snapshot exists."""
-        if not files.exists(self.spark, files.join(self.snapshot_path, files.SUCCESS_MARKER)):
-            return self.products.read()
-        return self.spark.read.schema(schemas.PRODUCTS).parquet(files.literal(self.snapshot_path))
+        """The catalogue snapshot; the product table itself while there is none."""
+        snapshot = ParquetData(self.spark, self.snapshot_path, schemas.PRODUCTS)
+        return (snapshot if snapshot.exists() else self.products).read()
 
     def table(self, name: str) -> Table:
         """One of ``schemas.TABLES``."""
-        baseline = files.join(self.baseline, f"{name}.parquet") if self.baseline else None
+        baseline = find_table(self.spark, self.baseline, name) if self.baseline else None
         return Table(self.spark, files.join(self.root, "tables", name), schemas.TABLES[name], baseline)
 
 
+def find_table(spark: SparkSession, folder: str, name: str) -> Table | ParquetData:
+    """A table of a data folder, which is either a warehouse or holds each table as ``<name>.parquet``."""
+    plain = ParquetData(spark, files.join(folder, f"{name}.parquet"), schemas.TABLES[name])
+    return plain if plain.exists() else Warehouse(spark, folder).table(name)
+
+
 def with_defaults(rows: DataFrame, schema: StructType, run_time: datetime) -> DataFrame:
     """Shape rows for a stored table. Only absent columns get their default; a given null stays null."""
     now = time_literal(run_time)

@@ -26,6 +26,7 @@ def random_cell(random):
 def feed_files(awkward_dir, tmp_path):
     """The awkward CSV texts by file name, written to the ``feed`` folder."""
     texts = {f"{row['file_id']}.csv": row["csv_text"] for row in read_rows(awkward_dir, "csv_files")}
+    texts["in parts.csv/part 0.csv"] = "sku\nSKU-00001"
     for name, text in texts.items():
         write_file(tmp_path / "feed", name, text, modified=1_000)
     write_file(tmp_path / "feed", "notes.txt", "sku\nnot a feed")

@@ -9,6 +9,7 @@ from math import ceil, sqrt
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.sketches import approx_hot_skus
 from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1
 from tallyhouse.contracts.feeds import CATEGORIES, MOVEMENT_TYPES, UNITS
 from tallyhouse.operators.bloom import BloomFilter
@@ -58,6 +59,14 @@ def test_hot_skus(spark, folder):
         assert is_known == (sku in known)
 
 
+def test_hot_skus_among_far_more_skus_than_the_sketch_holds(spark):
+    slot = F.col("id") % 10_000
+    sku = F.when(slot < 10, "hot").when(slot < 14, "warm").otherwise(F.col("id").cast("string"))
+    feed = spark.range(1_000_000).select(sku.alias("sku"))
+    ((name, estimate, _),) = approx_hot_skus(feed, feed.limit(0)).collect()
+    assert name == "hot" and abs(estimate - 1_000) <= 500
+
+
 def test_quantity_quantiles(spark, folder):
     products, sizes = {row["sku"]: row for row in read_rows(folder, "products")}, defaultdict(list)
     for row in read_rows(folder, "movements"):

@@ -8,9 +8,10 @@ from tallyhouse import schemas
 from tallyhouse.plans.report import ledger_totals
 from tallyhouse.plans.setup import describe_tables, init_tables
 from tallyhouse.queries import jobs
+from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.jdbc import embedded_database
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
-from tallyhouse.sources.table import Table, read_parquet
+from tallyhouse.sources.table import ParquetData, Table
 from tallyhouse.sources.warehouse import Warehouse, insert
 from tests.support import assert_same_rows, frame, read_rows, tuples
 
@@ -27,7 +28,7 @@ def ids(table):
 
 
 def test_absent_parquet_reads_as_typed_and_empty(spark, tmp_path):
-    rows = read_parquet(spark, str(tmp_path / "nothing"), schemas.MOVEMENTS)
+    rows = ParquetData(spark, str(tmp_path / "nothing"), schemas.MOVEMENTS).read()
     assert (rows.schema, rows.count()) == (schemas.MOVEMENTS, 0)
 
 
@@ -85,6 +86,16 @@ def test_defaults_fill_absent_columns_but_not_given_nulls(spark, tmp_path):
     assert tuples(empty_ledger.select("row_count", "null_count")) == [(0, 0)] * 7
 
 
+def test_a_warehouse_can_start_from_another_without_changing_it(spark, tmp_path):
+    live = Warehouse(spark, str(tmp_path / "live"))
+    trial = Warehouse(spark, str(tmp_path / "trial"), baseline=live.root)
+    live.queue.append(spark.range(1))
+    trial.queue.append(spark.range(1, 2))
+    assert (ids(live.queue), ids(trial.queue)) == ([0], [0, 1])
+    with pytest.raises(FileNotFoundError, match="no table products"):
+        Dataset(spark, live.root).read("products")
+
+
 def test_ledger_totals_read_only_new_movements_unless_the_ledger_was_replaced(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     rows = frame(spark, schemas.MOVEMENTS, [{"sku": "a", "quantity": 3}])
