@@ -17,7 +17,7 @@ def co_picked_skus(movements: DataFrame, min_orders: int = 3) -> DataFrame:
     lines = _order_lines(movements)
     all_orders = lines.agg(F.count_distinct("group")).scalar()
     lift = F.col("shared_orders").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return _pairs(lines, _orders_per_sku(lines), min_orders).withColumn("lift", lift)
+    return _with_order_counts(frequent_pairs(lines, min_orders), _orders_per_sku(lines)).withColumn("lift", lift)
 
 
 def pick_zones(movements: DataFrame, min_orders: int = 3, min_share: float = 0.1) -> DataFrame:
@@ -28,7 +28,8 @@ def pick_zones(movements: DataFrame, min_orders: int = 3, min_share: float = 0.1
     lines = _order_lines(movements)
     orders = _orders_per_sku(lines)
     either = F.col("orders_a") + F.col("orders_b") - F.col("shared_orders")
-    links = _pairs(lines, orders, min_orders).where(F.col("shared_orders") >= ceil_share(either, min_share))
+    pairs = _with_order_counts(frequent_pairs(lines, min_orders, min_share), orders)
+    links = pairs.where(F.col("shared_orders") >= ceil_share(either, min_share))
     zones = connected_components(links.select(F.col("sku_a").alias("a"), F.col("sku_b").alias("b")))
     return orders.join(zones, F.col("sku") == F.col("node"), "left").select(
         "sku", F.coalesce("component", "sku").alias("zone_sku"), F.coalesce("size", F.lit(1)).alias("zone_size")
@@ -46,8 +47,8 @@ def _orders_per_sku(lines: DataFrame) -> DataFrame:
     return sized(lines.groupBy(F.col("item").alias("sku")).count())
 
 
-def _pairs(lines: DataFrame, orders: DataFrame, min_orders: int) -> DataFrame:
-    pairs = frequent_pairs(lines, min_orders).toDF("sku_a", "sku_b", "shared_orders")
+def _with_order_counts(pairs: DataFrame, orders: DataFrame) -> DataFrame:
+    pairs = pairs.toDF("sku_a", "sku_b", "shared_orders")
     for side, other in ("ab", "ba"):
         counts = orders.toDF(f"sku_{side}", f"orders_{side}")
         pairs = lookup(pairs, counts, [f"sku_{side}"], spread=f"sku_{other}", how="inner")

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import is_present, present
-from tallyhouse.operators.joins import join_dimension, lookup, sized
+from tallyhouse.operators.joins import join_dimension, keys_to_check, lookup, sized
+
+# The longest movement ID that the ledger's key may have: a UUID.
+MAX_ID_LENGTH = 36
 
 
 @dataclass(frozen=True)
@@ -39,10 +42,6 @@ def product_constraints() -> Constraints:
     )
 
 
-# The longest movement ID that the ledger's key may have: a UUID.
-MAX_ID_LENGTH = 36
-
-
 def ledger_constraints(ledger: DataFrame, products: DataFrame) -> Constraints:
     """The ledger's rules."""
     return Constraints(
@@ -88,6 +87,6 @@ def _clashing_rows(rows: DataFrame, key: PrimaryKey, row_key: str) -> DataFrame:
     cells = rows.where(is_present(_text(key.column))).select(*dict.fromkeys([row_key, *columns]))
     counts = cells.groupBy(*columns).agg((F.count("*") > 1).alias("clash"))
     if key.stored is not None:
-        stored = key.stored.select(key.column, F.lit(True).alias("stored"))
+        stored = keys_to_check(key.stored, cells, key.column).withColumn("stored", F.lit(True))
         counts = counts.join(stored, key.column, "left").withColumn("clash", F.coalesce("stored", "clash"))
     return lookup(cells, sized(counts.where("clash").select(*columns)), columns, row_key, "left_semi")

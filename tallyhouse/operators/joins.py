@@ -37,7 +37,7 @@ def keys_to_check(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     keys, wanted = stored.select(key), batch.select(key)
     if fits_broadcast(keys) or not fits_broadcast(wanted):
         return keys
-    return keys.join(F.broadcast(wanted), key, "left_semi")
+    return keys.join(F.broadcast(wanted.distinct()), key, "left_semi")
 
 
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, spread: str, how: str = "left") -> DataFrame:

@@ -67,8 +67,8 @@ class KeyedOrder:
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
     ) -> None:
         self.keys, self.order = list(keys), list(order)
-        self._key_hash = F.xxhash64(F.lit(0), *keys)
-        self._position = F.struct(self._key_hash.alias("_key"), *order)
+        self._key_hash = "xxhash64(0" + "".join(f", `{key}`" for key in keys) + ")"
+        self._position = F.struct(F.expr(self._key_hash).alias("_key"), *order)
         self._position_type = rows.select(self._position).schema[0].dataType
         self._cuts = self._choose_cuts(rows, slice_rows)
 
@@ -80,7 +80,9 @@ class KeyedOrder:
         if not self._cuts:
             return rows.withColumns({name: self._within(m, self.keys) for name, m in measures.items()})
 
-        is_cut = self._key_hash.isin(*{json.loads(cut)["_key"] for cut in self._cuts})
+        # Given as SQL, since ``isin`` would send each of maybe thousands of keys to the JVM by itself.
+        cut_keys = ", ".join(sorted({str(json.loads(cut)["_key"]) for cut in self._cuts}))
+        is_cut = F.expr(f"{self._key_hash} IN ({cut_keys})")
         if "_slice" not in rows.columns:
             rows = rows.withColumn("_slice", F.when(is_cut, self._cuts_passed()))
         groups = [*self.keys, "_slice"]
@@ -121,6 +123,7 @@ class KeyedOrder:
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(self._position.alias("at")).sample(stride / slice_rows, seed=0)
         numbered = sample.withColumn("no", F.row_number().over(Window.partitionBy("at._key").orderBy("at")))
+        # One cut per ``slice_rows`` rows makes about MAX_SLICES of them at most.
         cuts = numbered.where(F.col("no") % stride == 0).orderBy("at").limit(2 * MAX_SLICES)
         return [cut for (cut,) in cuts.select(F.to_json("at", _JSON_OPTIONS)).collect()]
 

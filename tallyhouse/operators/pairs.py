@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import ceil_share
 from tallyhouse.operators.joins import lookup, sized
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 TILE_ROWS = 512
+# Each group that an item sets aside costs a lookup per candidate; the rest are joined in tiles.
+MAX_SET_ASIDE = 32
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -34,10 +37,11 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     return placed(left, "a", "b").join(placed(right, "b", "a").hint("merge"), place).select(*keys, "a", "b")
 
 
-def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
+def frequent_pairs(members: DataFrame, min_shared: int, min_share: float = 0) -> DataFrame:
     """The exact pairs ``(item_a < item_b, shared)`` that share at least ``min_shared`` groups.
 
-    ``members`` holds distinct ``(group, item)`` rows and is read several times.
+    ``members`` holds distinct ``(group, item)`` rows and is read several times. A caller that only wants
+    pairs sharing ``min_share`` of each item's groups can say so; other pairs may then be left out.
 
     This is a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Each item sets aside its
     ``min_shared - 1`` largest groups. A pair that qualifies must still meet in a group that both kept,
@@ -50,13 +54,7 @@ def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
             "group", "item", F.struct("count", "group").alias("rank")
         )
     )
-    largest_first = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("rank")))
-    set_aside = materialize(
-        ranked.withColumn("place", largest_first)
-        .where(F.col("place") < min_shared)
-        .groupBy("item")
-        .agg(F.min("rank").alias("cut"), F.collect_list("group").alias("groups"))
-    )
+    set_aside = materialize(_set_aside(ranked, min_shared, min_share))
     kept = lookup(ranked, set_aside.select("item", "cut"), ["item"], spread="group")
     kept = materialize(kept.where(F.col("cut").isNull() | (F.col("rank") < F.col("cut"))).drop("rank"))
 
@@ -77,3 +75,18 @@ def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
+
+
+def _set_aside(ranked: DataFrame, min_shared: int, min_share: float) -> DataFrame:
+    """Per item, its largest ``groups``, too few to make a pair by themselves, and the least rank among them."""
+    place = F.col("place")
+    largest_first = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("rank")))
+    largest = ranked.withColumn("place", largest_first)
+    if min_share:
+        needed = ranked.groupBy("item").agg(ceil_share(F.count("*"), min_share).alias("needed"))
+        huge_and_spare = (F.col("rank.count") > TILE_ROWS) & (place < F.col("needed"))
+        largest = largest.where(place < min_shared + MAX_SET_ASIDE).join(needed, "item")
+        largest = largest.where((place < min_shared) | huge_and_spare)
+    else:
+        largest = largest.where(place < min_shared)
+    return largest.groupBy("item").agg(F.min("rank").alias("cut"), F.collect_list("group").alias("groups"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contracts import MOVEMENT_V1, Contract
 from tallyhouse.functions.measures import share
-from tallyhouse.operators.joins import join_dimension, lookup, sized
+from tallyhouse.operators.joins import join_dimension, keys_to_check, lookup, sized
 from tallyhouse.operators.validation import judge, typed_rows
 from tallyhouse.schemas import ARRIVAL, UNKNOWN_SKU
 from tallyhouse.sources.scratch import materialize
@@ -54,7 +54,8 @@ def account_for_rows(routed: DataFrame, ledger: DataFrame, queue: DataFrame) ->
     )
     claim = ["movement_id", "sku_exists"]
     delivered = rows.where(F.col("sku_exists").isNotNull()).select(*claim, F.struct(*ARRIVAL).alias("at"))
-    stored = ledger.select("movement_id", F.lit(1)).union(queue.select("movement_id", F.lit(0))).toDF(*claim)
+    in_ledger, in_queue = (keys_to_check(table, rows, "movement_id") for table in (ledger, queue))
+    stored = in_ledger.withColumn("sku_exists", F.lit(1)).union(in_queue.withColumn("sku_exists", F.lit(0)))
     # Most IDs come once, so only the contested ones need to be joined back.
     contested = sized(
         delivered.unionByName(stored, allowMissingColumns=True)

@@ -16,8 +16,7 @@ from tallyhouse.plans.movements import append_new_movements
 from tallyhouse.plans.report import REPORT_COLUMNS, read_report, report_inventory
 from tallyhouse.plans.strict import insert_strictly
 from tallyhouse.queries.rehearsal import RETENTION_CUTOFF, RUN_TIME, trial_warehouse
-from tallyhouse.sources import generate, jdbc
-from tallyhouse.sources.csv_files import read_written
+from tallyhouse.sources import files, generate, jdbc
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.reports import write_inventory_report
@@ -154,4 +153,6 @@ def generate_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delivered(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
-    return read_written(spark, Inbox(spark, scratch_folder(spark, "inbox")).deliver(rows, name), rows.schema)
+    path = Inbox(spark, scratch_folder(spark, "inbox")).deliver(rows, name)
+    # Generated cells need no quoting, so Spark's own splittable reader is exact here.
+    return spark.read.csv(files.literal(path), rows.schema, header=True, mode="FAILFAST")

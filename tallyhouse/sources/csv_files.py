@@ -3,14 +3,14 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.cells import present
-from tallyhouse.operators.joins import join_dimension
 from tallyhouse.sources import csv_text, files
-from tallyhouse.sources.scratch import materialize, temporary_folder
+from tallyhouse.sources.csv_pieces import records_of_lines
+from tallyhouse.sources.scratch import temporary_folder
 
 SUFFIX = ".csv"
 # Names that start with a dot or an underscore are hidden, as everywhere in Spark.
@@ -18,7 +18,7 @@ VISIBLE_CSV = f"[^._]*{SUFFIX}"
 
 # A file up to this size is parsed where it is read, without a shuffle. Larger ones are cut into pieces.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-PIECE_LINES = 8192
+PIECE_LINES = 512
 
 
 def read_records(
@@ -46,7 +46,7 @@ def read_records(
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(only & ~is_small)
     if lines.isEmpty():
         return records
-    return records.unionByName(_records_of_pieces(_placed(_pieces(lines, piece_lines)), per_file, first_record))
+    return records.unionByName(records_of_lines(lines, per_file, first_record, piece_lines))
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,86 +103,3 @@ def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFram
     binding = csv_text.Binding(schema.names)
     records = read_records(spark, [path], binding.per_file)
     return records.select(*[binding.cell(c.name).try_cast(c.dataType).alias(c.name) for c in schema])
-
-
-def _reopened(text: Column) -> Column:
-    """A piece that starts inside a quoted cell, made readable by itself."""
-    return F.concat(F.lit('"'), text)
-
-
-def _ends_inside_quotes(records: str) -> Column:
-    """A piece ends in a line break, which belongs to its last record only inside a quoted cell."""
-    return F.coalesce(F.try_element_at(records, F.lit(-1)).endswith("\n"), F.lit(False))
-
-
-def _pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
-    """Runs of consecutive lines, each summarised both ways: if it starts outside quotes, and inside."""
-    numbered = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    # Line numbers depend on how this scan was split, so the pieces are stored before anything relies on them.
-    return materialize(
-        numbered.groupBy("file", "block", (F.col("line") - F.col("line") % piece_lines).alias("first_line"))
-        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
-        .withColumn("if_closed", csv_text.split_records(F.col("text")))
-        .withColumn("if_open", csv_text.split_records(_reopened(F.col("text"))))
-        .select(
-            files.decoded(F.col("file")).alias("file"),
-            "block",
-            "first_line",
-            "text",
-            _ends_inside_quotes("if_closed").alias("opens"),
-            _ends_inside_quotes("if_open").alias("stays_open"),
-            F.size("if_closed").alias("starts_if_closed"),
-            (F.size("if_open") - 1).alias("starts_if_open"),
-        )
-    )
-
-
-def _placed(pieces: DataFrame) -> DataFrame:
-    """Work out from the summaries alone whether each piece starts inside quotes, and in which record."""
-    so_far = Window.partitionBy("file").orderBy("block", "first_line")
-    # A piece either settles the state, whatever came before, or flips it, or leaves it alone.
-    flipped = F.count_if(F.col("opens") & ~F.col("stays_open")).over(so_far) % 2 == 1
-    settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens") != F.col("flipped"))
-    ends_open = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(False)) != F.col("flipped")
-    starts = F.when(F.col("starts_open"), F.col("starts_if_open")).otherwise(F.col("starts_if_closed"))
-    offset = F.sum(starts).over(so_far) - starts - F.col("starts_open").cast("int")
-
-    place = ["file", "block", "first_line"]
-    states = (
-        pieces.withColumn("flipped", flipped)
-        .withColumn("ends_open", ends_open)
-        .withColumn("starts_open", F.lag("ends_open", default=False).over(so_far))
-        .select(*place, "starts_open", offset.alias("offset"))
-    )
-    return pieces.join(materialize(states), place)
-
-
-def _records_of_pieces(pieces: DataFrame, per_file: Mapping[str, Column], first_record: int) -> DataFrame:
-    """Parse the pieces in parallel, and join up the few records that cross from one to the next."""
-    text = F.when(F.col("starts_open"), _reopened(F.col("text"))).otherwise(F.col("text"))
-    is_continuation = F.col("starts_open") & (F.col("index") == 0)
-    parts = (
-        pieces.select("*", F.posexplode(csv_text.split_records(text)).alias("index", "record"))
-        .withColumn("record_no", F.col("offset") + F.col("index"))
-        # Take off the quote that made the piece readable.
-        .withColumn("record", F.when(is_continuation, F.substr("record", F.lit(2))).otherwise(F.col("record")))
-    )
-
-    # Only a piece's first record can be the header or a continuation, and only an unfinished one ends in LF.
-    at_edge = (F.col("index") == 0) | F.col("record").endswith("\n")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "first_line", "record")))["record"]
-    edges = materialize(
-        parts.where(at_edge).groupBy("file", "record_no").agg(F.array_join(in_order, "").alias("record"))
-    )
-    header = csv_text.split_cells(F.col("record")).alias("header")
-    headers = materialize(edges.where(F.col("record_no") == 0).select("file", header).withColumns(dict(per_file)))
-    records = parts.where(~at_edge).select(edges.columns).union(edges).where(F.col("record_no") >= first_record)
-    return join_dimension(records, headers, "file", spread="record_no", how="inner").select(
-        *headers.columns, "record_no", csv_text.split_cells(F.col("record")).alias("cells")
-    )

@@ -1,0 +1,112 @@
+"""Read a CSV file that is too large for one task, although its cells may hold line breaks.
+
+A task that starts in the middle of the file cannot know whether it is inside a quoted cell. So the lines
+are grouped into pieces, and each piece is summarised for both cases. The summaries, which are tiny,
+settle the true case for every piece, and then all pieces are parsed at once.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import join_dimension
+from tallyhouse.sources import csv_text, files
+from tallyhouse.sources.scratch import materialize
+
+_PLACE = ["file", "block", "first_line"]
+
+
+def records_of_lines(
+    lines: DataFrame, per_file: Mapping[str, Column], first_record: int, piece_lines: int
+) -> DataFrame:
+    """What ``csv_text.records_of`` gives for whole texts, from a text scan that splits files at LF."""
+    pieces = _placed(_pieces(lines, piece_lines))
+    text = F.when(F.col("starts_open"), _reopened(F.col("text"))).otherwise(F.col("text"))
+
+    # Only a piece's first record can be the header or a continuation, and only an unfinished one ends in LF.
+    at_edge = (F.col("index") == 0) | F.col("record").endswith("\n")
+    near_edge = F.when(F.col("ends_open"), csv_text.split_records(text)).otherwise(csv_text.leading_record(text))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "first_line", "record")))["record"]
+    edges = materialize(
+        _parts(pieces, near_edge)
+        .where(at_edge)
+        .groupBy("file", "record_no")
+        .agg(F.array_join(in_order, "").alias("record"))
+    )
+    inner = _parts(pieces, csv_text.split_records(text)).where(~at_edge).select(edges.columns)
+    records = inner.union(edges).where(F.col("record_no") >= first_record)
+
+    cells = csv_text.split_cells(F.col("record"))
+    headers = edges.where(F.col("record_no") == 0).select("file", cells.alias("header"))
+    headers = materialize(headers.withColumns(dict(per_file)))
+    with_headers = join_dimension(records, headers, "file", spread="record_no", how="inner")
+    return with_headers.select(*headers.columns, "record_no", cells.alias("cells"))
+
+
+def _reopened(text: Column) -> Column:
+    """A piece that starts inside a quoted cell, made readable by itself."""
+    return F.concat(F.lit('"'), text)
+
+
+def _ends_inside_quotes(records: str) -> Column:
+    """A piece ends in a line break, which belongs to its last record only inside a quoted cell."""
+    return F.coalesce(F.try_element_at(records, F.lit(-1)).endswith("\n"), F.lit(False))
+
+
+def _pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
+    """Runs of consecutive lines, each summarised both ways: if it starts outside quotes, and inside."""
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    # Line numbers depend on how this scan was split, so the pieces are stored before anything relies on them.
+    return materialize(
+        numbered.groupBy("file", "block", (F.col("line") - F.col("line") % piece_lines).alias("first_line"))
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
+        .withColumn("if_closed", csv_text.split_records(F.col("text")))
+        .withColumn("if_open", csv_text.split_records(_reopened(F.col("text"))))
+        .select(
+            files.decoded(F.col("file")).alias("file"),
+            "block",
+            "first_line",
+            "text",
+            _ends_inside_quotes("if_closed").alias("opens"),
+            _ends_inside_quotes("if_open").alias("stays_open"),
+            F.size("if_closed").alias("starts_if_closed"),
+            (F.size("if_open") - 1).alias("starts_if_open"),
+        )
+    )
+
+
+def _placed(pieces: DataFrame) -> DataFrame:
+    """Work out from the summaries alone whether each piece starts inside quotes, and in which record."""
+    so_far = Window.partitionBy("file").orderBy("block", "first_line")
+    # A piece either settles the state, whatever came before, or flips it, or leaves it alone.
+    flipped = F.count_if(F.col("opens") & ~F.col("stays_open")).over(so_far) % 2 == 1
+    settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens") != F.col("flipped"))
+    ends_open = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(False)) != F.col("flipped")
+    starts = F.when(F.col("starts_open"), F.col("starts_if_open")).otherwise(F.col("starts_if_closed"))
+    offset = F.sum(starts).over(so_far) - starts - F.col("starts_open").cast("int")
+
+    states = (
+        pieces.withColumn("flipped", flipped)
+        .withColumn("ends_open", ends_open)
+        .withColumn("starts_open", F.lag("ends_open", default=False).over(so_far))
+        .select(*_PLACE, "starts_open", "ends_open", offset.alias("offset"))
+    )
+    return pieces.join(materialize(states), _PLACE)
+
+
+def _parts(pieces: DataFrame, records: Column) -> DataFrame:
+    """One row for each of a piece's records, or for its share of one, numbered within the file."""
+    is_continuation = F.col("starts_open") & (F.col("index") == 0)
+    return (
+        pieces.select("*", F.posexplode(records).alias("index", "record"))
+        .withColumn("record_no", F.col("offset") + F.col("index"))
+        # Take off the quote that made the piece readable.
+        .withColumn("record", F.when(is_continuation, F.substr("record", F.lit(2))).otherwise(F.col("record")))
+    )

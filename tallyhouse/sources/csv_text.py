@@ -34,6 +34,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def leading_record(text: Column) -> Column:
+    """``split_records`` cut to its first element, without searching the rest of the text."""
+    return F.array_remove(F.array(F.regexp_extract(text, _RECORD, 0)), "")
+
+
 def split_cells(record: Column) -> Column:
     """The cells of one record, unquoted."""
 
@@ -47,8 +52,7 @@ def split_cells(record: Column) -> Column:
 
 def header_of(text: Column) -> Column:
     """The names in the first record; none for an empty text."""
-    first = F.array_remove(F.array(F.regexp_extract(without_mark(text), _RECORD, 0)), "")
-    return F.flatten(F.transform(first, split_cells))
+    return F.flatten(F.transform(leading_record(without_mark(text)), split_cells))
 
 
 def records_of(texts: DataFrame, column: str, per_text: Mapping[str, Column], first_record: int = 1) -> DataFrame:

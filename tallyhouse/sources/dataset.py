@@ -31,9 +31,9 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         return self._existing(name).read()
 
-    def stream(self, name: str) -> DataFrame:
-        """A table that only grows, as a stream of its files."""
-        return self._existing(name).stream()
+    def stream(self, name: str, **options: object) -> DataFrame:
+        """A table that only grows, as a stream of its files. ``maxBytesPerTrigger`` is a useful option."""
+        return self._existing(name).stream(**options)
 
     def _existing(self, name: str) -> Table | ParquetData:
         table = find_table(self.spark, self.folder, name)

@@ -48,15 +48,15 @@ class ParquetData:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(files.literal(self.path))
 
-    def stream(self) -> DataFrame:
+    def stream(self, **options: object) -> DataFrame:
         """The rows of the files that are there or are added later."""
         folder, _, name = files.literal(self.path).rpartition("/")
         # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
-        return _stream_reader(self.spark, self.schema).parquet(files.join(folder or ".", f"{{{name}}}"))
+        return _stream_reader(self.spark, self.schema, options).parquet(files.join(folder or ".", f"{{{name}}}"))
 
 
-def _stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    return spark.readStream.schema(schema).option("maxFileAge", files.ANY_FILE_AGE)
+def _stream_reader(spark: SparkSession, schema: StructType, options: dict) -> DataStreamReader:
+    return spark.readStream.schema(schema).option("maxFileAge", files.ANY_FILE_AGE).options(**options)
 
 
 @dataclass(frozen=True)
@@ -132,13 +132,13 @@ class Table:
         later = [change for change in self._current() if change.number > version]
         return None if any(change.kind == "replace" for change in later) else self._scan(later)
 
-    def stream(self) -> DataFrame:
+    def stream(self, **options: object) -> DataFrame:
         """The rows of an unpartitioned table that is only ever appended to, as they are added.
 
         A file stream does not wait for the completion mark. If a writer died while moving its files into
         place, take that unmarked folder away before the stream reads it.
         """
-        reader = _stream_reader(self.spark, self.schema).option("recursiveFileLookup", True)
+        reader = _stream_reader(self.spark, self.schema, options).option("recursiveFileLookup", True)
         changes = reader.parquet(files.join(files.literal(self.path), "change=*"))
         return changes.union(self.baseline.with_schema(self.schema).stream()) if self.baseline else changes
 

@@ -64,6 +64,8 @@ class IncrementalIngest(StreamJob):
         all_catalogue, all_movements = interleaved(self.catalogue, self.movements)
         catalogue = [delivery for delivery in all_catalogue if (delivery.name, True) in arrived]
         movements = [delivery for delivery in all_movements if (delivery.name, False) in arrived]
+        if len(catalogue) + len(movements) < len(arrived):
+            raise FileNotFoundError(f"one of these left its inbox before it was ingested: {sorted(dict(arrived))}")
 
         judged = materialize(one_copy(judge(self.catalogue.read(catalogue, self.registry), self.registry)))
         known = _known_since(warehouse.products.at(step).read(), passed(judged))

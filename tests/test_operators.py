@@ -106,6 +106,21 @@ def test_a_huge_group_counts_without_its_pairs_being_listed(spark):
     assert tuples(frequent_pairs(huge.union(small), 3)) == [(7, 8, 3)]
 
 
+def test_a_wanted_share_spares_several_huge_groups(spark):
+    """All items meet in four huge groups, which is less than half of their ten; only neighbours share more."""
+    members = spark.range(20_000).selectExpr("id AS item", "explode(sequence(0, 9)) AS no")
+    members = members.selectExpr("if(no < 4, no, item div 2 * 10 + no) AS group", "item")
+    assert tuples(frequent_pairs(members, 3, min_share=0.5)) == [(n, n + 1, 10) for n in range(0, 20_000, 2)]
+
+
+@pytest.mark.parametrize("words", [9, 30])
+def test_a_large_family_of_near_copies_is_one_cluster(spark, words):
+    shared = F.lit([f"word{number}" for number in range(words)])
+    sets = spark.range(8_000).select("id", F.lit(0), F.array_append(shared, F.col("id").cast("string")))
+    clusters = similar_clusters(sets.toDF("node", "block", "words"), 0.8)
+    assert tuples(clusters.groupBy("component", "size").count()) == [(0, 8_000, 8_000)]
+
+
 @pytest.mark.parametrize("threshold", ["0.8", "0.5", "1"])
 def test_similar_clusters_equal_comparing_all_pairs(spark, threshold):
     random, sets = Random(3), []
