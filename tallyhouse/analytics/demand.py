@@ -10,7 +10,7 @@ from tallyhouse.analytics.ledger import first_day, last_day
 from tallyhouse.functions.measures import ceil_share, is_issue, quantity, sum_if
 from tallyhouse.functions.times import day_of, month_label, month_of, week_of, weeks_between
 from tallyhouse.operators.ordered import running_count, running_sum, scan
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def weekly_demand(movements: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tallyhouse.functions.measures import ceil_share, is_issue
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup, sized
 from tallyhouse.operators.pairs import frequent_pairs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 ORDER_PATTERN = "ORD-[0-9]+"
 

@@ -11,7 +11,7 @@ from tallyhouse.operators.bloom import BloomFilter
 from tallyhouse.operators.joins import join_dimension
 from tallyhouse.operators.ordered import Running, scan
 from tallyhouse.operators.routing import flag_known_skus
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # 2^14 registers give a standard error of about 0.8%.
 HLL_PRECISION = 14

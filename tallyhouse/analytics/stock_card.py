@@ -8,7 +8,7 @@ from tallyhouse.functions.measures import quantity, stock_status
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.joins import join_dimension
 from tallyhouse.operators.ordered import KeyedOrder, running_count, running_max, running_min, running_sum, scan
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def running_stock(movements: DataFrame, products: DataFrame) -> DataFrame:

@@ -25,11 +25,11 @@ from tallyhouse.plans.movements import ingest_movements
 from tallyhouse.plans.report import report_inventory
 from tallyhouse.plans.strict import insert_strictly
 from tallyhouse.queries import audits, jobs, models, reports, routing, streams, validation
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import build_session
 from tallyhouse.sources import generate
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
-from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.ingest import IncrementalIngest
 

@@ -10,7 +10,7 @@ from tallyhouse.contracts import VERSION_FIELD, Contract, Field
 from tallyhouse.functions.cells import PARSERS, matches, to_double
 from tallyhouse.functions.measures import share, sum_if
 from tallyhouse.quality.profile import COLUMN
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 MAX_ALLOWED_VALUES = 12
 # A rarer value is taken for a mistake, not for a member of the list.

@@ -12,7 +12,7 @@ from tallyhouse.analytics.demand import weekly_demand
 from tallyhouse.analytics.ledger import first_day, last_day
 from tallyhouse.functions.measures import is_issue, share, sum_if
 from tallyhouse.functions.times import week_of, weeks_between
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # The weight is learned on this many earlier forecasts, made two weeks apart, each with some history.
 BACKTESTS = 12

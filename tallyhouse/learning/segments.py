@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.ledger import last_day
 from tallyhouse.functions.measures import is_issue, quantity, sum_if
 from tallyhouse.functions.times import day_of, week_of
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 RECENT_DAYS = 91
 

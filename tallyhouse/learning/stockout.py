@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.ledger import last_day
 from tallyhouse.functions.measures import quantity, sum_if
 from tallyhouse.functions.times import day_of
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 TRAINING_PERIODS = 8
 RECENT_DAYS = 91

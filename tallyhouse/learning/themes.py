@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import is_issue, quantity, share, sum_if
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 NO_REASON, OTHER = "(no reason)", "(other)"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import running_max, scan
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def asof_join(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import fits_broadcast, lookup, sized
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

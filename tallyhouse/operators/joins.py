@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialize
 
 # Adaptive execution splits further if a key's share of one copy is still too large for a task.
 DIMENSION_COPIES = 32

@@ -132,11 +132,14 @@ class KeyedOrder:
         cuts = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), ArrayType(self._position_type), _JSON_OPTIONS)
         strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(self._cuts).bit_length()))])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(cuts, passed + stride - 1) <= self._position
-            return F.when(reached, passed + stride).otherwise(passed)
+        def search(position: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
 
-        return F.aggregate(strides, F.lit(0), advance)
+            return F.aggregate(strides, F.lit(0), advance)
+
+        # As a lambda's argument, the position is computed once instead of at every step.
+        return F.transform(F.array(self._position), search)[0]
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:

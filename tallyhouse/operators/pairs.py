@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ceil_share
 from tallyhouse.operators.joins import lookup, sized
+from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialize
 
 TILE_ROWS = 512
 # Each group that an item sets aside costs a lookup per candidate; the rest are joined in tiles.

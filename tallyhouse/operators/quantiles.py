@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import floor_div
 from tallyhouse.operators.joins import lookup, sized
 from tallyhouse.operators.ordered import running_sum, scan
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:

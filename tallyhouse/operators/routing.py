@@ -8,7 +8,7 @@ from tallyhouse.functions.measures import share
 from tallyhouse.operators.joins import join_dimension, keys_to_check, lookup, sized
 from tallyhouse.operators.validation import judge, typed_rows
 from tallyhouse.schemas import ARRIVAL, UNKNOWN_SKU
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def flag_known_skus(rows: DataFrame, products: DataFrame, spread: str) -> DataFrame:

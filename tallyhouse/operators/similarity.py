@@ -15,7 +15,7 @@ from tallyhouse.functions.measures import ceil_share, exact_fraction
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup, sized
 from tallyhouse.operators.pairs import tiled_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # A set is short if it has at most this many subsets that a match could share with it.
 SUBSET_BUDGET = 128

@@ -1,6 +1,5 @@
 """Check text rows against a contract in one pass, with no shuffle and no Python in the tasks."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import lru_cache, reduce
 from operator import or_
@@ -9,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.contracts import VERSION_FIELD, Contract, Field, Registry
+from tallyhouse.contracts import VERSION_FIELD, Contract, Field, Registry, RowRule
 from tallyhouse.functions.cells import MISSING_TOKENS, PARSERS, is_present, matches, present
 
 VERDICT_COLUMNS = ("typed", "valid", "failed_fields", "rejection_reason")
@@ -33,7 +32,7 @@ def judge(rows: DataFrame, contract: Contract | Registry) -> DataFrame:
     - ``rejection_reason``: a ``field:rule`` code for each failure, joined by ``"; "``;
     - ``failed_fields``: the failed fields, or else the failed row rules, joined by commas.
     """
-    checks = _checks(contract, frozenset(rows.columns) & frozenset(contract.names))
+    checks = _checks_for(contract, frozenset(rows.columns) & frozenset(contract.names))
     return _computed_once(rows, checks.parsed).withColumns(checks.faults).select(*rows.columns, *checks.verdict)
 
 
@@ -71,63 +70,77 @@ def split_valid_rejected(rows: DataFrame, contract: Contract | Registry) -> tupl
     return passed(judged), failed(judged)
 
 
-class _Checks(NamedTuple):
-    """Three layers of columns, each of which reads the one before."""
+class _Check(NamedTuple):
+    """``code`` is null for the rows that pass, and ``name`` is what ``failed_fields`` lists for the others."""
 
-    parsed: dict[str, Column]
-    faults: dict[str, Column]
-    verdict: list[Column]
+    name: str
+    code: Column
 
 
-@lru_cache(maxsize=32)
-def _checks(contract: Contract | Registry, given: frozenset[str]) -> _Checks:
-    """Building these takes thousands of calls into the JVM, and a stream needs them for every micro-batch."""
-    versions = contract.contracts if isinstance(contract, Registry) else (contract,)
-    # Versions share most of their fields, and each distinct field is parsed and checked only once.
-    distinct = dict.fromkeys(field for version in versions for field in version.fields)
-    fields = sorted(distinct, key=lambda field: contract.names.index(field.name))
+class _Checks:
+    """A contract as three layers of columns, each reading the one before: ``parsed``, ``faults``, ``verdict``."""
+
+    def __init__(self, contract: Contract | Registry, given: frozenset[str]) -> None:
+        self._contract, self._given = contract, given
+        self._versions = contract.contracts if isinstance(contract, Registry) else (contract,)
+        self._values: dict[str, Column] = {}
+        self.parsed: dict[str, Column] = {}
+        self.faults: dict[str, Column] = {}
+
+        # Versions share most of their fields, and each distinct field is parsed and checked only once.
+        distinct = dict.fromkeys(field for version in self._versions for field in version.fields)
+        fields = sorted(distinct, key=lambda field: contract.names.index(field.name))
+        stages = [
+            [self._check_version()] if isinstance(contract, Registry) else [],
+            [self._check_field(field) for field in fields],
+            [self._check_rule(version, rule) for version in self._versions for rule in version.rules],
+        ]
+        typed = F.struct(*[self._values[name].alias(name) for name in contract.stored_types])
+        self.verdict = [typed.alias("typed"), *_verdict([stage for stage in stages if stage])]
 
-    def cell(name: str) -> Column:
-        return (F.col(name) if name in given else F.lit(None)).cast("string")
+    def _check_version(self) -> _Check:
+        tag = Field(VERSION_FIELD, allowed=tuple(version.version for version in self._versions))
+        return self._add_fault(VERSION_FIELD, _first_broken_rule(tag, self._cell(VERSION_FIELD), None))
 
-    def under(owners: Sequence[Contract], column: Column) -> Column:
+    def _check_field(self, field: Field) -> _Check:
+        owners = [version for version in self._versions if field in version.fields]
+        cell, stored_type = self._cell(field.name), self._contract.stored_types.get(field.name, field.type)
+        parsed = None
+        if (field.type, stored_type) != ("string", "string"):
+            column = f"_value_{len(self.parsed)}"
+            self.parsed[column], parsed = _parse(cell, field.type, stored_type), F.col(column)
+        value = self._only_under(owners, present(cell) if parsed is None else parsed)
+        self._values[field.name] = F.coalesce(self._values[field.name], value) if field.name in self._values else value
+        return self._add_fault(field.name, self._only_under(owners, _first_broken_rule(field, cell, parsed)))
+
+    def _check_rule(self, version: Contract, rule: RowRule) -> _Check:
+        # A rule that gives null has not shown the row to be right, so it fails.
+        code = F.when(~F.coalesce(rule.holds(self._values), F.lit(False)), f"{rule.field}:{rule.name}")
+        return self._add_fault(rule.name, self._only_under([version], code))
+
+    def _add_fault(self, name: str, code: Column) -> _Check:
+        column = f"_fault_{len(self.faults)}"
+        self.faults[column] = code
+        return _Check(name, F.col(column))
+
+    def _cell(self, name: str) -> Column:
+        return (F.col(name) if name in self._given else F.lit(None)).cast("string")
+
+    def _only_under(self, owners: Sequence[Contract], column: Column) -> Column:
         """The column for rows of the given versions, and null for the registry's others."""
-        if len(owners) == len(versions):
+        if len(owners) == len(self._versions):
             return column
-        return F.when(cell(VERSION_FIELD).isin([owner.version for owner in owners]), column)
+        return F.when(self._cell(VERSION_FIELD).isin([owner.version for owner in owners]), column)
 
-    parsed, faults, values, failures = {}, {}, defaultdict(list), []
-    for index, field in enumerate(fields):
-        owners = [version for version in versions if field in version.fields]
-        stored_type = contract.stored_types.get(field.name, field.type)
-        value = None
-        if (field.type, stored_type) != ("string", "string"):
-            parsed[f"_value_{index}"] = _parse(cell(field.name), field.type, stored_type)
-            value = F.col(f"_value_{index}")
-        values[field.name].append(under(owners, present(cell(field.name)) if value is None else value))
-        faults[f"_fault_{index}"] = under(owners, _first_broken_rule(field, cell(field.name), value))
-        failures.append((field.name, F.col(f"_fault_{index}")))
-
-    typed = {name: F.coalesce(*candidates) for name, candidates in values.items()}
-    stages = [failures, []]
-    for version in versions:
-        for rule in version.rules:
-            # A rule that gives null has not shown the row to be right, so it fails.
-            code = F.when(~F.coalesce(rule.holds(typed), F.lit(False)), f"{rule.field}:{rule.name}")
-            name = f"_fault_{len(faults)}"
-            faults[name] = under([version], code)
-            stages[-1].append((rule.name, F.col(name)))
-    if isinstance(contract, Registry):
-        tag = Field(VERSION_FIELD, allowed=[version.version for version in versions])
-        faults["_fault_version"] = _first_broken_rule(tag, cell(VERSION_FIELD), None)
-        stages.insert(0, [(VERSION_FIELD, F.col("_fault_version"))])
-
-    stored = F.struct(*[typed[name].alias(name) for name in contract.stored_types]).alias("typed")
-    return _Checks(parsed, faults, [stored, *_verdict([stage for stage in stages if stage])])
-
-
-def _verdict(stages: Sequence[Sequence[tuple[str, Column]]]) -> list[Column]:
-    """Sum up checks, given as names and codes. Only the first stage in which one fails is reported."""
+
+@lru_cache(maxsize=32)
+def _checks_for(contract: Contract | Registry, given: frozenset[str]) -> _Checks:
+    """Building the columns takes thousands of calls into the JVM, and a stream needs them in every micro-batch."""
+    return _Checks(contract, given)
+
+
+def _verdict(stages: Sequence[Sequence[_Check]]) -> list[Column]:
+    """Sum up the checks. Only the first stage in which one fails is reported."""
     failed_fields = rejection_reason = F.lit(None)
     for stage in reversed(stages):
         codes = [code for _, code in stage]

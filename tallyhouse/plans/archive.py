@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.functions.measures import quantity
 from tallyhouse.functions.times import time_literal
-from tallyhouse.sources import files
 from tallyhouse.sources.table import Table
 
 

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.contracts import CATALOGUE_V1, MOVEMENT_V1, Contract
 from tallyhouse.functions.cells import PARSERS, present
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources import files
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.csv_files import list_csv_files, read_folder
-from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Table
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from tallyhouse import files
 from tallyhouse.contracts import Contract, Registry
 from tallyhouse.functions.cells import present, to_time
 from tallyhouse.operators.joins import join_dimension
 from tallyhouse.schemas import BIGINT, TEXT, TIME, schema
-from tallyhouse.sources import files
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.csv_files import list_csv_files, read_folder
 from tallyhouse.sources.csv_text import Binding
-from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Table
 
 

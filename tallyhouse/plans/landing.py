@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1, Contract, Registry
 from tallyhouse.operators.keyed import with_next_ids
 from tallyhouse.schemas import ARRIVAL
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.inbox import Delivery, Inbox, interleaved
-from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 

@@ -8,11 +8,11 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.contracts.feeds import MOVEMENT_TYPES
 from tallyhouse.functions.measures import quantity, sum_if
 from tallyhouse.functions.times import month_label, month_of
-from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Table
 
 UNKNOWN_SUPPLIER = "UNKNOWN"

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.functions.cells import to_time
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.schemas import MOVEMENT_COLUMNS
-from tallyhouse.sources import files
 from tallyhouse.sources.table import Table
 
 # The history has no arrival order, so its values decide between rows of one ID.

@@ -5,13 +5,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.contracts import MOVEMENT_V1
 from tallyhouse.operators.validation import judge
 from tallyhouse.schemas import ARRIVAL
-from tallyhouse.sources import files
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_files import publish_csv
 from tallyhouse.sources.inbox import Inbox
-from tallyhouse.sources.scratch import materialize
 
 _DAY_FIRST_TIME = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
 

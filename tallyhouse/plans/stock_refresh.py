@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from tallyhouse import files
 from tallyhouse.functions.times import time_literal
 from tallyhouse.schemas import BIGINT, TEXT, schema
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Table
 
 _STOCK = schema(sku=TEXT, load_date=DateType(), movement_count=BIGINT, net_qty=BIGINT, stock_after=BIGINT)

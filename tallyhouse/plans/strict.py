@@ -12,7 +12,7 @@ from tallyhouse.operators.constraints import MAX_ID_LENGTH
 from tallyhouse.operators.joins import keys_to_check
 from tallyhouse.operators.ordered import running_sum, scan
 from tallyhouse.schemas import MOVEMENT_COLUMNS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse, insert
 
 

@@ -9,7 +9,7 @@ from tallyhouse.functions.times import day_of
 from tallyhouse.operators.queue import collapse_repeats, flag_replayable, pending, released
 from tallyhouse.operators.upsert import latest_states
 from tallyhouse.schemas import ARRIVAL
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def queue_backlog(queue: DataFrame, products: DataFrame) -> DataFrame:

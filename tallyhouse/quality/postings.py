@@ -12,7 +12,7 @@ from tallyhouse.operators.graph import follow_to_roots
 from tallyhouse.operators.joins import lookup, sized
 from tallyhouse.operators.ordered import running_max, scan
 from tallyhouse.operators.quantiles import histogram, medians
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # In a reason, everything after the first of these marks is the ID of the corrected movement.
 CORRECTION_MARK = "REF:"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.analytics.stock import inventory_status
 from tallyhouse.contracts import MOVEMENT_V1
 from tallyhouse.operators import routing
@@ -16,11 +17,11 @@ from tallyhouse.plans.movements import append_new_movements
 from tallyhouse.plans.report import REPORT_COLUMNS, read_report, report_inventory
 from tallyhouse.plans.strict import insert_strictly
 from tallyhouse.queries.rehearsal import RETENTION_CUTOFF, RUN_TIME, trial_warehouse
-from tallyhouse.sources import files, generate, jdbc
+from tallyhouse.scratch import scratch_folder
+from tallyhouse.sources import generate, jdbc
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.reports import write_inventory_report
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.table import empty_frame
 from tallyhouse.sources.warehouse import Warehouse, find_table, with_lineage
 

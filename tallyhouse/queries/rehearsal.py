@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 RUN_TIME = datetime(2025, 7, 1)

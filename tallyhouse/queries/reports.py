@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import demand, feed, periods, picking, sketches, stock, stock_card
 from tallyhouse.operators.bloom import BloomFilter
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.scratch import scratch_folder
 
 
 def inventory_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.streaming.deliveries import CatalogueUpsert, FirstMovements, OrphanRelease, StatusChanges
 from tallyhouse.streaming.monitors import HourlyFlow, OrphanRate, StockLevels
 from tallyhouse.streaming.sessions import PickSessions

@@ -57,9 +57,9 @@ def validate_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def movement_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed movement rows that make no business sense: a zero quantity, or a positive OUT."""
     judged = judge(Dataset(spark, data_dir).movement_inbox, MOVEMENT_V1)
-    return judged.where(F.col("failed_fields").isin([rule.name for rule in MOVEMENT_V1.rules])).select(
-        "row_id", "typed.movement_type", "typed.quantity", F.col("failed_fields").alias("broken_rule")
-    )
+    broken = F.explode(F.split("failed_fields", ",")).alias("broken_rule")
+    failures = judged.select("row_id", "typed.movement_type", "typed.quantity", broken)
+    return failures.where(F.col("broken_rule").isin([rule.name for rule in MOVEMENT_V1.rules]))
 
 
 def split_valid_rejected(spark: SparkSession, data_dir: str, contract: Contract = SCANNER_CONTRACT) -> DataFrame:

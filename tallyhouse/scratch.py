@@ -15,7 +15,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources import files
+from tallyhouse import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

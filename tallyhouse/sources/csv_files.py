@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse import files
 from tallyhouse.functions.cells import present
-from tallyhouse.sources import csv_text, files
+from tallyhouse.scratch import temporary_folder
+from tallyhouse.sources import csv_text
 from tallyhouse.sources.csv_pieces import records_of_lines
-from tallyhouse.sources.scratch import temporary_folder
 
 SUFFIX = ".csv"
 # Names that start with a dot or an underscore are hidden, as everywhere in Spark.

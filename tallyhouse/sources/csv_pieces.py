@@ -10,9 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.operators.joins import join_dimension
-from tallyhouse.sources import csv_text, files
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
+from tallyhouse.sources import csv_text
 
 _PLACE = ["file", "block", "first_line"]
 

@@ -9,10 +9,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.contracts import Contract, Field, Registry
 from tallyhouse.functions.draws import uuid_of
 from tallyhouse.schemas import ARRIVAL
-from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import SUFFIX, VISIBLE_CSV, publish_csv, read_records
 from tallyhouse.sources.csv_text import Binding
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources import files
+from tallyhouse import files
 
 _FOLDER_NAME = re.compile(r"change=(\d+)-(append|replace)(?:-([^/]+))?\Z")
 
@@ -85,6 +85,7 @@ class Table:
     baseline: "ParquetData | Table | None" = None
     partition_by: Sequence[str] = ()
     step: str | None = None
+    last_version: int | None = None
 
     def at(self, step: str) -> "Table":
         """The table as one named unit of work sees it, such as a micro-batch.
@@ -94,6 +95,10 @@ class Table:
         """
         return dataclasses.replace(self, step=step)
 
+    def as_of(self, version: int) -> "Table":
+        """The table for reading as it was at a version, whatever is written meanwhile."""
+        return dataclasses.replace(self, last_version=version)
+
     def with_schema(self, schema: StructType) -> "Table":
         """The same table read with other columns. Rows that were stored without one give null."""
         return dataclasses.replace(self, schema=schema)
@@ -161,7 +166,8 @@ class Table:
 
     def _changes(self) -> list[_Change]:
         markers = files.find(self.spark, self.path, f"change=*/{files.SUCCESS_MARKER}")
-        return [_Change.at(marker.path.rpartition("/")[0]) for marker in markers]
+        changes = [_Change.at(marker.path.rpartition("/")[0]) for marker in markers]
+        return [change for change in changes if self.last_version is None or change.number <= self.last_version]
 
     def _current(self) -> list[_Change]:
         changes = [change for change in self._changes() if not self.step or change.step != self.step]

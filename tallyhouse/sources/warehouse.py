@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse import schemas
+from tallyhouse import files, schemas
 from tallyhouse.functions.times import time_literal, utc_now
-from tallyhouse.sources import files
-from tallyhouse.sources.scratch import temporary_folder
+from tallyhouse.scratch import temporary_folder
 from tallyhouse.sources.table import ParquetData, Table
 
 # Stored beside ledger and queue rows to tell where they came from: a delivery, or a replayed queue row.

@@ -17,7 +17,7 @@ from tallyhouse.operators.joins import join_dimension, sized
 from tallyhouse.operators.keyed import first_unseen, last_per_key
 from tallyhouse.operators.validation import failed, judge, passed, valid_rows
 from tallyhouse.schemas import ARRIVAL, CATALOGUE_INBOX, PENDING, REPLAYED
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.job import StreamJob
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.analytics.stock import with_status
 from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1, Registry
 from tallyhouse.functions.times import utc_now
@@ -18,11 +19,10 @@ from tallyhouse.plans.movements import report_rejections
 from tallyhouse.plans.replay import replay_rejected
 from tallyhouse.plans.report import ledger_totals, report_inventory
 from tallyhouse.schemas import ARRIVAL, MOVEMENT_COLUMNS
+from tallyhouse.scratch import materialize
 from tallyhouse.session import side_by_side
-from tallyhouse.sources import files
 from tallyhouse.sources.inbox import Inbox, interleaved
 from tallyhouse.sources.reports import write_rejects
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse, insert, with_lineage
 from tallyhouse.streaming.job import StreamJob
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse import files
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Table
 
 

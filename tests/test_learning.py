@@ -18,8 +18,8 @@ from tallyhouse.learning.themes import reason_themes
 from tallyhouse.operators.validation import judge
 from tallyhouse.quality.profile import value_counts
 from tallyhouse.queries import models
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.scratch import materialize
 from tests import by_hand
 from tests.support import assert_same_rows, frame, read_rows, tuples
 

@@ -8,9 +8,9 @@ from tallyhouse import schemas
 from tallyhouse.plans.report import ledger_totals
 from tallyhouse.plans.setup import describe_tables, init_tables
 from tallyhouse.queries import jobs
+from tallyhouse.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.jdbc import embedded_database
-from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.table import ParquetData, Table
 from tallyhouse.sources.warehouse import Warehouse, insert
 from tests.support import assert_same_rows, frame, read_rows, tuples
@@ -38,6 +38,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
     table.replace(before.selectExpr("id + 10 AS id"))
     table.append(spark.range(1))
     assert (ids(table), before.count(), table.superseded()) == ([0, 10, 11], 2, [])
+    assert (table.version(), ids(table.as_of(1))) == (3, [0, 1])
     table.replace(table.read())
     assert [path.rpartition("-")[2] for path in table.superseded()] == ["append"]
 
