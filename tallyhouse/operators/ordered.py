@@ -7,7 +7,7 @@ only balances the work: any cut points give the same, exact result.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,18 +86,7 @@ class KeyedOrder:
         if "_slice" not in rows.columns:
             rows = rows.withColumn("_slice", F.when(is_cut, self._cuts_passed()))
         groups = [*self.keys, "_slice"]
-
-        totals = [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
-        earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            rows.where(is_cut)
-            .groupBy(*groups)
-            .agg(*totals)
-            .select(
-                *[F.col(name).alias(f"_of_{name}") for name in groups],
-                *[m.aggregate(F.col(name)).over(earlier).alias(f"_to_{name}") for name, m in measures.items()],
-            )
-        )
+        carried = self._carried(rows.where(is_cut), measures)
         same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in groups]
         return (
             rows.withColumns({name: self._within(measure, groups) for name, measure in measures.items()})
@@ -106,6 +95,22 @@ class KeyedOrder:
             .drop(*carried.columns)
         )
 
+    def _carried(self, rows: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
+        """For each slice but a key's first, every measure over the slices before it. One row per cut point."""
+        groups = [*self.keys, "_slice"]
+        in_order = Window.partitionBy(*self.keys).orderBy("_slice")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            rows.groupBy(*groups)
+            .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
+            .select(
+                *[F.col(name).alias(f"_of_{name}") for name in groups],
+                *[m.aggregate(F.col(name)).over(earlier).alias(f"_to_{name}") for name, m in measures.items()],
+                F.row_number().over(in_order).alias("_slice_no"),
+            )
+            .where(F.col("_slice_no") > 1)
+        )
+
     def _within(self, measure: Running, groups: Sequence[str]) -> Column:
         last = Window.currentRow if measure.includes_row else -1
         window = Window.partitionBy(*groups).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last)

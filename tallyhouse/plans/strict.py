@@ -20,7 +20,8 @@ def insert_strictly(delivered: DataFrame, warehouse: Warehouse, run_time: dateti
     """Load deliveries in ``batch_id`` order and return one row for each, saying what became of it.
 
     An accepted row violates if its ID is too long, repeats within its delivery, or is in the ledger at
-    that moment. The IDs of a refused delivery do not block later ones.
+    that moment. The IDs of a refused delivery do not block later ones. Invalid rows and orphans play no
+    part here, and are neither rejected nor queued.
     """
     ledger = warehouse.ledger.read()
     routed = routing.route(delivered, warehouse.products.read())

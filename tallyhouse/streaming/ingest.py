@@ -101,7 +101,9 @@ class IncrementalIngest(StreamJob):
         return with_status(stocks, self.warehouse.products.read())
 
     def _store_movements(self, routed: DataFrame, known: DataFrame, step: str, run_time: datetime) -> None:
-        ledger, queue = self.warehouse.ledger.at(step), self.warehouse.queue.at(step)
+        # The ledger takes each ID once anyway. Writing to it on every attempt ensures that it holds whatever
+        # the queue closes, even if another job added products between two attempts.
+        ledger, queue = self.warehouse.ledger, self.warehouse.queue.at(step)
         stored = with_lineage(queue).read()
         added = materialize(new_entries(routing.orphans(routed), stored, run_time))
         flagged = flag_replayable(stored.unionByName(added, allowMissingColumns=True), known)

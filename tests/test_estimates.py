@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.sketches import approx_hot_skus
 from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1
 from tallyhouse.contracts.feeds import CATEGORIES, MOVEMENT_TYPES, UNITS
+from tallyhouse.operators import ordered
 from tallyhouse.operators.bloom import BloomFilter
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.quality.sampling import audit_sample
@@ -38,7 +39,8 @@ def assert_uniform(values, expected):
         assert_plausible(count, counts.total(), 1 / len(counts))
 
 
-def test_distinct_counts(spark, folder):
+def test_distinct_counts(spark, folder, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 8)
     rows, to_date = read_rows(folder, "movement_inbox"), set()
     estimates = tuples(reports.approx_distinct_counts(spark, folder))
     assert {batch_id: size for batch_id, size, *_ in estimates} == Counter(row["batch_id"] for row in rows)

@@ -19,6 +19,7 @@ from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.reports import read_rejection_reports
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.ingest import IncrementalIngest
 from tests import by_hand
 from tests.support import assert_same_rows, frame, read_rows, stop_after_writes, tuples, write_file, write_tables
 
@@ -132,6 +133,18 @@ def test_a_late_product_is_replayed_even_if_each_job_stops_between_its_writes(sp
     assert written_lines(path) == ["SKU-00002,4,5,WARNING", "SKU-00001,9,5,OK"]
 
 
+def test_a_product_loaded_by_hand_while_the_stream_is_down_loses_no_movement(spark, catalogue, movements, warehouse):
+    deliver(movements, "a.csv", 1, MOVEMENTS, movement("a", 1, 1), movement("b", 2, 1))
+    with stop_after_writes(1):
+        IncrementalIngest(catalogue, movements, warehouse).drain()
+    manual = Inbox(spark, f"{catalogue.folder} by hand")
+    deliver(manual, "a.csv", 2, V1, product(2))
+    ingest_catalogue(manual, warehouse)
+
+    IncrementalIngest(catalogue, movements, warehouse).drain()
+    assert tuples(warehouse.ledger.read().select("movement_id")) == [("a",), ("b",)]
+
+
 def test_a_repeated_cycle_counts_rows_without_ids_once_and_leaves_older_files(spark, catalogue, movements, warehouse):
     deliver(movements, "old.csv", 1, MOVEMENTS, movement("a", 1, 100))
     without_id = "1.0,SKU-00001,IN,2,dock,2024-06-02"
