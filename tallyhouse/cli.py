@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1
 from tallyhouse.functions.times import utc_now
+from tallyhouse.operators.validation import judge
 from tallyhouse.plans import replay, setup, stock_refresh
 from tallyhouse.plans.archive import archive_ledger
 from tallyhouse.plans.bulk_load import CATALOGUE_LAYOUT, MOVEMENT_LAYOUT, bulk_load
@@ -54,6 +55,17 @@ def _init(spark: SparkSession, args: Namespace) -> None:
         setup.load_initial_rows(warehouse, {name: Dataset(spark, args.load).read(name) for name in warehouse.tables})
 
 
+def _validate(spark: SparkSession, args: Namespace) -> object:
+    """Check one delivery against its contract without storing it, and count its rows by verdict."""
+    folder, _, name = args.delivery.rstrip("/").rpartition("/")
+    inbox, contract = Inbox(spark, folder or "."), CONTRACTS[args.feed]
+    deliveries = [delivery for delivery in inbox.deliveries() if delivery.name == name]
+    if not deliveries:
+        raise FileNotFoundError(f"{args.delivery} is not a CSV delivery")
+    verdicts = judge(inbox.read(deliveries, contract), contract).groupBy("rejection_reason").count()
+    return {reason or "valid": rows for reason, rows in verdicts.collect()}
+
+
 def _ingest_catalogue(spark: SparkSession, args: Namespace) -> object:
     """Validate catalogue deliveries, upsert the products and refresh the snapshot."""
     inbox = Inbox(spark, args.inbox)
@@ -186,6 +198,7 @@ def build_parser() -> ArgumentParser:
     feed = dict(choices=CONTRACTS, default="movements")
 
     command("init", _init, "warehouse").add_argument("--load", metavar="DATA", help="copy this folder's tables in")
+    command("validate", _validate, "delivery").add_argument("--feed", **feed)
     command("ingest-catalogue", _ingest_catalogue, "inbox", "warehouse").add_argument("--newest", **newest)
     command("ingest-movements", _ingest_movements, "inbox", "warehouse").add_argument("--newest", **newest)
     command("insert-strictly", _insert_strictly, "inbox", "warehouse")

@@ -25,13 +25,17 @@ def judge(rows: DataFrame, contract: Contract | Registry) -> DataFrame:
     """Add a verdict to every row, leaving its cells unchanged.
 
     Under a registry each row is judged by the version it declares, and an unknown version fails that
-    row alone. A column that the rows lack counts as missing. The added columns are:
+    row alone. A column that the rows lack counts as missing, except that a generated field gets random
+    UUIDs, which hold only once the rows are stored. The added columns are:
 
     - ``valid``;
     - ``typed``: a struct of the stored columns' values, null where the row's version has no such field;
     - ``rejection_reason``: a ``field:rule`` code for each failure, joined by ``"; "``;
     - ``failed_fields``: the failed fields, or else the failed row rules, joined by commas.
     """
+    for field in contract.fields:
+        if field.generated and field.name not in rows.columns:
+            rows = rows.withColumn(field.name, F.uuid())
     checks = _checks_for(contract, frozenset(rows.columns) & frozenset(contract.names))
     return _computed_once(rows, checks.parsed).withColumns(checks.faults).select(*rows.columns, *checks.verdict)
 

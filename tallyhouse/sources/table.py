@@ -140,8 +140,8 @@ class Table:
     def stream(self, **options: object) -> DataFrame:
         """The rows of an unpartitioned table that is only ever appended to, as they are added.
 
-        A file stream does not wait for the completion mark. If a writer died while moving its files into
-        place, take that unmarked folder away before the stream reads it.
+        A file stream does not wait for the completion mark, so a change that is just being finished may span
+        two micro-batches. If its writer died at that point, take the unmarked folder away before streaming.
         """
         reader = _stream_reader(self.spark, self.schema, options).option("recursiveFileLookup", True)
         changes = reader.parquet(files.join(files.literal(self.path), "change=*"))

@@ -15,7 +15,8 @@ from tallyhouse.sources.table import Table
 class StreamJob(ABC):
     """A job whose checkpoint and tables live in ``folder``. A new object on that folder resumes it.
 
-    No job uses a watermark: movements arrive months late and must still count.
+    No job uses a watermark: movements arrive months late and must still count. A table that a job is
+    given as a DataFrame stays as it was at the start, so restart the job to pick up a new catalogue.
     """
 
     output_mode = "append"

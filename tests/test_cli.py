@@ -3,6 +3,7 @@ import json
 import pytest
 
 from tallyhouse.cli import main
+from tests.support import write_file
 
 
 @pytest.fixture
@@ -27,6 +28,15 @@ def test_from_generated_feeds_to_a_query_on_the_warehouse(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "card")).count() == accepted
 
 
+def test_validating_one_file(run, tmp_path):
+    lines = ["sku,schema_version,movement_type,quantity,reason,occurred_at"]
+    lines += [f"SKU-00001,1.0,OUT,{quantity},dock,2024-01-01" for quantity in (-1, -2, 3)]
+    write_file(tmp_path, "today.csv", "\n".join(lines))
+    assert run("validate", tmp_path / "today.csv") == {"valid": 2, "quantity:out_positive": 1}
+    with pytest.raises(FileNotFoundError):
+        run("validate", tmp_path / "tomorrow.csv")
+
+
 def test_an_unknown_query_is_refused(run):
     with pytest.raises(SystemExit):
         run("query", "no_such_query", "anywhere")

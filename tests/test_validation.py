@@ -122,6 +122,11 @@ def test_movement_rules_run_only_when_all_fields_pass(spark):
     assert_reasons(spark, MOVEMENT, MOVEMENT_V1, cases)
 
 
+def test_movements_without_an_id_column_get_distinct_ids(spark):
+    rows = text_rows(spark, MOVEMENT, [{}, {}]).drop("movement_id")
+    assert len({row.movement_id for _ in range(2) for row in valid_rows(rows, MOVEMENT_V1).collect()}) == 4
+
+
 def test_a_row_rule_that_gives_null_fails(spark):
     contract = Contract("1.0", (Field("n", "int", required=False),), (RowRule("n", "big", lambda row: row["n"] > 9),))
     assert_reasons(spark, {"n": "10"}, contract, [({}, None), ({"n": None}, "n:big")])
