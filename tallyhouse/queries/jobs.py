@@ -135,8 +135,10 @@ def default_movement_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_table_io(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """The ledger after it has been copied to a new relational table; by default in an embedded database."""
     database = jdbc.Database(spark, url) if url else jdbc.embedded_database(spark)
-    database.write(Dataset(spark, data_dir).movements, "movements", key="movement_id")
-    return database.read_table("movements", key="movement_id")
+    movements = Dataset(spark, data_dir).movements
+    database.write(movements, "movements", key="movement_id")
+    copy = database.read_table("movements", key="movement_id")
+    return copy.select(*[F.col(name).cast(kind) for name, kind in movements.dtypes])
 
 
 def generate_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.plans.setup import describe_tables, init_tables
 from tallyhouse.queries import jobs
 from tallyhouse.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.jdbc import embedded_database
+from tallyhouse.sources.jdbc import Database, embedded_database
 from tallyhouse.sources.table import ParquetData, Table
 from tallyhouse.sources.warehouse import Warehouse, insert
 from tests.support import assert_same_rows, frame, read_rows, tuples
@@ -128,3 +128,16 @@ def test_a_database_answers_queries_and_repeated_inserts_are_read_once(spark):
         database.write(spark.range(20), "numbers", key="id", mode="append")
     assert tuples(database.read_query("SELECT count(*) AS n FROM numbers")) == [(40,)]
     assert_same_rows(database.read_table("numbers", key="id"), spark.range(20))
+
+
+def test_times_survive_a_database_in_a_jvm_with_daylight_saving(spark, awkward_dir):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    movements = Dataset(spark, awkward_dir).movements
+    zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    try:
+        assert_same_rows(jobs.jdbc_table_io(spark, awkward_dir), movements)
+        with pytest.raises(ValueError, match="times_as_text"):
+            Database(spark, "jdbc:unused").write(movements, "movements")
+    finally:
+        zones.setDefault(usual)
