@@ -18,8 +18,10 @@ SUFFIX = ".csv"
 VISIBLE_CSV = f"[^._]*{SUFFIX}"
 
 # A file up to this size is parsed where it is read, without a shuffle. Larger ones are cut into pieces.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-PIECE_LINES = 512
+# Parsing a text whole takes many times its size in memory that Spark cannot spill, so keep this small.
+WHOLE_FILE_BYTES = 4 * 1024 * 1024
+# Pieces are read back from Parquet some thousands at a time, so these must be small as well.
+PIECE_LINES = 128
 
 
 def read_records(
