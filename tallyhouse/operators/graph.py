@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import fits_broadcast, lookup, sized
 from tallyhouse.scratch import materialize
 
+ORDERED_PASSES = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each node of the links ``(a, b)``: ``node``, ``component`` (its least node) and ``size``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node adopts the
     label of the neighbour, or itself, with the least hash, and links within a label disappear.
+    The first passes take the least node instead, which settles at once the stars that most callers supply.
     """
     links = materialize(links.select("a", "b"))
     labels = None
@@ -60,7 +63,8 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
 
 def _adopt_labels(links: DataFrame, attempt: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(attempt), end).alias("rank"), F.col(end).alias("label"))
+        rank = F.lit(0) if attempt < ORDERED_PASSES else F.xxhash64(F.lit(attempt), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("label"))
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best"))
     return ends.groupBy("node").agg(F.min("best")["label"].alias("label"))
