@@ -36,8 +36,8 @@ def scan_licenses(
     Takes ``doc_id`` and ``text``. Templates have a unique name ``template``, ``label``, ``exact`` and a ``text`` of at
     least three words. Words are separated by ASCII characters other than letters and digits, with A-Z folded. An exact
     template must stand word for word, and all its places are reported. Another may have up to ``max_shift`` words in
-    a row added or left out, and must score ``min_score``: the share of the template, or of the span if that is longer,
-    that matches in order. Where such spans overlap, the best stands, and the first name wins a tie.
+    a row added or left out, and must score ``min_score``: the words that match in order, as a share of those in
+    the template or the span. Where such spans overlap, the best stands, and the first name wins a tie.
 
     A null or empty text has no words and no licenses. A text of any length is scanned whole. Repeated rows and null
     IDs make no difference, and columns named like the two results are replaced.
@@ -94,7 +94,7 @@ def _verified(candidates: DataFrame) -> DataFrame:
     walked = candidates.where(F.size("matches") > 0)
     walked = walked.withColumn("chain", F.aggregate("matches", state(F.lit(GRAM_WORDS), first), advance))
     start, stop = first["position"], F.col("chain.last.position") + GRAM_WORDS
-    score = F.col("chain.words") / F.greatest("length", stop - start)
+    score = F.col("chain.words") / (F.col("length") + stop - start - F.col("chain.words"))
     return walked.select(*DOCUMENT_KEY, *TEMPLATE, start.alias("start"), stop.alias("stop"), score.alias("score"))
 
 
