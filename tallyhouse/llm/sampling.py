@@ -33,7 +33,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
     # A row's turn is about the number of rows with its label that come before it.
     turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("size")
     queued = lookup(labels, sizes, ["label"], spread="doc_id", how="inner").withColumn("turn", turn)
-    chosen = queued.where(F.col("turn") <= bound.rows).distinct().orderBy("turn", "doc_id", "label").limit(bound.rows)
+    contenders = queued.where(F.col("turn") <= 2 * bound.rows).distinct()
+    chosen = contenders.orderBy("turn", "doc_id", "label").limit(bound.rows)
 
     texts = docs.select("doc_id", "text", F.octet_length("text").alias("bytes"))
     texts = texts.where(F.col("bytes") <= bound.text_bytes * LARGEST_SHARE).join(F.broadcast(chosen), "doc_id")
