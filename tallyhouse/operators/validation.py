@@ -58,11 +58,22 @@ def failed(judged: DataFrame) -> DataFrame:
 
 def one_copy(judged: DataFrame) -> DataFrame:
     """Judged rows at half the size, for storing: valid ones keep only their values, invalid ones their cells."""
-    cells = [name for name in judged.schema["typed"].dataType.names if name in judged.columns]
+    cells = [name for name in (*judged.schema["typed"].dataType.names, "original") if name in judged.columns]
     kept = {name: F.when(~F.col("valid"), F.col(name)) for name in cells}
     return judged.withColumns(kept | {"typed": F.when(F.col("valid"), F.col("typed"))}).drop("failed_fields")
 
 
+def failed_fields_of(reason: Column, contract: Contract | Registry) -> Column:
+    """The ``failed_fields`` that a stored ``rejection_reason`` names."""
+    versions = contract.contracts if isinstance(contract, Registry) else (contract,)
+    rules = [f"{rule.field}:{rule.name}" for version in versions for rule in version.rules]
+
+    def name(code: Column) -> Column:
+        return F.when(code.isin(rules), F.substring_index(code, ":", -1)).otherwise(F.substring_index(code, ":", 1))
+
+    return F.array_join(F.transform(F.split(reason, "; "), name), ",")
+
+
 def valid_rows(rows: DataFrame, contract: Contract | Registry) -> DataFrame:
     """The rows that meet the contract, typed."""
     return passed(judge(rows, contract))
@@ -104,18 +115,23 @@ class _Checks:
 
     def _check_version(self) -> _Check:
         tag = Field(VERSION_FIELD, allowed=tuple(version.version for version in self._versions))
-        return self._add_fault(VERSION_FIELD, _first_broken_rule(tag, self._cell(VERSION_FIELD), None))
+        return self._add_fault(VERSION_FIELD, _first_broken_rule(tag, self._cell(VERSION_FIELD), None, None))
 
     def _check_field(self, field: Field) -> _Check:
         owners = [version for version in self._versions if field in version.fields]
         cell, stored_type = self._cell(field.name), self._contract.stored_types.get(field.name, field.type)
-        parsed = None
-        if (field.type, stored_type) != ("string", "string"):
-            column = f"_value_{len(self.parsed)}"
-            self.parsed[column], parsed = _parse(cell, field.type, stored_type), F.col(column)
-        value = self._only_under(owners, present(cell) if parsed is None else parsed)
+        parsed = None if field.type == "string" else self._add_value(PARSERS[field.type](cell))
+        converted = None if field.type == stored_type else self._add_value(_convert(cell, field.type, stored_type))
+        value = next(column for column in (converted, parsed, present(cell)) if column is not None)
+        value = self._only_under(owners, value)
         self._values[field.name] = F.coalesce(self._values[field.name], value) if field.name in self._values else value
-        return self._add_fault(field.name, self._only_under(owners, _first_broken_rule(field, cell, parsed)))
+        fault = _first_broken_rule(field, cell, parsed, converted)
+        return self._add_fault(field.name, self._only_under(owners, fault))
+
+    def _add_value(self, value: Column) -> Column:
+        column = f"_value_{len(self.parsed)}"
+        self.parsed[column] = value
+        return F.col(column)
 
     def _check_rule(self, version: Contract, rule: RowRule) -> _Check:
         # A rule that gives null has not shown the row to be right, so it fails.
@@ -167,11 +183,9 @@ def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def _parse(cell: Column, declared_type: str, stored_type: str) -> Column:
-    """The cell's value, converted if an earlier version fixed another type for the stored column."""
+def _convert(cell: Column, declared_type: str, stored_type: str) -> Column:
+    """The cell's value in the other type that an earlier version fixed for the stored column."""
     value = PARSERS[declared_type](cell)
-    if declared_type == stored_type:
-        return value
     whole = (declared_type, stored_type) == ("double", "int")
     return F.round(value).try_cast("int") if whole else value.cast("string").try_cast(stored_type)
 
@@ -182,11 +196,15 @@ def _outside(value: Column, low: float | None, high: float | None) -> Column | N
     return reduce(or_, breaches) if breaches else None
 
 
-def _first_broken_rule(field: Field, cell: Column, parsed: Column | None) -> Column:
-    """``field:rule`` for the first rule that the cell breaks, or null. Text has no ``parsed`` value."""
+def _first_broken_rule(field: Field, cell: Column, parsed: Column | None, converted: Column | None) -> Column:
+    """``field:rule`` for the first rule that the cell breaks, or null.
+
+    Rules apply to the ``parsed`` value, which text lacks, not to what it is ``converted`` to for storing.
+    """
     value = cell if parsed is None else parsed
+    unreadable = [column.isNull() for column in (parsed, converted) if column is not None]
     breaches = {
-        "type": parsed.isNull() if parsed is not None else None,
+        "type": reduce(or_, unreadable) if unreadable else None,
         "pattern": ~matches(cell, field.pattern) if field.pattern is not None else None,
         "allowed": ~value.isin(*field.allowed) if field.allowed is not None else None,
         "range": _outside(value, field.minimum, field.maximum),

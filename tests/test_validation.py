@@ -139,6 +139,14 @@ def test_rejected_rows_keep_their_cells_and_valid_ones_are_typed(spark):
     assert tuples(rejected.select("site", "quantity", "rejection_reason")) == [("north", "NaN", "quantity:required")]
 
 
+def test_a_declared_value_is_checked_before_it_is_converted_to_the_stored_type(spark):
+    fields = [replace(f, type="double") if f.name == "min_stock" else f for f in CATALOGUE_V1.fields[1:]]
+    registry = CATALOGUE.register(Contract("3.0", tuple(fields)))
+    cases = [({"min_stock": "-0.4"}, "min_stock:range"), ({"min_stock": "0.4"}, None)]
+    cases += [({"min_stock": "1e10"}, "min_stock:type")]
+    assert_reasons(spark, PRODUCT | {"schema_version": "3.0"}, registry, cases)
+
+
 def test_unknown_field_type_is_refused():
     with pytest.raises(ValueError, match="decimal"):
         Field("price", "decimal")
