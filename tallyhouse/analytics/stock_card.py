@@ -7,7 +7,7 @@ from tallyhouse.analytics.ledger import LEDGER_ORDER
 from tallyhouse.functions.measures import quantity, stock_status
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.joins import join_dimension
-from tallyhouse.operators.ordered import KeyedOrder, running_count, running_max, running_min, running_sum, scan
+from tallyhouse.operators.ordered import KeyedOrder, running_count, running_low, running_max, running_sum, scan
 from tallyhouse.scratch import materialize
 
 
@@ -27,12 +27,25 @@ def stockout_episodes(movements: DataFrame) -> DataFrame:
     balance = F.coalesce("before", F.lit(0)) + quantity()
     is_out, was_out = balance <= 0, F.coalesce(F.col("before") <= 0, F.lit(False))
     # The movement that ends an episode is kept with it, to supply its end time.
-    numbered = order.scan(card.where(is_out | was_out), episode_no=running_sum((is_out & ~was_out).cast("int")))
+    begun = order.within_slice(running_sum((is_out & ~was_out).cast("int")))
+    pieces = materialize(
+        card.where(is_out | was_out)
+        .withColumn("begun", begun)
+        .groupBy("sku", F.col("_slice").alias("slice"), "begun")
+        .agg(
+            F.min("occurred_at").alias("started_at"),
+            F.min(F.when(~is_out, F.col("occurred_at"))).alias("ended_at"),
+            F.count_if(is_out).alias("movement_count"),
+            F.min(balance).alias("lowest_stock"),
+        )
+    )
+    # A slice's piece in which no episode has begun yet continues the last episode of the slices before it.
+    numbered = scan(pieces, ["sku"], ["slice", "begun"], episode_no=running_sum((F.col("begun") > 0).cast("int")))
     return numbered.groupBy("sku", "episode_no").agg(
-        F.min("occurred_at").alias("started_at"),
-        F.min(F.when(~is_out, F.col("occurred_at"))).alias("ended_at"),
-        F.count_if(is_out).alias("movement_count"),
-        F.min(balance).alias("lowest_stock"),
+        F.min("started_at").alias("started_at"),
+        F.min("ended_at").alias("ended_at"),
+        F.sum("movement_count").alias("movement_count"),
+        F.min("lowest_stock").alias("lowest_stock"),
     )
 
 
@@ -42,9 +55,8 @@ def floored_stock(movements: DataFrame) -> DataFrame:
     No loop is needed: the shelf runs short exactly when the book balance reaches a new low below zero,
     and the shortfalls add up to the lowest balance.
     """
-    order = KeyedOrder(movements, ["sku"], LEDGER_ORDER)
-    card = order.scan(movements, balance=running_sum(quantity()))
-    card = order.scan(card, earlier_low=running_min(F.col("balance")).before_row())
+    measures = {"balance": running_sum(quantity()), "earlier_low": running_low("balance").before_row()}
+    card = scan(movements, ["sku"], LEDGER_ORDER, **measures)
     runs_short = F.col("balance") < F.least("earlier_low", F.lit(0))
     uncovered = -F.least(F.min("balance"), F.lit(0))
     return card.groupBy("sku").agg(

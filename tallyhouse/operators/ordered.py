@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
 
 MIN_SLICE_ROWS = 1_000
 MAX_SLICE_ROWS = 4_000_000
-# Bounds the cut points held in the plan and the slice totals that are broadcast, whatever the input.
+# Bounds the cut points held in the plan, whatever the input.
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
 
@@ -33,6 +35,7 @@ class Running:
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     includes_row: bool = True
+    of_sum: str | None = None
 
     def before_row(self) -> "Running":
         """The same aggregate over the earlier rows only; null for a key's first row."""
@@ -56,6 +59,11 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def running_low(name: str) -> Running:
+    """The least value so far of the running sum that the same scan computes under ``name``."""
+    return Running(F.col(name), F.min, F.least, of_sum=name)
+
+
 class KeyedOrder:
     """The ascending order of each key's rows, and where the large keys are cut.
 
@@ -75,46 +83,48 @@ class KeyedOrder:
     def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add a column for each measure.
 
-        The result may hold a ``_slice`` column, which lets a further scan of it reuse the same shuffle.
+        The result has a ``_slice`` column, null for a key that is not cut. The cut keys' rows are read once now,
+        for the totals of their slices, and the result is a single window pass.
         """
         if not self._cuts:
-            return rows.withColumns({name: self._within(m, self.keys) for name, m in measures.items()})
+            return self._within_slices(rows.withColumn("_slice", F.lit(None).cast("int")), measures)
 
         # Given as SQL, since ``isin`` would send each of maybe thousands of keys to the JVM by itself.
         cut_keys = ", ".join(sorted({str(json.loads(cut)["_key"]) for cut in self._cuts}))
         is_cut = F.expr(f"{self._key_hash} IN ({cut_keys})")
         if "_slice" not in rows.columns:
             rows = rows.withColumn("_slice", F.when(is_cut, self._cuts_passed()))
-        groups = [*self.keys, "_slice"]
-        carried = self._carried(rows.where(is_cut), measures)
-        same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in groups]
+        carried = materialize(self._carried(rows.where(is_cut), measures))
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*self.keys, "_slice")]
         return (
-            rows.withColumns({name: self._within(measure, groups) for name, measure in measures.items()})
-            .join(F.broadcast(carried), same_slice, "left")
-            .withColumns({name: m.merge(F.col(f"_to_{name}"), F.col(name)) for name, m in measures.items()})
+            self._within_slices(rows, measures)
+            .join(F.broadcast(carried) if fits_broadcast(carried) else carried, same_slice, "left")
+            .withColumns({name: m.merge(F.col(f"_to_{name}"), _shifted(name, m)) for name, m in measures.items()})
             .drop(*carried.columns)
         )
 
+    def within_slice(self, measure: Running) -> Column:
+        """A measure that starts afresh in each slice of scanned rows. It needs no further shuffle."""
+        last = Window.currentRow if measure.includes_row else -1
+        in_order = Window.partitionBy(*self.keys, *["_slice"] * bool(self._cuts)).orderBy(*self.order)
+        return measure.aggregate(measure.value).over(in_order.rowsBetween(Window.unboundedPreceding, last))
+
+    def _within_slices(self, rows: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
+        plain = rows.withColumns({name: self.within_slice(m) for name, m in measures.items() if not m.of_sum})
+        return plain.withColumns({name: self.within_slice(m) for name, m in measures.items() if m.of_sum})
+
     def _carried(self, rows: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
         """For each slice but a key's first, every measure over the slices before it. One row per cut point."""
         groups = [*self.keys, "_slice"]
         in_order = Window.partitionBy(*self.keys).orderBy("_slice")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            rows.groupBy(*groups)
-            .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
-            .select(
-                *[F.col(name).alias(f"_of_{name}") for name in groups],
-                *[m.aggregate(F.col(name)).over(earlier).alias(f"_to_{name}") for name, m in measures.items()],
-                F.row_number().over(in_order).alias("_slice_no"),
-            )
-            .where(F.col("_slice_no") > 1)
-        )
-
-    def _within(self, measure: Running, groups: Sequence[str]) -> Column:
-        last = Window.currentRow if measure.includes_row else -1
-        window = Window.partitionBy(*groups).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last)
-        return measure.aggregate(measure.value).over(window)
+        sums = {m.of_sum: measures[m.of_sum] for m in measures.values() if m.of_sum}
+        totals = [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
+        slices = self._within_slices(rows, sums).groupBy(*groups).agg(*totals)
+        for name, measure in sorted(measures.items(), key=lambda named: bool(named[1].of_sum)):
+            slices = slices.withColumn(f"_to_{name}", measure.aggregate(_shifted(name, measure)).over(earlier))
+        later = slices.withColumn("_slice_no", F.row_number().over(in_order)).where(F.col("_slice_no") > 1)
+        return later.select(*[F.col(name).alias(f"_of_{name}") for name in groups], *[f"_to_{n}" for n in measures])
 
     def _choose_cuts(self, rows: DataFrame, slice_rows: int | None) -> list[str]:
         """Sorted positions, as JSON, about ``slice_rows`` apart within each key that is larger than that."""
@@ -147,6 +157,11 @@ class KeyedOrder:
         return F.transform(F.array(self._position), search)[0]
 
 
+def _shifted(name: str, measure: Running) -> Column:
+    """A slice's own measure. The low of a sum moves with what that sum had reached before the slice."""
+    return F.col(name) + F.coalesce(f"_to_{measure.of_sum}", F.lit(0)) if measure.of_sum else F.col(name)
+
+
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
     """Add running measures to each key's rows, in ascending ``order``."""
     return KeyedOrder(rows, keys, order).scan(rows, **measures).drop("_slice")
