@@ -3,20 +3,19 @@
 Feeds are dirty, so a rule is proposed when nearly all cells obey it, not only when all do.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts import VERSION_FIELD, Contract, Field
 from tallyhouse.functions.cells import PARSERS, matches, to_double
 from tallyhouse.functions.measures import share, sum_if
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.quantiles import histogram, values_at
 from tallyhouse.quality.profile import COLUMN
 from tallyhouse.scratch import materialize
 
-MAX_ALLOWED_VALUES = 12
-# A rarer value is taken for a mistake, not for a member of the list.
-MIN_ALLOWED_SHARE = 0.01
-# Bounds leave out this share of the cells at each end.
-TAIL = 0.005
+# Bounds leave out this part of the tolerance at each end, since wrong types and missing cells need the rest.
+TAIL_SHARE = 0.1
 
 # From the narrowest to the widest; text is what remains.
 _TYPES = ("int", "double", "boolean", "date", "timestamp_ntz")
@@ -28,6 +27,9 @@ def infer_feed_contract(counts: DataFrame, tolerance: float = 0.05) -> DataFrame
 
     Up to ``tolerance`` of the cells may break each of ``required``, ``data_type``, ``allowed_values`` and
     ``pattern``. Numbers get bounds, and text that has neither a list nor a pattern gets lengths.
+
+    A value that is rarer than ``tolerance`` times the column's typical value is taken for a mistake. The others
+    form a list if they are few for the number of cells, at most twice its root, and are not just many codes.
     """
     counts = materialize(counts)
     values = counts.where(F.col("value").isNotNull())
@@ -41,20 +43,30 @@ def infer_feed_contract(counts: DataFrame, tolerance: float = 0.05) -> DataFrame
         data_type = data_type.when(holds(F.col(name)), name)
     is_text, is_number = F.col("data_type") == "string", F.col("data_type").isin("int", "double")
 
-    members = F.filter("commonest", lambda entry: entry["rows"] >= MIN_ALLOWED_SHARE * F.col("filled"))
-    is_list = is_text & holds(F.aggregate(members["rows"], F.lit(0).cast("bigint"), lambda a, b: a + b))
-    is_code = is_text & ~is_list & holds(F.col("shape.rows"))
-    is_free = is_text & ~is_list & ~F.coalesce(is_code, F.lit(False))
-    return (
-        _measures(counts)
-        .join(_commonest_values(values), COLUMN, "left")
+    measures = materialize(_measures(counts))
+    measured = lookup(values, measures, COLUMN, spread="value", how="inner")
+    members = measured.where((F.col("rows") > 1) & (F.col("rows") >= tolerance * F.col("typical_rows")))
+    membership = members.groupBy(*COLUMN).agg(F.count("*").alias("members"), F.sum("rows").alias("member_rows"))
+    has_shape = F.coalesce(holds(F.col("shape.rows")), F.lit(False))
+    is_few = (F.col("members") <= 2 * F.sqrt("filled")) & ~(has_shape & (F.col("members") * tolerance > 1))
+    columns = materialize(
+        measures.join(membership, COLUMN, "left")
         .join(_commonest_shape(values), COLUMN, "left")
         .withColumn("data_type", data_type.otherwise("string"))
+        .withColumn("is_list", F.coalesce(is_text & is_few & holds(F.col("member_rows")), F.lit(False)))
+    )
+    listed = lookup(members, columns.where("is_list").select(COLUMN), COLUMN, spread="value", how="inner")
+    lists = listed.groupBy(*COLUMN).agg(F.to_json(F.sort_array(F.collect_list("value"))).alias("allowed_values"))
+    is_code, is_free = [is_text & ~F.col("is_list") & shaped for shaped in (has_shape, ~has_shape)]
+    return (
+        columns.join(lists, COLUMN, "left")
+        .join(_range(values, to_double(F.col("value")), tolerance, "bounds"), COLUMN, "left")
+        .join(_range(values, F.length("value"), tolerance, "lengths"), COLUMN, "left")
         .select(
             *COLUMN,
             "data_type",
             (share(F.col("filled"), F.col("row_count")) >= 1 - tolerance).alias("required"),
-            F.when(is_list, F.to_json(F.sort_array(members["value"]))).alias("allowed_values"),
+            "allowed_values",
             F.when(is_code, F.col("shape.pattern")).alias("pattern"),
             F.when(is_number, F.col("bounds")[0]).alias("minimum"),
             F.when(is_number, F.col("bounds")[1]).alias("maximum"),
@@ -79,21 +91,24 @@ def as_contract(proposal: DataFrame, feed: str, version: str) -> Contract:
 
 def _measures(counts: DataFrame) -> DataFrame:
     value, rows = F.col("value"), F.col("rows")
-    # Rounding to three significant digits keeps the percentile's table of distinct numbers small.
-    number = F.format_string("%.2e", to_double(value)).try_cast("double")
+    filled = sum_if(value.isNotNull(), rows)
     return counts.groupBy(*COLUMN).agg(
         F.sum(rows).alias("row_count"),
-        sum_if(value.isNotNull(), rows).alias("filled"),
+        filled.alias("filled"),
+        share(sum_if(value.isNotNull(), F.pow(rows, 2)), filled).alias("typical_rows"),
         *[sum_if(PARSERS[name](value).isNotNull(), rows).alias(name) for name in _TYPES],
-        F.percentile(number, [TAIL, 1 - TAIL], rows).alias("bounds"),
-        F.percentile(F.length(value), [TAIL, 1 - TAIL], rows).cast("array<int>").alias("lengths"),
     )
 
 
-def _commonest_values(values: DataFrame) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*COLUMN).orderBy(F.desc("rows"), "value"))
-    top = values.withColumn("rank", rank).where(F.col("rank") <= MAX_ALLOWED_VALUES)
-    return top.groupBy(*COLUMN).agg(F.collect_list(F.struct("value", "rows")).alias("commonest"))
+def _range(values: DataFrame, measure: Column, tolerance: float, name: str) -> DataFrame:
+    """Per column, the exact least and greatest measure of its cells once the tails are left out."""
+
+    def tail(cells: Column) -> Column:
+        return F.floor(cells * tolerance * TAIL_SHARE)
+
+    counts = histogram(values.withColumn("measure", measure).dropna(subset="measure"), COLUMN, "measure", "rows")
+    ends = values_at(counts, COLUMN, "measure", low=lambda n: tail(n) + 1, high=lambda n: n - tail(n))
+    return ends.select(*COLUMN, F.array("low", "high").alias(name))
 
 
 def _commonest_shape(values: DataFrame) -> DataFrame:

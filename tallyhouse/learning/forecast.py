@@ -3,6 +3,7 @@
 The forecast is a SKU's long-run mean, moved part of the way towards its recent, exponentially smoothed
 level. How far is one weight shared by all SKUs, since most are too sparse to fit their own. It is learned
 by least squares on forecasts made from earlier weeks, and so stays near zero where recent weeks are noise.
+The same forecasts choose how fast the level is smoothed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,14 @@ from tallyhouse.functions.measures import is_issue, share, sum_if
 from tallyhouse.functions.times import week_of, weeks_between
 from tallyhouse.scratch import materialize
 
-# The weight is learned on this many earlier forecasts, made two weeks apart, each with some history.
-BACKTESTS = 12
+# Trial forecasts are made this many weeks apart, as far back as they have some history.
+BACKTEST_STRIDE = 2
 MIN_BACKTEST_HISTORY = 8
 
+SMOOTHINGS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
-def demand_forecast(movements: DataFrame, weeks: int = 4, smoothing: float = 0.3, hold_out: bool = True) -> DataFrame:
+
+def demand_forecast(movements: DataFrame, weeks: int = 4, hold_out: bool = True) -> DataFrame:
     """``forecast_qty`` for each SKU issued before and each of ``weeks`` weeks.
 
     With ``hold_out`` these are the ledger's last weeks, which the model does not see and whose demand is
@@ -38,9 +41,10 @@ def demand_forecast(movements: DataFrame, weeks: int = 4, smoothing: float = 0.3
             weeks_between(week_of(F.col("first_day")), start).alias("known_weeks"),
         )
     )
-    levels = materialize(_levels(weekly.where(F.col("weeks_ago") > 0), weeks, smoothing))
+    levels = materialize(_levels(weekly.where(F.col("weeks_ago") > 0), weeks))
 
-    forecast = F.greatest(F.col("mean") + _recency_weight(levels) * F.col("drift"), F.lit(0.0))
+    choice, weight = _best_smoothing(levels)
+    forecast = F.greatest(F.col("mean") + weight * F.col("drifts")[choice], F.lit(0.0))
     actual = F.coalesce("demand", F.lit(0 if hold_out else None))
     return (
         levels.where(F.col("origin") == 0)
@@ -51,29 +55,41 @@ def demand_forecast(movements: DataFrame, weeks: int = 4, smoothing: float = 0.3
     )
 
 
-def _levels(training: DataFrame, weeks: int, smoothing: float) -> DataFrame:
-    """Per SKU and ``origin`` (weeks before the forecast): the mean then, its drift, and what followed."""
-    origins = [0, *range(weeks, weeks + 2 * BACKTESTS, 2)]
+def _levels(training: DataFrame, weeks: int) -> DataFrame:
+    """Per SKU and ``origin`` (weeks before the forecast): the mean then, its drift by smoothing, and what followed."""
+    backtests = F.sequence(F.lit(weeks), F.greatest("known_weeks", F.lit(weeks)), F.lit(BACKTEST_STRIDE))
     age, history = F.col("weeks_ago") - F.col("origin"), F.col("history")
     mean = sum_if(age > 0, F.col("demand")) / history
-    decayed = sum_if(age > 0, F.col("demand") * F.pow(1 - smoothing, age - 1))
-    recent = decayed * smoothing / (1 - F.pow(1 - smoothing, history))
+
+    def drift(smoothing: float) -> Column:
+        decayed = sum_if(age > 0, F.col("demand") * F.pow(1 - smoothing, age - 1))
+        return decayed * smoothing / (1 - F.pow(1 - smoothing, history)) - mean
+
     return (
-        training.withColumn("origin", F.explode(F.lit(origins)))
+        training.withColumn("origin", F.explode(F.array_prepend(backtests, 0)))
         .withColumn("history", F.col("known_weeks") - F.col("origin"))
         .where((F.col("origin") == 0) | (history >= MIN_BACKTEST_HISTORY))
         .groupBy("sku", "start", "origin", "history")
         .agg(
             mean.alias("mean"),
-            (recent - mean).alias("drift"),
+            F.array(*map(drift, SMOOTHINGS)).alias("drifts"),
             (sum_if(age.between(1 - weeks, 0), F.col("demand")) / weeks - mean).alias("outcome"),
         )
     )
 
 
-def _recency_weight(levels: DataFrame) -> Column:
-    """The share of a drift that lasted. Errors are scaled by volume, or the best seller would decide alone."""
-    scaled_drift = F.col("drift") / (F.col("mean") + 1)
-    slope = share(F.sum(scaled_drift * F.col("outcome")), F.sum(scaled_drift * F.col("drift")))
+def _best_smoothing(levels: DataFrame) -> tuple[int, float]:
+    """The place in ``SMOOTHINGS`` that cut the trial forecasts' error most, and the share of its drift that lasted.
+
+    Errors are scaled by volume, or the best seller would decide alone.
+    """
     backtests = levels.where((F.col("origin") > 0) & (F.col("mean") > 0))
-    return backtests.agg(F.round(F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0)), 6)).scalar()
+    scaled_drift = F.col("drift") / (F.col("mean") + 1)
+    together, squared = F.sum(scaled_drift * F.col("outcome")), F.sum(scaled_drift * F.col("drift"))
+    weight = F.round(F.least(F.greatest(share(together, squared), F.lit(0.0)), F.lit(1.0)), 6)
+    fits = (
+        backtests.select("mean", "outcome", F.posexplode("drifts").alias("choice", "drift"))
+        .groupBy("choice")
+        .agg(weight.alias("weight"), (weight * (2 * together - weight * squared)).alias("gain"))
+    )
+    return fits.orderBy(F.desc("gain"), "choice").select("choice", "weight").first() or (0, 0.0)

@@ -10,14 +10,13 @@ from tallyhouse.functions.measures import quantity, sum_if
 from tallyhouse.functions.times import day_of
 from tallyhouse.scratch import materialize
 
-TRAINING_PERIODS = 8
 RECENT_DAYS = 91
 
 
 def stockout_risk(movements: DataFrame, products: DataFrame, days: int = 28, hold_out: bool = True) -> DataFrame:
     """The chance that a product in stock ends one of the next ``days`` days at or below zero.
 
-    A logistic regression learns it from earlier periods of the same length. With ``hold_out`` the period
+    A logistic regression learns it from all earlier periods of that length. With ``hold_out`` the period
     judged is the ledger's last, which the model does not see and whose outcome is ``ran_out``. Without it
     the period follows the ledger, and ``ran_out`` is null.
     """
@@ -47,7 +46,8 @@ def _cases(movements: DataFrame, days: int, hold_out: bool) -> DataFrame:
         .agg(F.sum("quantity").alias("net"), sum_if(quantity() < 0, -quantity()).alias("outflow"))
         .withColumn("closing", F.sum("net").over(Window.partitionBy("sku").orderBy("day")))
         .withColumn("today", last_day(movements))
-        .withColumn("period", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS))))
+        .withColumn("periods", F.floor(F.datediff("today", F.min("day").over(Window.partitionBy("sku"))) / days))
+        .withColumn("period", F.explode(F.sequence(F.lit(0), "periods")))
         .withColumn("age", F.datediff("today", "day") + 1 - days * periods_back)
         .groupBy("sku", "period")
         .agg(

@@ -1,28 +1,30 @@
 """Group the free-text reasons of movements into themes, to explain where stock is gained and lost.
 
-Reasons are mostly stock phrases with a number or a remark added. With numbers and IDs taken out, the
-commonest phrasings become the themes, and every phrasing joins the theme whose words it best contains.
+Reasons are mostly stock phrases with a number or a remark added. With numbers and IDs taken out, each word
+has a commonest phrasing. A phrasing joins the one of those whose words it best contains, and the phrasings
+that join no other name the themes. So all phrasings are grouped in Spark, without comparing them pairwise.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import is_issue, quantity, share, sum_if
+from tallyhouse.operators.graph import follow_to_roots
+from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
 NO_REASON, OTHER = "(no reason)", "(other)"
 
 # A phrasing belongs to a theme if it holds at least this share of the theme's words.
 MIN_OVERLAP = 0.6
-# A longer phrasing can join a theme, but is too specific to name one.
-MAX_THEME_WORDS = 12
 
 
-def reason_themes(movements: DataFrame, max_themes: int = 50) -> DataFrame:
+def reason_themes(movements: DataFrame, max_themes: int | None = None) -> DataFrame:
     """One row per theme, with its gains and losses. Every movement counts under exactly one.
 
     ``shrinkage_qty`` is the stock that left other than by an issue, such as breakage and count
-    differences, and ``shrinkage_share`` the theme's part in all of it.
+    differences, and ``shrinkage_share`` the theme's part in all of it. With ``max_themes``, only that many
+    are named, those with the greatest share of the movements plus share of the shrinkage.
     """
     totals = {
         "movement_count": F.count("*"),
@@ -34,14 +36,23 @@ def reason_themes(movements: DataFrame, max_themes: int = 50) -> DataFrame:
     phrasings = materialize(
         movements.groupBy(_phrasing(F.col("reason")).alias("phrasing"))
         .agg(*[total.alias(name) for name, total in totals.items()])
-        .withColumn("words", F.split("phrasing", " "))
-    )
-    return (
-        phrasings.groupBy(_best_theme(_themes(phrasings, max_themes)).alias("theme"))
-        .agg(F.count("*").alias("phrasings"), *[F.sum(name).alias(name) for name in totals])
-        .withColumn("shrinkage_share", share(F.col("shrinkage_qty"), phrasings.agg(F.sum("shrinkage_qty")).scalar()))
-        .orderBy(F.desc("shrinkage_qty"), F.desc("movement_count"), "theme")
     )
+    roots = follow_to_roots(_commoner_relatives(phrasings)).select(F.col("node").alias("phrasing"), "root")
+    name = F.when(F.col("phrasing") == "", NO_REASON).otherwise(F.coalesce("root", "phrasing"))
+    sums = [F.sum(total).alias(total) for total in ("phrasings", *totals)]
+    grouped = phrasings.join(roots, "phrasing", "left").withColumn("phrasings", F.lit(1))
+    themes = materialize(grouped.groupBy(name.alias("theme")).agg(*sums))
+
+    def part_of(total: str) -> Column:
+        return share(F.col(total), phrasings.agg(F.sum(total)).scalar())
+
+    if max_themes is not None:
+        weighed = themes.withColumn("weight", part_of("movement_count") + part_of("shrinkage_qty"))
+        weightiest = weighed.where(F.col("theme") != NO_REASON).orderBy(F.desc("weight"), "theme").take(max_themes)
+        named = F.col("theme").isin(NO_REASON, *[row.theme for row in weightiest])
+        themes = themes.groupBy(F.when(named, F.col("theme")).otherwise(OTHER).alias("theme")).agg(*sums)
+    themes = themes.withColumn("shrinkage_share", part_of("shrinkage_qty"))
+    return themes.orderBy(F.desc("shrinkage_qty"), F.desc("movement_count"), "theme")
 
 
 def _phrasing(reason: Column) -> Column:
@@ -50,22 +61,17 @@ def _phrasing(reason: Column) -> Column:
     return F.concat_ws(" ", F.array_distinct(F.regexp_extract_all(without_codes, F.lit(r"[\p{L}\p{M}]+"), 0)))
 
 
-def _themes(phrasings: DataFrame, max_themes: int) -> list[list[str]]:
-    """The words of the commonest phrasings, leaving out those that belong to a commoner one."""
-    candidates = phrasings.where((F.col("phrasing") != "") & (F.size("words") <= MAX_THEME_WORDS))
-    themes: list[list[str]] = []
-    for row in candidates.orderBy(F.desc("movement_count"), "phrasing").limit(max_themes).collect():
-        if all(len(set(theme) & set(row.words)) / len(theme) < MIN_OVERLAP for theme in themes):
-            themes.append(row.words)
-    return themes
-
-
-def _best_theme(themes: list[list[str]]) -> Column:
-    def scored(theme: Column, rank: Column) -> Column:
-        words = F.split(theme, " ")
-        overlap = F.size(F.array_intersect(words, F.col("words"))) / F.size(words)
-        return F.struct(overlap.alias("overlap"), (-rank).alias("commonness"), theme.alias("theme"))
-
-    names = F.lit([" ".join(words) for words in themes]).cast("array<string>")
-    best = F.array_max(F.filter(F.transform(names, scored), lambda match: match["overlap"] >= MIN_OVERLAP))
-    return F.when(F.col("phrasing") == "", NO_REASON).otherwise(F.coalesce(best["theme"], F.lit(OTHER)))
+def _commoner_relatives(phrasings: DataFrame) -> DataFrame:
+    """Links ``(node, parent)`` from a phrasing to a commoner one, or on a tie a shorter, that it mostly contains."""
+    words = F.split("phrasing", " ")
+    rank = F.struct((-F.col("movement_count")).alias("rarity"), F.size(words).alias("length"), "phrasing")
+    uses = phrasings.where("phrasing != ''").select("phrasing", rank.alias("rank"), F.explode(words).alias("word"))
+    commonest = materialize(uses.groupBy("word").agg(F.min("rank").alias("relative")))
+    its_words = F.split("relative.phrasing", " ")
+    overlap = F.size(F.array_intersect(its_words, words)) / F.size(its_words)
+    return materialize(
+        lookup(uses, commonest, ["word"], spread="phrasing", how="inner")
+        .where((F.col("relative") < F.col("rank")) & (overlap >= MIN_OVERLAP))
+        .groupBy(F.col("phrasing").alias("node"))
+        .agg(F.min_by("relative.phrasing", F.struct(-overlap, "relative")).alias("parent"))
+    )

@@ -148,6 +148,28 @@ def test_variants_of_a_reason_share_a_theme(spark):
     ]
 
 
+def test_many_variants_of_one_reason_do_not_crowd_out_the_losses(spark):
+    towns = [first + second for first in "abcdefgh" for second in "abcdefgh"]
+    rows = [("OUT", -1, f"shipped to {town}") for town in towns] * 3
+    rows += [("ADJUST", -3, "theft"), ("ADJUST", -1, "breakage"), *[("IN", 1, "gift")] * 2]
+    movements = frame(spark, "movement_type string, quantity int, reason string", rows)
+    expected = [("theft", 1, 0.75), ("breakage", 1, 0.25), ("shipped to aa", 64, 0.0)]
+    for most, last in ((None, "gift"), (3, "(other)")):
+        themes = reason_themes(movements, most).select("theme", "phrasings", "shrinkage_share")
+        assert themes.collect() == [*expected, (last, 1, 0.0)]
+
+
+def test_a_proposal_has_exact_bounds_and_lists_of_any_reasonable_length(spark):
+    sites = [f"site {letter}" for letter in "abcdefghijklm"]
+    cells = [(number, 1, str(100_001 + number), sites[number % 13]) for number in range(390)]
+    rows = frame(spark, "row_id bigint, batch_id bigint, serial string, site string", cells)
+    for tolerance, rejected in ((0.05, 2), (0.0, 0)):
+        proposal = materialize(infer_feed_contract(value_counts({"feed": rows}), tolerance))
+        assert json.loads(proposal.where("column_name = 'site'").first().allowed_values) == sites
+        judged = judge(rows, as_contract(proposal, "feed", "1.0"))
+        assert judged.where("failed_fields LIKE '%serial%'").count() == rejected
+
+
 def test_a_contract_inferred_from_early_deliveries_fits_later_ones(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     feeds = {"catalogue": data.catalogue_inbox, "movements": data.movement_inbox}
