@@ -1,11 +1,15 @@
 """Starting and using a Spark session. The library works with any session, not only one built here."""
 
-from collections.abc import Callable, Mapping
+import sys
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -28,6 +32,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A DataFrame of a few local rows, whose size the planner knows and which needs no Python worker to read."""
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def travels_with_tasks(module: str) -> None:
+    """Send the code of a module or package inside the tasks that use it, so executors need no copy of the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent actions at once, so that small jobs do not leave the cluster idle.
 

@@ -1,6 +1,5 @@
 """Read and write headered CSV files of any number and size. ``csv_text`` describes the dialect."""
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,19 +8,13 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import files
 from tallyhouse.functions.cells import present
+from tallyhouse.schemas import TEXT, schema
 from tallyhouse.scratch import temporary_folder
+from tallyhouse.session import small_frame
 from tallyhouse.sources import csv_text
-from tallyhouse.sources.csv_pieces import records_of_lines
+from tallyhouse.sources.csv_splits import MAX_RECORD_BYTES, record_chunks
 
 SUFFIX = ".csv"
-# Names that start with a dot or an underscore are hidden, as everywhere in Spark.
-VISIBLE_CSV = f"[^._]*{SUFFIX}"
-
-# A file up to this size is parsed where it is read, without a shuffle. Larger ones are cut into pieces.
-# Parsing a text whole takes many times its size in memory that Spark cannot spill, so keep this small.
-WHOLE_FILE_BYTES = 4 * 1024 * 1024
-# Pieces are read back from Parquet some thousands at a time, so these must be small as well.
-PIECE_LINES = 128
 
 
 def read_records(
@@ -30,26 +23,22 @@ def read_records(
     per_file: Mapping[str, Column],
     only: Column | None = None,
     first_record: int = 1,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    piece_lines: int = PIECE_LINES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """One row per data record: ``file``, that file's ``header``, ``record_no`` and ``cells``.
 
     ``paths`` are files or folders of files, and ``only`` is a condition on ``_metadata`` that picks among
     them. ``record_no`` counts a file's data records from 1; ``first_record=0`` includes the header.
-    The ``per_file`` columns are computed once for each file, from ``file`` and ``header``.
+    The ``per_file`` columns are computed from ``file`` and ``header``, once for thousands of records.
     """
-    paths = [files.literal(path) for path in paths]
-    only = F.lit(True) if only is None else only
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-
-    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(only & is_small)
-    texts = texts.select(files.source_file().alias("file"), "value")
-    records = csv_text.records_of(texts, "value", per_file, first_record)
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(only & ~is_small)
-    if lines.isEmpty():
-        return records
-    return records.unionByName(records_of_lines(lines, per_file, first_record, piece_lines))
+    lines = spark.read.text([files.literal(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
+    chunks = record_chunks(lines if only is None else lines.where(only), max_record_bytes)
+    described = {"file": files.decoded(F.col("file")), "header": csv_text.split_cells(F.col("header"))}
+    chunks = chunks.withColumns(described).withColumns(dict(per_file))
+    kept = chunks.drop("first_no", "records").columns
+    records = chunks.select(*kept, "first_no", F.posexplode("records").alias("index", "record"))
+    number, cells = F.col("first_no") + F.col("index"), csv_text.split_cells(F.col("record"))
+    return records.where(number >= first_record).select(*kept, number.alias("record_no"), cells.alias("cells"))
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +48,7 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     name = files.relative(spark, folder, F.col("path")).alias("file_name")
     times = listed.select(name, F.unix_millis("modificationTime").alias("modified_ms"))
     # No scan gives a row for an empty file, so the names come from the listing that Spark already holds.
-    uris = F.from_json(F.lit(json.dumps(listed.inputFiles())), "array<string>")
-    all_files = spark.range(0, 1, numPartitions=1).select(F.explode(uris).alias("uri"))
+    all_files = small_frame(spark, [(uri,) for uri in listed.inputFiles()], schema(uri=TEXT))
     return all_files.withColumn("path", files.decoded(F.col("uri"))).select(name).join(times, "file_name", "left")
 
 
@@ -101,8 +89,8 @@ def publish_csv(rows: DataFrame, path: str) -> None:
         files.rename(spark, files.join(work, "parts"), path)
 
 
-def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_written(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
     """Read back what ``csv_writer`` wrote, casting each named column to its Spark type."""
-    binding = csv_text.Binding(schema.names)
+    binding = csv_text.Binding(columns.names)
     records = read_records(spark, [path], binding.per_file)
-    return records.select(*[binding.cell(c.name).try_cast(c.dataType).alias(c.name) for c in schema])
+    return records.select(*[binding.cell(c.name).try_cast(c.dataType).alias(c.name) for c in columns])

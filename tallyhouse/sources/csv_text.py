@@ -50,6 +50,16 @@ def split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(cells, unquote)).otherwise(F.split(record, ","))
 
 
+def joined_cells(cells: Column) -> Column:
+    """The record that ``split_cells`` reads as these cells. A null cell is written empty."""
+
+    def quote(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(f'[,"\r\n{_BYTE_ORDER_MARK}]'), quoted).otherwise(cell)
+
+    return F.array_join(F.transform(cells, quote), ",", "")
+
+
 def header_of(text: Column) -> Column:
     """The names in the first record; none for an empty text."""
     return F.flatten(F.transform(leading_record(without_mark(text)), split_cells))
