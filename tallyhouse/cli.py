@@ -17,6 +17,7 @@ from tallyhouse.plans import replay, setup, stock_refresh
 from tallyhouse.plans.archive import archive_ledger
 from tallyhouse.plans.bulk_load import CATALOGUE_LAYOUT, MOVEMENT_LAYOUT, bulk_load
 from tallyhouse.plans.catalogue import ingest_catalogue
+from tallyhouse.plans.compaction import PERIODS, compact_ledger
 from tallyhouse.plans.convert import ParquetCopy
 from tallyhouse.plans.cycle import run_newest_deliveries
 from tallyhouse.plans.landing import land_deliveries
@@ -24,7 +25,9 @@ from tallyhouse.plans.mart import build_mart
 from tallyhouse.plans.migrate import migrate_history
 from tallyhouse.plans.movements import ingest_movements
 from tallyhouse.plans.report import report_inventory
+from tallyhouse.plans.returns import return_to_sender
 from tallyhouse.plans.strict import insert_strictly
+from tallyhouse.plans.withdrawal import withdraw_deliveries
 from tallyhouse.queries import audits, jobs, models, reports, routing, streams, validation
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import build_session
@@ -120,6 +123,23 @@ def _land(spark: SparkSession, args: Namespace) -> object:
     return {"landed": land_deliveries(*_both_feeds(spark, args))}
 
 
+def _return_to_sender(spark: SparkSession, args: Namespace) -> object:
+    """Write each delivery's invalid records in the sender's own columns, with reasons."""
+    return {"rejected": return_to_sender(Inbox(spark, args.inbox), CONTRACTS[args.feed], args.output)}
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take the named deliveries back out of the products, the ledger and the queue."""
+    catalogue, movements, warehouse = _both_feeds(spark, args)
+    inboxes = {"catalogue": catalogue, "movements": movements}
+    withdraw_deliveries(inboxes, warehouse, {feed: inbox.named(getattr(args, feed)) for feed, inbox in inboxes.items()})
+
+
+def _compact(spark: SparkSession, args: Namespace) -> object:
+    """Merge the ledger's appends into large files by period."""
+    return {"periods": compact_ledger(Warehouse(spark, args.warehouse).ledger, args.period, args.file_mb << 20)}
+
+
 def _clean_queue(spark: SparkSession, args: Namespace) -> object:
     """Collapse repeated queue entries, and close settled ones and those queued before the cutoff."""
     return {"entries": replay.clean_queue(Warehouse(spark, args.warehouse), args.cutoff).count()}
@@ -207,6 +227,7 @@ def build_parser() -> ArgumentParser:
     command("cycle", _cycle, *both_feeds)
     command("stream", _stream, *both_feeds).add_argument("--every", help="keep running, such as '5 minutes'")
     command("land", _land, *both_feeds)
+    command("return-to-sender", _return_to_sender, "inbox", "output").add_argument("--feed", **feed)
     command("clean-queue", _clean_queue, "warehouse").add_argument("--cutoff", **cutoff)
     command("convert", _convert, "csv_folder", "output").add_argument("--feed", **feed)
     command("bulk-load", _bulk_load, "csv_folder", "output").add_argument("--feed", **feed)
@@ -216,6 +237,14 @@ def build_parser() -> ArgumentParser:
     refresh = command("refresh-stock", _refresh_stock, "data", "output")
     refresh.add_argument("--through", type=date.fromisoformat, required=True, help="the last complete load date")
 
+    withdraw = command("withdraw", _withdraw, *both_feeds)
+    for name in CONTRACTS:
+        withdraw.add_argument(f"--{name}", nargs="+", default=[], metavar="FILE", help="names in that inbox")
+
+    compact = command("compact", _compact, "warehouse")
+    compact.add_argument("--period", choices=PERIODS, default="month")
+    compact.add_argument("--file-mb", type=int, default=128)
+
     volume = command("generate", _generate, "catalogue_inbox", "movement_inbox")
     volume.add_argument("--tier", choices=generate.TIERS, default="small")
     volume.add_argument("--products", type=int)

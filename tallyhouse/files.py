@@ -1,6 +1,7 @@
 """Folder operations through Hadoop's file system API, so that any path Spark can read works here too."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
@@ -45,6 +46,11 @@ def decoded(uri: Column) -> Column:
     return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
 
 
+def scannable(name: str) -> bool:
+    """Spark's scans skip a name that starts with a dot or an underscore, and fail on one with a colon."""
+    return not name.startswith((".", "_")) and ":" not in name
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -70,9 +76,62 @@ def exists(spark: SparkSession, path: str) -> bool:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     """What matches a glob pattern below a folder, by path; nothing if the folder is absent."""
     system, location = resolve(spark, join(literal(str(folder)), pattern))
-    found = system.globStatus(location) or []
-    entries = [Entry(status.getPath().toString(), status.getModificationTime()) for status in found]
-    return sorted(entries, key=lambda entry: entry.path)
+    return _entries(system.globStatus(location) or [])
+
+
+def listing(spark: SparkSession, folder: str) -> list[Entry]:
+    """Everything in a folder, by path, whatever its name; nothing if the folder is absent."""
+    system, location = resolve(spark, folder)
+    return _entries(system.listStatus(location)) if system.exists(location) else []
+
+
+def entry(spark: SparkSession, path: str) -> Entry:
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    return _entries([system.getFileStatus(location)])[0]
+
+
+def _entries(statuses: Iterable) -> list[Entry]:
+    entries = [Entry(status.getPath().toString(), status.getModificationTime()) for status in statuses]
+    return sorted(entries, key=lambda found: found.path)
+
+
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named as ``DataFrame.inputFiles`` does."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make a new, empty file."""
+    system, location = resolve(spark, path)
+    system.createNewFile(location)
+
+
+def probe(spark: SparkSession, path: str) -> None:
+    """Open and close a file, which raises the file system's error if it cannot be read. A folder passes."""
+    system, location = resolve_unchecked(spark, path)
+    if not system.getFileStatus(location).isDirectory():
+        system.open(location).close()
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder of any name to a new path."""
+    utilities, settings = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil"), spark._jsc.hadoopConfiguration()
+    utilities.copy(*resolve_unchecked(spark, source), *resolve(spark, target), False, False, settings)
+
+
+def resolve_unchecked(spark: SparkSession, path: str):
+    """``resolve`` without checksum files, whose names the local file system cannot form if a path has a colon."""
+    system, location = resolve(spark, path)
+    checksummed = spark._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+    return system.getRawFileSystem() if checksummed.isInstance(system) else system, location
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

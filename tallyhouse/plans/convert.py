@@ -1,10 +1,10 @@
 """Keep a Parquet copy of a folder of feed files, without contract checks."""
 
-import uuid
+import re
+import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from tallyhouse import files
 from tallyhouse.contracts import Contract, Registry
@@ -14,43 +14,52 @@ from tallyhouse.schemas import BIGINT, TEXT, TIME, schema
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.csv_files import list_csv_files, read_folder
 from tallyhouse.sources.csv_text import Binding
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import PART, Table
+
+# The most names outside the contract that the files of one run may have between them.
+MAX_OTHER_COLUMNS = 1_000
 
 
 class ParquetCopy:
     """The converted rows of one feed, and a manifest of the file versions they stand for.
 
     All files converted in a run share one set of Parquet files, so many small inputs do not become many
-    small outputs. When a file changes, the manifest moves on to its new rows. The contract only names
-    the columns: times are parsed, the rest stays text, and unlisted columns go to ``other_cells``.
+    small outputs. When a file changes, the set that holds its old rows is written again without them, so
+    ``folders`` can be given to any Parquet reader. Times are parsed and all other columns stay text.
     """
 
     def __init__(self, spark: SparkSession, folder: str, contract: Contract | Registry) -> None:
         self._spark, self._binding = spark, Binding(contract.names)
         self._types = {f.name: TIME if f.type == "timestamp_ntz" else TEXT for f in contract.fields}
-        columns = schema(file_name=TEXT, run=TEXT, record_no=BIGINT, **self._types, other_cells=MapType(TEXT, TEXT))
-        self._rows = Table(spark, files.join(folder, "rows"), columns)
-        versions = schema(file_name=TEXT, modified_ms=BIGINT, run=TEXT)
-        self._manifest = Table(spark, files.join(folder, "manifest"), versions)
+        columns = schema(file_name=TEXT, record_no=BIGINT, **self._types)
+        self._rows = Table(spark, files.join(folder, "rows"), columns, evolves=True)
+        self._manifest = Table(spark, files.join(folder, "manifest"), schema(file_name=TEXT, modified_ms=BIGINT))
 
     def refresh(self, csv_folder: str) -> int:
         """Convert the files that have no copy, or are newer than their copy, and return their number."""
         if not files.exists(self._spark, csv_folder):
             return 0
         with scratch_scope(self._spark):
-            stale = materialize(self._stale_files(csv_folder).withColumn("run", F.lit(uuid.uuid4().hex)))
+            stale = materialize(self._stale_files(csv_folder))
             count, oldest_ms = stale.agg(F.count("*"), F.min("modified_ms")).first()
             if count:
                 recent = F.unix_millis("_metadata.file_modification_time") >= oldest_ms
                 records = read_folder(self._spark, csv_folder, self._binding.per_file, only=recent)
-                # Rows count only once the manifest names their run, so a stop in between leaves the old copy.
-                self._rows.append(self._converted(join_dimension(records, stale, "file_name", "record_no", "inner")))
+                converted = self._converted(join_dimension(records, stale, "file_name", "record_no", "left_semi"))
+                outdated = self._rows.holding(lambda rows: rows.join(stale, "file_name", "left_semi"))
+                kept = join_dimension(outdated.read(), stale, "file_name", "record_no", "left_anti")
+                # After a stop between the two writes, the files are simply converted once more.
+                outdated.rewrite(converted.unionByName(kept, allowMissingColumns=True))
                 self._manifest.replace(self._manifest.read().join(stale, "file_name", "left_anti").unionByName(stale))
         return count
 
     def read(self) -> DataFrame:
         """The current copy of every file, each row with its ``file_name`` and ``record_no``."""
-        return self._rows.read().join(self._manifest.read(), ["file_name", "run"], "left_semi").drop("run")
+        return self._rows.read()
+
+    def folders(self) -> list[str]:
+        """The folders of plain Parquet files that hold the current copy and nothing else."""
+        return [folder.path for folder in self._rows.folders()]
 
     def time_coverage(self, column: str) -> DataFrame:
         """Per converted file: its rows, those without a time in ``column``, and the first and last time."""
@@ -65,13 +74,25 @@ class ParquetCopy:
 
     def _stale_files(self, csv_folder: str) -> DataFrame:
         """An empty file has no time, and its copy is current if that is empty too."""
-        copies = self._manifest.read().toDF("copy_of", "copied_ms", "run")
+        copies = self._manifest.read().toDF("copy_of", "copied_ms")
         is_current = (F.col("copied_ms") >= F.col("modified_ms")) | F.col("copied_ms").eqNullSafe(F.col("modified_ms"))
         listing = list_csv_files(self._spark, csv_folder)
         return listing.join(copies, (F.col("file_name") == F.col("copy_of")) & is_current, "left_anti")
 
     def _converted(self, records: DataFrame) -> DataFrame:
         parsers = {name: to_time if kind == TIME else present for name, kind in self._types.items()}
-        others = F.transform_values(self._binding.other_cells(), lambda _, cell: present(cell))
         values = [parse(self._binding.cell(name)).alias(name) for name, parse in parsers.items()]
-        return records.select("file_name", "run", "record_no", *values, others.alias("other_cells"))
+        rows = materialize(records.select("file_name", "record_no", *values, self._binding.other_cells()))
+        others = rows.where(F.col("record_no") == 1).select(F.explode(F.map_keys("other_cells"))).distinct()
+        names = sorted(name for (name,) in others.take(MAX_OTHER_COLUMNS + 1))
+        if len(names) > MAX_OTHER_COLUMNS:
+            raise ValueError(f"the files have over {MAX_OTHER_COLUMNS} unknown columns; do some lack a header?")
+        return rows.select("*", *map(_other_column, names)).drop("other_cells")
+
+
+def _other_column(name: str) -> Column:
+    """A sender's own column. A name that readers might refuse, or confuse with another, gets a checksum."""
+    plain = re.sub("[^a-z0-9_]", "_", name.lower())
+    unmistakable = plain == name and name not in ("", "file_name", "record_no", "other_cells", PART)
+    cell = present(F.try_element_at("other_cells", F.lit(name)))
+    return cell.alias(name if unmistakable else f"{plain}_{zlib.crc32(name.encode()):08x}")

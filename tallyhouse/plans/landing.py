@@ -1,46 +1,85 @@
 """Land CSV deliveries as text tables, which the audits, the feed reports and the row streams read."""
 
-from collections.abc import Sequence
-
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
-from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1, Contract, Registry
+from tallyhouse import files
+from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1
+from tallyhouse.functions.cells import present
+from tallyhouse.functions.draws import uuid_of
+from tallyhouse.operators.joins import join_dimension
 from tallyhouse.operators.keyed import with_next_ids
-from tallyhouse.schemas import ARRIVAL
+from tallyhouse.schemas import ARRIVAL, DELIVERIES, schema
 from tallyhouse.scratch import materialize, scratch_scope
-from tallyhouse.sources.inbox import Delivery, Inbox, interleaved
+from tallyhouse.session import small_frame
+from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
+FEEDS = {"catalogue": (CATALOGUE, "catalogue_inbox"), "movements": (MOVEMENT_V1, "movement_inbox")}
+
+# ``lacks_ids`` marks a delivery that has movement records but no ``movement_id`` column.
+LISTING = StructType([*DELIVERIES, *schema(lacks_ids=BooleanType())])
+
 
 def land_deliveries(catalogue: Inbox, movements: Inbox, warehouse: Warehouse) -> int:
     """Add the deliveries not yet landed to ``catalogue_inbox``, ``movement_inbox`` and ``deliveries``.
 
-    Cells stay as they were delivered. The listing is written last, so a stopped run is completed by the
-    next. Returns the number of deliveries landed.
+    Deliveries are numbered from 1 over both feeds, by time and name. Cells stay as they were delivered, but empty
+    ones are null. A run stores its numbering first and the listing last, so a stopped run is completed by the next.
+    Returns the number of deliveries landed.
     """
     if catalogue.numbered or movements.numbered:
         raise ValueError("landing numbers deliveries by their arrival, so the inboxes must not be numbered")
-    listing = warehouse.table("deliveries")
-    landed = {tuple(row) for row in listing.read().select("feed", "file_name").collect()}
-    new = {
-        feed: [delivery for delivery in deliveries if (feed, delivery.name) not in landed]
-        for feed, deliveries in zip(("catalogue", "movements"), interleaved(catalogue, movements))
-    }
+    inboxes, listing = {"catalogue": catalogue, "movements": movements}, warehouse.table("deliveries")
+    step, plans = str(listing.version()), Table(warehouse.spark, files.join(warehouse.root, "landing"), DELIVERIES)
+    resumed = step in plans.steps()
+    if not resumed:
+        if not (entries := _number_new_deliveries(inboxes, listing.read())):
+            return 0
+        plans.at(step).replace(small_frame(warehouse.spark, entries, DELIVERIES).coalesce(1))
+
+    plan = plans.read()
     with scratch_scope(warehouse.spark):
-        _land(catalogue, new["catalogue"], CATALOGUE, warehouse.table("catalogue_inbox"))
-        _land(movements, new["movements"], MOVEMENT_V1, warehouse.table("movement_inbox"))
-    entries = [(d.batch_id, feed, d.name, d.arrived_at) for feed, deliveries in new.items() for d in deliveries]
-    if entries:
-        listing.append(warehouse.spark.createDataFrame(entries, listing.schema).coalesce(1))
-    return len(entries)
-
-
-def _land(inbox: Inbox, deliveries: Sequence[Delivery], contract: Contract | Registry, table: Table) -> None:
-    if not deliveries:
-        return
-    stored = table.read()
-    done = stored.select("batch_id").where(F.col("batch_id").isin([d.batch_id for d in deliveries])).distinct()
-    done_ids = {batch_id for (batch_id,) in done.collect()}
-    rows = materialize(inbox.read([d for d in deliveries if d.batch_id not in done_ids], contract))
-    table.append(with_next_ids(rows, ARRIVAL, stored, "row_id").select(table.schema.names))
+        landed = {feed: _land(feed, inbox, plan, warehouse, step) for feed, inbox in inboxes.items()}
+        lacking = landed["movements"].groupBy("batch_id").agg(F.bool_or("lacks_ids").alias("lacks_ids"))
+        listing.append(plan.join(lacking, "batch_id", "left").fillna({"lacks_ids": False}).repartition(1))
+    return plan.count() + (land_deliveries(catalogue, movements, warehouse) if resumed else 0)
+
+
+def landed_movements(warehouse: Warehouse) -> DataFrame:
+    """The landed movement rows, with lasting IDs for those whose file had no ID column."""
+    rows, listing = warehouse.table("movement_inbox").read(), warehouse.table("deliveries").with_schema(LISTING).read()
+    made = F.when(F.col("lacks_ids"), uuid_of(F.col("file_name"), *map(F.col, ARRIVAL)))
+    listed = join_dimension(rows, listing, "batch_id", spread="row_id", how="inner")
+    return listed.withColumn("movement_id", F.coalesce("movement_id", made)).select(rows.columns)
+
+
+def _number_new_deliveries(inboxes: dict[str, Inbox], listing: DataFrame) -> list[tuple]:
+    key = ["feed", "file_name", "modified_at"]
+    found = {(feed, d.name, d.arrived_at): d for feed, inbox in inboxes.items() for d in inbox.deliveries()}
+    unlisted = small_frame(listing.sparkSession, found, listing.select(key).schema).join(listing, key, "left_anti")
+
+    def arrival(row: Row) -> tuple:
+        return row.modified_at, row.file_name, row.feed
+
+    new = [row for row in sorted(unlisted.collect(), key=arrival) if inboxes[row.feed].openable([found[tuple(row)]])]
+    last = listing.agg(F.max("batch_id")).first()[0] or 0
+    return [(number, *row) for number, row in enumerate(new, start=last + 1)]
+
+
+def _land(feed: str, inbox: Inbox, plan: DataFrame, warehouse: Warehouse, step: str) -> DataFrame:
+    """Append the rows of a feed's planned deliveries, and return them with ``lacks_ids``."""
+    contract, table = FEEDS[feed][0], warehouse.table(FEEDS[feed][1]).at(step)
+    numbers = plan.where(F.col("feed") == feed).select(F.col("file_name").alias("delivery"), "batch_id")
+    delivered = inbox.read(inbox.named(row.delivery for row in numbers.collect()), contract).drop("batch_id")
+
+    def given(name: str) -> Column:
+        return F.array_contains("original.header", name)
+
+    cells = [F.when(given(name), present(F.col(name), missing=[""])).alias(name) for name in contract.names]
+    numbered = join_dimension(delivered, numbers, "delivery", spread="row_id", how="inner")
+    rows = materialize(numbered.select(*ARRIVAL, *cells, (~given("movement_id")).alias("lacks_ids")))
+    table.append(with_next_ids(rows, ARRIVAL, table.read(), "row_id").select(table.schema.names))
+    return rows

@@ -4,10 +4,13 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_now
 from tallyhouse.operators import queue
-from tallyhouse.sources.warehouse import Warehouse, insert, with_lineage
+from tallyhouse.operators.bloom import screened_keys
+from tallyhouse.scratch import materialize_counting, scratch_scope
+from tallyhouse.sources.warehouse import Warehouse, insert, open_entries, with_lineage
 
 
 @dataclass(frozen=True)
@@ -19,16 +22,23 @@ class ReplayCounts:
 def replay_rejected(warehouse: Warehouse, run_time: datetime | None = None) -> ReplayCounts:
     """Move queued movements whose product is now known into the ledger, without validating them again.
 
+    Only the pending entries are read and rewritten, so closed ones cost nothing however many there are.
     The ledger is written before the queue. After a stop between the two, the entries are still pending,
     and the next run closes them without inserting them twice.
     """
     run_time = run_time or utc_now()
-    flagged = queue.flag_replayable(with_lineage(warehouse.queue).read(), warehouse.products.read())
-    counts = ReplayCounts(*queue.replay_counts(flagged).select("replayable", "still_pending").first())
-    if counts.replayed:
-        insert(warehouse.ledger, queue.released(flagged, warehouse.ledger.read()), run_time)
-        warehouse.queue.replace(queue.mark_replayed(flagged, run_time))
-    return counts
+    entries, replayable = open_entries(with_lineage(warehouse.queue)), F.col("replayable")
+    with scratch_scope(warehouse.spark):
+        flagged, counts = materialize_counting(
+            queue.flag_replayable(entries.read(), warehouse.products.read()),
+            replayed=F.count_if(replayable),
+            still_pending=F.count_if(queue.is_pending() & ~replayable),
+        )
+        if counts["replayed"]:
+            stored = screened_keys(warehouse.ledger, flagged.where(replayable), "movement_id")
+            insert(warehouse.ledger, queue.released(flagged, stored), run_time)
+            entries.rewrite(queue.mark_replayed(flagged, run_time))
+    return ReplayCounts(**counts)
 
 
 def clean_queue(warehouse: Warehouse, cutoff: datetime) -> DataFrame:

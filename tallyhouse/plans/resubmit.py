@@ -38,7 +38,8 @@ def repair(rows: DataFrame) -> DataFrame:
 def repair_and_resubmit(rejected: DataFrame, inbox: Inbox, name: str, rejected_folder: str) -> DataFrame:
     """Deliver the rows that are valid once repaired as ``<name>.csv``, and keep the others as they came.
 
-    Returns every row with its repaired cells and ``recovered``. Use each ``name`` for one set of rows only.
+    Returns every row with its repaired cells and ``recovered``. Use each ``name`` for one set of rows only:
+    a file of that name is taken for the work of an earlier attempt, so a repeated run is harmless.
     """
     with_input = rejected.withColumn("input", F.struct(*rejected.columns)).drop("rejection_reason")
     judged = judge(repair(with_input), MOVEMENT_V1)
@@ -48,5 +49,6 @@ def repair_and_resubmit(rejected: DataFrame, inbox: Inbox, name: str, rejected_f
     if not files.exists(inbox.spark, rejects_path):
         publish_csv(rows.where(~F.col("recovered")).select("input.*"), rejects_path)
     columns = MOVEMENT_V1.names + (ARRIVAL if inbox.numbered else [])
-    inbox.deliver(rows.where("recovered").select(columns), name)
+    if not files.exists(inbox.spark, inbox.path_of(name)):
+        inbox.deliver(rows.where("recovered").select(columns), name)
     return rows.drop("input")

@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import sum_if
 from tallyhouse.functions.times import utc_now
 from tallyhouse.operators import routing
+from tallyhouse.operators.bloom import screened_keys
 from tallyhouse.operators.constraints import MAX_ID_LENGTH
-from tallyhouse.operators.joins import keys_to_check
+from tallyhouse.operators.joins import join_dimension, lookup
 from tallyhouse.operators.ordered import running_sum, scan
 from tallyhouse.schemas import MOVEMENT_COLUMNS
 from tallyhouse.scratch import materialize
@@ -26,16 +27,17 @@ def insert_strictly(delivered: DataFrame, warehouse: Warehouse, run_time: dateti
     ledger = warehouse.ledger.read()
     routed = routing.route(delivered, warehouse.products.read())
     accepted = materialize(routing.accepted(routed).select(*MOVEMENT_COLUMNS, "batch_id"))
-    claims = materialize(_claims(accepted, ledger))
+    claims = materialize(_claims(accepted, screened_keys(warehouse.ledger, accepted, "movement_id")))
+    shared = claims.groupBy("movement_id").count().where(F.col("count") > 1).select("movement_id")
+    contested = lookup(claims, materialize(shared), ["movement_id"], spread="batch_id", how="inner")
+    refused = materialize(claims.where("wrong").select("batch_id").distinct())
+    owners = _owners(_without(contested.select("movement_id", "batch_id"), refused))
 
-    committed = _committed_batches(claims)
-    if committed:
-        insert(warehouse.ledger, accepted.where(_among(committed)), run_time or utc_now())
-
-    taken_earlier = F.exists("earlier", lambda batch: _among(committed, batch))
-    tallies = claims.groupBy("batch_id").agg(
-        F.sum("rows").alias("accepted_rows"),
-        sum_if(F.col("wrong") | taken_earlier, F.col("rows")).alias("violating_rows"),
+    violates = F.col("wrong") | (F.col("owner") < F.col("batch_id"))
+    tallies = (
+        lookup(claims, owners, ["movement_id"], spread="batch_id")
+        .groupBy("batch_id")
+        .agg(F.sum("rows").alias("accepted_rows"), sum_if(violates, F.col("rows")).alias("violating_rows"))
     )
     outcomes = materialize(
         delivered.select("batch_id")
@@ -44,43 +46,42 @@ def insert_strictly(delivered: DataFrame, warehouse: Warehouse, run_time: dateti
         .fillna(0)
         .withColumn("committed", F.col("violating_rows") == 0)
     )
+    committed = join_dimension(accepted, outcomes.where("committed"), "batch_id", "movement_id", how="left_semi")
+    insert(warehouse.ledger, committed, run_time or utc_now())
     added = running_sum(F.when(F.col("committed"), F.col("accepted_rows")).otherwise(0))
     return scan(outcomes, [], ["batch_id"], ledger_rows=added).withColumn(
         "ledger_rows", F.col("ledger_rows") + ledger.agg(F.count("*")).scalar()
     )
 
 
-def _among(batches: set[int], batch: Column | None = None) -> Column:
-    return (F.col("batch_id") if batch is None else batch).isin(sorted(batches))
-
-
-def _claims(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Count each delivery's rows by whether their ID is ``wrong`` in itself, and its ``earlier`` deliveries.
-
-    The window sees an ID at most once per delivery, however often it is repeated.
-    """
-    stored = keys_to_check(ledger, accepted, "movement_id").withColumn("stored", F.lit(True))
+def _claims(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per ID and delivery: its ``rows``, and whether they are ``wrong`` whatever becomes of other deliveries."""
     wrong = F.col("stored").isNotNull() | (F.col("rows") > 1) | (F.length("movement_id") > MAX_ID_LENGTH)
-    before = Window.partitionBy("movement_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     return (
         accepted.groupBy("movement_id", "batch_id")
         .agg(F.count("*").alias("rows"))
-        .join(stored, "movement_id", "left")
-        .select("batch_id", "rows", wrong.alias("wrong"), F.collect_list("batch_id").over(before).alias("earlier"))
-        .groupBy("batch_id", "wrong", "earlier")
-        .agg(F.sum("rows").alias("rows"))
+        .join(stored.withColumn("stored", F.lit(True)), "movement_id", "left")
+        .select("movement_id", "batch_id", "rows", wrong.alias("wrong"))
     )
 
 
-def _committed_batches(claims: DataFrame) -> set[int]:
-    """Decide the deliveries in order, from one summary row for each."""
-    summary = (
-        claims.select("batch_id", "wrong", F.explode_outer("earlier").alias("rival"))
-        .groupBy("batch_id")
-        .agg(F.bool_or("wrong").alias("wrong"), F.collect_set("rival").alias("rivals"))
-    )
-    committed: set[int] = set()
-    for batch_id, rivals in sorted(summary.where(~F.col("wrong")).select("batch_id", "rivals").collect()):
-        if committed.isdisjoint(rivals):
-            committed.add(batch_id)
-    return committed
+def _owners(claims: DataFrame) -> DataFrame:
+    """For each ID that several deliveries claim, the committed one among them, its ``owner``, if there is one.
+
+    In each pass, a delivery that is the earliest undecided claimant of all its IDs is committed, and the others that
+    claim one of those IDs are refused. It takes another pass only if a refusal frees a delivery that was waiting.
+    """
+    owners = claims.limit(0).select("movement_id", F.col("batch_id").alias("owner"))
+    while not (claims := materialize(claims)).isEmpty():
+        firsts = materialize(claims.groupBy("movement_id").agg(F.min("batch_id").alias("first")))
+        behind = lookup(claims, firsts, ["movement_id"], "batch_id", "inner").where(F.col("first") < F.col("batch_id"))
+        waiting = materialize(behind.select("batch_id").distinct())
+        won = _without(claims, waiting).select("movement_id", "batch_id")
+        owners = materialize(owners.union(won))
+        decided = lookup(claims, owners, ["movement_id"], "batch_id", "left_semi").select("batch_id").distinct()
+        claims = _without(claims, materialize(decided))
+    return owners
+
+
+def _without(claims: DataFrame, batches: DataFrame) -> DataFrame:
+    return join_dimension(claims, batches, "batch_id", spread="movement_id", how="left_anti")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1
 from tallyhouse.operators.validation import judge, valid_rows
-from tallyhouse.quality import backlog, catalogue, deliveries, history, postings, profile, sampling
+from tallyhouse.quality import backlog, catalogue, deliveries, follow_up, history, postings, profile, sampling
 from tallyhouse.sources.csv_text import header_of
 from tallyhouse.sources.dataset import Dataset
 
@@ -124,3 +124,18 @@ def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One movement in a hundred from every month and type."""
     return sampling.audit_sample(Dataset(spark, data_dir).movements)
+
+
+def reject_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each invalid row of both feeds: whether it was sent again correctly, and after how many days."""
+    data = Dataset(spark, data_dir)
+    stored_ids = data.movements.select("movement_id").union(data.queue.select("movement_id"))
+    feeds = {
+        "catalogue": (data.catalogue_inbox, CATALOGUE, "sku", data.products),
+        "movements": (data.movement_inbox, MOVEMENT_V1, "movement_id", stored_ids),
+    }
+    followed = [
+        follow_up.reject_follow_up(*arguments, data.deliveries).select(F.lit(feed).alias("feed"), "*")
+        for feed, arguments in feeds.items()
+    ]
+    return DataFrame.union(*followed)

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse import files
 
@@ -49,6 +49,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
+def materialize_counting(rows: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, with counts that are taken from the few stored columns they need.
+
+    An ``Observation`` would save that job, but in Spark 4.1 it leaves the session unable to apply MLlib models.
+    """
+    stored = materialize(rows)
+    return stored, stored.agg(*[count.alias(name) for name, count in counts.items()]).first().asDict()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a hidden, uniquely named folder inside ``parent``, and remove that folder when the block ends."""

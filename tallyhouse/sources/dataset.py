@@ -32,7 +32,10 @@ class Dataset:
         return self._existing(name).read()
 
     def stream(self, name: str, **options: object) -> DataFrame:
-        """A table that only grows, as a stream of its files. ``maxBytesPerTrigger`` is a useful option."""
+        """A table that only grows, as a stream of its files.
+
+        Options that limit a trigger cut by file, so jobs that need whole deliveries may refuse what they give.
+        """
         return self._existing(name).stream(**options)
 
     def _existing(self, name: str) -> Table | ParquetData:

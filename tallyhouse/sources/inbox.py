@@ -1,11 +1,14 @@
 """The folder into which one feed is delivered."""
 
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
+from functools import reduce
 from itertools import chain
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,12 @@ from tallyhouse import files
 from tallyhouse.contracts import Contract, Field, Registry
 from tallyhouse.functions.draws import uuid_of
 from tallyhouse.schemas import ARRIVAL
-from tallyhouse.sources.csv_files import SUFFIX, VISIBLE_CSV, publish_csv, read_records
+from tallyhouse.scratch import scratch_folder
+from tallyhouse.sources.csv_files import SUFFIX, publish_csv, read_records
 from tallyhouse.sources.csv_text import Binding
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Delivery(files.Entry):
@@ -29,10 +35,10 @@ class Delivery(files.Entry):
 
     @property
     def arrived_at(self) -> datetime:
-        return datetime.fromtimestamp(self.modified_ms / 1000, UTC).replace(tzinfo=None)
+        return datetime(1970, 1, 1) + timedelta(milliseconds=self.modified_ms)
 
 
-def _in_arrival_order(entries: Sequence[files.Entry]) -> list[Delivery]:
+def _in_arrival_order(entries: Iterable[files.Entry]) -> list[Delivery]:
     """Number files by modification time, in microseconds; those of equal time keep their given order."""
     deliveries: list[Delivery] = []
     for entry in sorted(entries, key=lambda entry: entry.modified_ms):
@@ -65,71 +71,97 @@ class Inbox:
     numbered: bool = False
 
     def deliveries(self) -> list[Delivery]:
-        """Everything that has been delivered, oldest first."""
-        return _in_arrival_order(files.find(self.spark, self.folder, VISIBLE_CSV))
+        """Everything that has been delivered, whatever its name, oldest first."""
+        return _in_arrival_order(e for e in files.listing(self.spark, self.folder) if e.name.endswith(SUFFIX))
 
     def newest(self) -> list[Delivery]:
         """The latest delivery, if any. The greater name wins a tie."""
         return self.deliveries()[-1:]
 
+    def openable(self, deliveries: Sequence[Delivery]) -> list[Delivery]:
+        """The deliveries that can be opened. Each of the others is logged as an error and left for a later run."""
+        found = []
+        for delivery in deliveries:
+            try:
+                files.probe(self.spark, delivery.path)
+                found.append(delivery)
+            except Py4JJavaError as error:
+                log.error("%s cannot be read: %s", delivery.path, error.java_exception.getMessage())
+        return found
+
     def read(self, deliveries: Sequence[Delivery], contract: Contract | Registry) -> DataFrame:
         """The deliveries' rows, in one scan, with their cells as delivered.
 
-        Columns: ``delivery`` (its name), ``batch_id``, ``row_id``, the contract's fields, bound by each
-        file's own header, and ``other_cells`` for whatever else a file holds.
+        Columns: ``delivery`` (its name), ``batch_id``, ``row_id``, the contract's fields, bound by each file's
+        own header, and ``original``: the ``part`` and ``record_no`` of the record, its ``header`` and ``cells``.
+        A generated field follows from the delivery's name and the record's place and content, not from its time.
         """
         binding = Binding(contract.names + (ARRIVAL if self.numbered else []))
-        delivery = self._delivery_of("file")
-        per_file = binding.per_file | {"delivery": delivery}
+
+        def records(paths: list[str], delivery: Column) -> DataFrame:
+            per_file = binding.per_file | {"delivery": delivery, "part": F.substring_index("file", "/", -1)}
+            if not self.numbered:
+                numbers = F.lit(json.dumps({d.name: d.batch_id for d in deliveries}))
+                per_file["batch_id"] = F.try_element_at(F.from_json(numbers, "map<string,bigint>"), delivery)
+            return read_records(self.spark, paths, per_file)
+
+        direct = records([d.path for d in deliveries if files.scannable(d.name)], self._delivery_of("file"))
+        copied = [records([self._copy_of(d)], F.lit(d.name)) for d in deliveries if not files.scannable(d.name)]
         if self.numbered:
             batch_id, row_id = identity = [_number(binding, name) for name in ARRIVAL]
         else:
-            per_file["batch_id"] = per_delivery({d.name: d.batch_id for d in deliveries}, delivery)
-            per_file["modified_ms"] = per_delivery({d.name: d.modified_ms for d in deliveries}, delivery)
-            per_file["part"] = F.substring_index("file", "/", -1)
             batch_id, row_id = F.col("batch_id"), F.struct("part", "record_no")
-            identity = [F.col(name) for name in ("delivery", "modified_ms", "part", "record_no")]
-
-        records = read_records(self.spark, [d.path for d in deliveries], per_file)
-        return records.select(
+            identity = [F.col("delivery"), F.col("part"), F.col("record_no"), F.to_json("cells")]
+        return reduce(DataFrame.union, copied, direct).select(
             "delivery",
             batch_id.alias("batch_id"),
             row_id.alias("row_id"),
             *[field_cell(binding, field, *identity) for field in contract.fields],
-            binding.other_cells(),
+            F.struct("part", "record_no", "header", "cells").alias("original"),
         )
 
     def arrivals(self) -> DataFrame:
-        """A stream with the ``delivery`` of each new file, however old its date. No file is opened."""
+        """A stream with the ``delivery`` of each new file, however old its date. No file is opened.
+
+        Spark shows a stream no name that starts with a dot or an underscore.
+        """
+        files.make_folder(self.spark, self.folder)
         return (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("maxFileAge", files.ANY_FILE_AGE)
-            .load(files.join(files.literal(str(self.folder)), VISIBLE_CSV))
+            .options(maxFileAge=files.ANY_FILE_AGE, recursiveFileLookup=True)
+            .load(files.literal(str(self.folder)))
             .select(self._delivery_of("path").alias("delivery"))
+            .where(F.col("delivery").endswith(SUFFIX))
         )
 
+    def named(self, names: Iterable[str]) -> list[Delivery]:
+        """The deliveries of these names, oldest first, without listing the others."""
+        return _in_arrival_order(files.entry(self.spark, files.join(self.folder, name)) for name in sorted(names))
+
     def deliver(self, rows: DataFrame, name: str) -> str:
         """Write rows as a new delivery, which becomes visible only when complete, and return its path."""
-        target = files.join(self.folder, name.removesuffix(SUFFIX) + SUFFIX)
-        publish_csv(rows, target)
-        return target
+        publish_csv(rows, self.path_of(name))
+        return self.path_of(name)
+
+    def path_of(self, name: str) -> str:
+        return files.join(self.folder, name.removesuffix(SUFFIX) + SUFFIX)
 
     def _delivery_of(self, path: str) -> Column:
         """The name that follows the inbox folder in a file's full path."""
         return F.substring_index(files.relative(self.spark, self.folder, F.col(path)), "/", 1)
 
-
-def interleaved(*inboxes: Inbox) -> list[list[Delivery]]:
-    """Each inbox's deliveries, numbered in one sequence. At equal times the earlier inbox goes first."""
-    listings = [inbox.deliveries() for inbox in inboxes]
-    numbered = {delivery.path: delivery for delivery in _in_arrival_order(list(chain(*listings)))}
-    return [[numbered[delivery.path] for delivery in listing] for listing in listings]
+    def _copy_of(self, delivery: Delivery) -> str:
+        """A scratch copy under a name that Spark's scans accept."""
+        path = files.join(scratch_folder(self.spark, "renamed"), f"delivery{SUFFIX}")
+        files.copy(self.spark, delivery.path, path)
+        return path
 
 
-def per_delivery(numbers: dict[str, int], delivery: Column) -> Column:
-    """The number that belongs to a delivery's name."""
-    return F.try_element_at(F.from_json(F.lit(json.dumps(numbers)), "map<string,bigint>"), delivery)
+def interleaved(*listings: Sequence[Delivery]) -> list[list[Delivery]]:
+    """The deliveries of several inboxes, numbered in one sequence. At equal times the earlier inbox goes first."""
+    numbered = {delivery.path: delivery for delivery in _in_arrival_order(chain(*listings))}
+    return [[numbered[delivery.path] for delivery in listing] for listing in listings]
 
 
 def _number(binding: Binding, column: str) -> Column:

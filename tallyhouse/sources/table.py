@@ -1,23 +1,32 @@
 """Parquet tables that can be changed safely without a transactional table format.
 
 Overwriting a folder that the same job reads destroys it, and a stopped append leaves half a batch.
-So every change goes to a new numbered subfolder, which counts only once Spark has marked it complete.
+So every change goes to a new numbered subfolder, which gets its name only once it is complete.
 Nothing is ever deleted. A table must have one writer at a time.
 """
 
 import dataclasses
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhouse import files
+from tallyhouse.scratch import temporary_folder
 
-_FOLDER_NAME = re.compile(r"change=(\d+)-(append|replace)(?:-([^/]+))?\Z")
+APPEND, REPLACE, REWRITE, COMPACT = "append", "replace", "rewrite", "compact"
+
+# Rows that have this column are stored in one subfolder per value, which can later be read or rewritten alone.
+PART = "part"
+
+_CHANGE_NAME = re.compile(r"change=(\d+)-([a-z]+)(?:-([^/]+))?\Z")
+# A change holds an empty file of this name for each folder whose rows it took over.
+_TOOK_OVER = "_took-over-"
+_BASELINE = "0"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -60,23 +69,32 @@ def _stream_reader(spark: SparkSession, schema: StructType, options: dict) -> Da
 
 
 @dataclass(frozen=True)
-class _Change:
+class Folder:
+    """The rows that one change stored, or one ``part`` of them."""
+
     path: str
     number: int
     kind: str
     step: str | None
+    part: str | None = None
 
     @classmethod
-    def at(cls, path: str) -> "_Change":
-        number, kind, step = _FOLDER_NAME.search(path).groups()
+    def of_change(cls, path: str) -> "Folder":
+        number, kind, step = _CHANGE_NAME.search(path).groups()
         return cls(path, int(number), kind, step)
 
+    @property
+    def name(self) -> str:
+        return f"{self.number}.{self.part}" if self.part else str(self.number)
+
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of changes, each appending to or replacing the rows before it.
+    """A folder of changes, each adding rows or taking the place of some or all of those before it.
 
-    ``baseline`` is existing data that the table starts from; it is neither copied nor modified.
+    ``baseline`` is existing data that the table starts from; it is neither copied nor modified. ``part`` is an SQL
+    expression that gives each written row its ``PART``. A table that ``evolves`` is read with any stored columns
+    that ``schema`` lacks.
     """
 
     spark: SparkSession
@@ -84,8 +102,11 @@ class Table:
     schema: StructType
     baseline: "ParquetData | Table | None" = None
     partition_by: Sequence[str] = ()
+    part: str | None = None
+    evolves: bool = False
     step: str | None = None
     last_version: int | None = None
+    chosen: frozenset[str] | None = None
 
     def at(self, step: str) -> "Table":
         """The table as one named unit of work sees it, such as a micro-batch.
@@ -100,11 +121,29 @@ class Table:
         return dataclasses.replace(self, last_version=version)
 
     def with_schema(self, schema: StructType) -> "Table":
-        """The same table read with other columns. Rows that were stored without one give null."""
-        return dataclasses.replace(self, schema=schema)
+        """The same table read with exactly these columns. Rows that were stored without one give null."""
+        return dataclasses.replace(self, schema=schema, evolves=False)
+
+    def with_stored_columns(self) -> "Table":
+        """The same table read with its declared columns and then all others that any row was stored with."""
+        return self.with_schema(_merged(self.schema, self.stored_schema()))
+
+    def only(self, wanted: Callable[[Folder], bool], baseline: bool = True) -> "Table":
+        """The rows of some of the current folders, to read and then to ``rewrite`` or ``compact``."""
+        names = {folder.name for folder in self.folders() if wanted(folder)}
+        return dataclasses.replace(self, chosen=frozenset(names | {_BASELINE} if baseline else names))
+
+    def holding(self, pick: Callable[[DataFrame], DataFrame]) -> "Table":
+        """``only`` the folders with a row that ``pick`` keeps. Rows of the baseline are not considered."""
+        folders = self.folders()
+        if not folders:
+            return self.only(lambda _: False, baseline=False)
+        place = F.regexp_replace(files.source_file(), r"/[^/]*\z", "").alias("_folder")
+        paths = {path for (path,) in pick(self._scan(folders, place)).select("_folder").distinct().collect()}
+        return self.only(lambda folder: folder.path in paths, baseline=False)
 
     def exists(self) -> bool:
-        return bool(self._current()) or (self.baseline is not None and self.baseline.exists())
+        return bool(self._visible(self._changes())) or (self.baseline is not None and self.baseline.exists())
 
     def version(self) -> int:
         """The number of the latest change; 0 if there is none."""
@@ -114,77 +153,157 @@ class Table:
         """The steps that have written to the table, oldest first."""
         return [change.step for change in self._changes() if change.step]
 
+    def folders(self) -> list[Folder]:
+        """The folders of plain Parquet files that hold the current rows, apart from those of the baseline."""
+        return self._current()[0]
+
     def stored_schema(self) -> StructType:
-        """The columns of the newest data, which may differ from the declared ones."""
-        if changes := self._current():
-            return ParquetData(self.spark, changes[-1].path, self.schema).stored_schema()
-        return self.baseline.stored_schema() if self.baseline else self.schema
+        """The columns of the current data, which may differ from the declared ones."""
+        folders, baseline = self._current()
+        paths = [files.literal(folder.path) for folder in folders]
+        stored = [baseline.stored_schema()] if baseline else []
+        stored += [self.spark.read.parquet(*paths, mergeSchema=True).schema] if paths else []
+        return _merged(*stored) if stored else self.schema
 
     def read(self) -> DataFrame:
         """The rows as of now; later changes do not affect the returned frame."""
-        changes = self._current()
-        if not self.baseline or (changes and changes[0].kind == "replace"):
-            return self._scan(changes)
-        start = self.baseline.with_schema(self.schema).read()
-        return start.union(self._scan(changes)) if changes else start
+        folders, baseline = self._current()
+        if self.evolves and (folders or isinstance(baseline, Table)):
+            return self.with_stored_columns().read()
+        if not baseline:
+            return self._scan(folders)
+        start = baseline.with_schema(self.schema).read()
+        return start.union(self._scan(folders)) if folders else start
 
     def read_changes(self) -> DataFrame:
-        """The current rows without those of the baseline."""
-        return self._scan(self._current())
+        """The current rows without those that are still in the baseline."""
+        return self._scan(self.folders())
 
     def appended_since(self, version: int) -> DataFrame | None:
-        """The rows added after a version; None if the table has been replaced since."""
-        later = [change for change in self._current() if change.number > version]
-        return None if any(change.kind == "replace" for change in later) else self._scan(later)
+        """The rows added after a version; None if anything else has happened to the table since."""
+        if any(change.number > version and change.kind != APPEND for change in self._visible(self._changes())):
+            return None
+        return self._scan([folder for folder in self.folders() if folder.number > version])
 
-    def stream(self, **options: object) -> DataFrame:
-        """The rows of an unpartitioned table that is only ever appended to, as they are added.
+    def stream(self, start: int = 0, **options: object) -> DataFrame:
+        """The rows at version ``start``, then those of each completed append. A compaction adds nothing.
 
-        A file stream does not wait for the completion mark, so a change that is just being finished may span
-        two micro-batches. If its writer died at that point, take the unmarked folder away before streaming.
+        A stream cannot take rows back. So if rows were changed after ``start``, this refuses, and the job must
+        begin again, with a new checkpoint, at the current ``version``.
         """
+        changes = self._changes()
+        if any(change.number > start and change.kind in (REPLACE, REWRITE) for change in changes):
+            raise ValueError(f"rows of {self.path} were changed after version {start}, which a stream cannot show")
         reader = _stream_reader(self.spark, self.schema, options).option("recursiveFileLookup", True)
-        changes = reader.parquet(files.join(files.literal(self.path), "change=*"))
-        return changes.union(self.baseline.with_schema(self.schema).stream()) if self.baseline else changes
+        root = files.qualified(self.spark, self.path)
+        rows = reader.parquet(files.join(files.literal(root), f"change=*-{APPEND}*"))
+        # Where renaming is not atomic, a writer that died can leave a folder without the completion mark.
+        unmarked = {attempt.number for attempt in self._attempts()} - {change.number for change in changes}
+        if start or unmarked:
+            number = F.regexp_extract("_metadata.file_path", r".*/change=(\d+)-", 1).cast("bigint")
+            rows = rows.where((number > start) & ~number.isin(sorted(unmarked)))
+
+        folders, baseline = self.as_of(start)._current()
+        if folders:
+            names = ",".join(files.literal(folder.path.removeprefix(f"{root}/")) for folder in folders)
+            rows = rows.union(reader.parquet(files.join(files.literal(root), f"{{{names}}}")))
+        return rows.union(baseline.with_schema(self.schema).stream()) if baseline else rows
 
     def create(self) -> None:
         """Store the table empty, unless it exists."""
         if not self.exists():
-            self.replace(empty_frame(self.spark, self.schema))
+            dataclasses.replace(self, part=None).append(empty_frame(self.spark, self.schema))
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        self._write(rows, APPEND)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "replace")
+        self._write(rows, REPLACE)
 
-    def superseded(self) -> list[str]:
-        """Folders that neither a reader nor a repeated step needs any more, for a retention policy."""
-        changes = self._changes()
-        replacements = [index for index, change in enumerate(changes) if change.kind == "replace"]
-        return [change.path for change in changes[: replacements[-2]]] if len(replacements) > 1 else []
+    def rewrite(self, rows: DataFrame) -> None:
+        """Put rows in the place of those that this selection reads. The files of all others stay as they are."""
+        self._write(rows, REWRITE)
 
-    def _changes(self) -> list[_Change]:
-        markers = files.find(self.spark, self.path, f"change=*/{files.SUCCESS_MARKER}")
-        changes = [_Change.at(marker.path.rpartition("/")[0]) for marker in markers]
-        return [change for change in changes if self.last_version is None or change.number <= self.last_version]
+    def compact(self, rows: DataFrame) -> None:
+        """``rewrite`` with the very same rows in other files, which running streams can therefore ignore."""
+        self._write(rows, COMPACT)
 
-    def _current(self) -> list[_Change]:
-        changes = [change for change in self._changes() if not self.step or change.step != self.step]
-        start = max((index for index, change in enumerate(changes) if change.kind == "replace"), default=0)
-        return changes[start:]
+    def superseded(self) -> list[str]:
+        """Folders, oldest first, that neither a new reader nor a repeated step needs, for a retention policy.
 
-    def _scan(self, changes: Sequence[_Change]) -> DataFrame:
-        if not changes:
+        A stream that is behind still needs the appends among them.
+        """
+        changes = self._changes()
+        last = max((change.number for change in changes if change.kind != APPEND), default=0)
+        needed = {folder.number for folder in self.as_of(last - 1).folders()}
+        return [c.path for c in changes if c.number < last - 1 and c.number not in needed]
+
+    def _attempts(self) -> list[Folder]:
+        return [Folder.of_change(entry.path) for entry in files.find(self.spark, self.path, "change=*")]
+
+    def _changes(self) -> dict[Folder, list[str]]:
+        """The completed changes, oldest first, each with the names of its parts and marks."""
+        contents: dict[Folder, list[str]] = {}
+        for entry in files.find(self.spark, self.path, f"change=*/{{{files.SUCCESS_MARKER},{PART}=*,{_TOOK_OVER}*}}"):
+            contents.setdefault(Folder.of_change(entry.path.rpartition("/")[0]), []).append(entry.name)
+        return {
+            change: names
+            for change, names in contents.items()
+            if files.SUCCESS_MARKER in names and (self.last_version is None or change.number <= self.last_version)
+        }
+
+    def _visible(self, changes: Iterable[Folder]) -> list[Folder]:
+        return [change for change in changes if not self.step or change.step != self.step]
+
+    def _current(self) -> "tuple[list[Folder], ParquetData | Table | None]":
+        changes, live = self._changes(), {_BASELINE: self.baseline}
+        for change in self._visible(changes):
+            names = set(changes[change])
+            kept = {name: folder for name, folder in live.items() if _TOOK_OVER + name not in names}
+            parts = [name.removeprefix(f"{PART}=") for name in changes[change] if name.startswith(f"{PART}=")]
+            own = [dataclasses.replace(change, path=files.join(change.path, f"{PART}={p}"), part=p) for p in parts]
+            # A change in parts that got no rows marks itself, since it has no file at all.
+            own = own or [change] * (_TOOK_OVER + change.name not in names)
+            live = ({} if change.kind == REPLACE else kept) | {folder.name: folder for folder in own}
+        live = {name: folder for name, folder in live.items() if self.chosen is None or name in self.chosen}
+        baseline = live.pop(_BASELINE, None)
+        return list(live.values()), baseline
+
+    def _scan(self, folders: Sequence[Folder], *more: Column) -> DataFrame:
+        if not folders:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[files.literal(change.path) for change in changes]).select(self.schema.names)
+        layout = {"basePath": self.path} if self.partition_by else {"recursiveFileLookup": True}
+        reader = self.spark.read.schema(self.schema).options(**layout)
+        return reader.parquet(*[files.literal(folder.path) for folder in folders]).select(*self.schema.names, *more)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         if self.step and self.step in self.steps():
             return
-        attempts = files.find(self.spark, self.path, "change=*")
-        number = _Change.at(attempts[-1].path).number + 1 if attempts else 1
-        name = f"change={number:010d}-{kind}" + (f"-{self.step}" if self.step else "")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(files.join(self.path, name), partitionBy=list(self.partition_by) or None)
+        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
+        taken = []
+        if kind in (REWRITE, COMPACT):
+            folders, baseline = self._current()
+            taken = [folder.name for folder in folders] + [_BASELINE] * bool(baseline)
+        if self.part:
+            rows = rows.unionByName(empty_frame(self.spark, self.schema), allowMissingColumns=True)
+            rows = rows.withColumn(PART, F.expr(self.part))
+        in_parts = PART in rows.columns and PART not in self.schema.names
+        with temporary_folder(self.spark, self.path) as work:
+            written = files.join(work, "rows")
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(written, partitionBy=[PART] if in_parts else list(self.partition_by) or None)
+            if in_parts and not files.find(self.spark, written, f"{PART}=*"):
+                taken.append(str(number))
+            for name in taken:
+                files.touch(self.spark, files.join(written, _TOOK_OVER + name))
+            name = f"change={number:010d}-{kind}" + (f"-{self.step}" if self.step else "")
+            files.rename(self.spark, written, files.join(self.path, name))
+
+
+def _merged(*schemas: StructType) -> StructType:
+    """The columns of all schemas, each where and as it first occurs."""
+    columns = {}
+    for schema in schemas:
+        for column in schema:
+            columns.setdefault(column.name, column)
+    return StructType(list(columns.values()))

@@ -10,11 +10,19 @@ from pyspark.sql.types import StructType
 from tallyhouse import files, schemas
 from tallyhouse.functions.times import time_literal, utc_now
 from tallyhouse.scratch import temporary_folder
+from tallyhouse.sources.ingest_log import LOG_COLUMNS, IngestLog
 from tallyhouse.sources.table import ParquetData, Table
 
 # Stored beside ledger and queue rows to tell where they came from: a delivery, or a replayed queue row.
 LINEAGE = schemas.schema(batch_id=schemas.BIGINT, queue_id=schemas.BIGINT)
 
+# Pending queue entries are stored apart from closed ones, which a replay then neither reads nor rewrites.
+_OPEN = "pending"
+_LAYOUTS = {
+    "products": {"evolves": True},
+    "rejected_movements": {"part": f"IF(status <=> '{schemas.PENDING}', '{_OPEN}', 'closed')"},
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -36,6 +44,10 @@ class Warehouse:
     def queue(self) -> Table:
         return self.table("rejected_movements")
 
+    @property
+    def log(self) -> IngestLog:
+        return IngestLog(Table(self.spark, files.join(self.root, "tables", "ingest_log"), LOG_COLUMNS))
+
     @property
     def tables(self) -> dict[str, Table]:
         return {"products": self.products, "movements": self.ledger, "rejected_movements": self.queue}
@@ -56,7 +68,7 @@ class Warehouse:
 
         The new one is complete before it takes the place of the old, which is kept in ``earlier_snapshots``.
         """
-        products = self.products.with_schema(self.products.stored_schema()).read()
+        products = self.products.with_stored_columns().read()
         with temporary_folder(self.spark, self.root) as work:
             products.orderBy("sku").write.parquet(files.join(work, "parts"))
             if files.exists(self.spark, self.snapshot_path):
@@ -65,14 +77,15 @@ class Warehouse:
             files.rename(self.spark, files.join(work, "parts"), self.snapshot_path)
 
     def read_snapshot(self) -> DataFrame:
-        """The catalogue snapshot; the product table itself while there is none."""
+        """The catalogue snapshot, with all its columns; the product table itself while there is none."""
         snapshot = ParquetData(self.spark, self.snapshot_path, schemas.PRODUCTS)
-        return (snapshot if snapshot.exists() else self.products).read()
+        return (snapshot.with_schema(snapshot.stored_schema()) if snapshot.exists() else self.products).read()
 
     def table(self, name: str) -> Table:
         """One of ``schemas.TABLES``."""
         baseline = find_table(self.spark, self.baseline, name) if self.baseline else None
-        return Table(self.spark, files.join(self.root, "tables", name), schemas.TABLES[name], baseline)
+        path = files.join(self.root, "tables", name)
+        return Table(self.spark, path, schemas.TABLES[name], baseline, **_LAYOUTS.get(name, {}))
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> Table | ParquetData:
@@ -95,6 +108,11 @@ def insert(table: Table, rows: DataFrame, run_time: datetime) -> None:
     table.append(with_defaults(rows, table.schema, run_time))
 
 
+def open_entries(queue: Table) -> Table:
+    """The folders of the queue that can hold pending entries."""
+    return queue.only(lambda folder: folder.part in (_OPEN, None))
+
+
 def with_lineage(table: Table) -> Table:
     """The table with the columns that tell where each row came from."""
     return table.with_schema(StructType([*table.schema, *LINEAGE]))

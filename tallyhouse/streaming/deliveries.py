@@ -1,11 +1,11 @@
 """Jobs on streams of delivered rows: text cells with a ``batch_id`` and a ``row_id``.
 
 What these jobs must remember, such as every ID ever seen, never expires. It is kept in Parquet tables,
-which grow more cheaply than a state store does. Unless a job says otherwise, it expects whole deliveries
-in ``batch_id`` order, and then gives the same result however they are grouped into micro-batches.
+which grow more cheaply than a state store does. The ordered jobs need their rows in arrival order. They then
+give the same result however deliveries are grouped into micro-batches, and otherwise fail loudly.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.ledger import stock_per_sku
@@ -13,13 +13,17 @@ from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1
 from tallyhouse.functions.measures import stock_status
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators import routing
+from tallyhouse.operators.bloom import screened_keys
 from tallyhouse.operators.joins import join_dimension, sized
 from tallyhouse.operators.keyed import first_unseen, last_per_key
 from tallyhouse.operators.validation import failed, judge, passed, valid_rows
 from tallyhouse.schemas import ARRIVAL, CATALOGUE_INBOX, PENDING, REPLAYED
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.table import Table
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import OrderedStreamJob, StreamJob
+
+# Held rows are stored in this many parts by SKU, so that a new product rewrites only a share of them.
+HELD_PARTS = 16
 
 
 class CatalogueUpsert(StreamJob):
@@ -57,7 +61,7 @@ class CatalogueUpsert(StreamJob):
         return products.read().unionByName(untouched, allowMissingColumns=True).select(products.schema.names)
 
 
-class FirstMovements(StreamJob):
+class FirstMovements(OrderedStreamJob):
     """Keep the first valid row of each movement ID, however much later it is sent again.
 
     ``dropDuplicates`` would keep an arbitrary one of the rows that share a micro-batch.
@@ -74,23 +78,28 @@ class FirstMovements(StreamJob):
     def prepare(self, delivered: DataFrame) -> DataFrame:
         return valid_rows(delivered, MOVEMENT_V1).select(self.movements.schema.names)
 
-    def apply(self, batch: DataFrame, step: str) -> None:
+    def turn(self) -> list[Column]:
+        return [F.col(name) for name in ARRIVAL]
+
+    def apply_in_order(self, batch: DataFrame, step: str) -> None:
         movements = self.movements.at(step)
-        movements.append(first_unseen(batch, movements.read(), "movement_id", ARRIVAL))
+        movements.append(first_unseen(batch, screened_keys(movements, batch, "movement_id"), "movement_id", ARRIVAL))
 
     def result(self) -> DataFrame:
         return self.movements.read()
 
 
-class OrphanRelease(StreamJob):
+class OrphanRelease(OrderedStreamJob):
     """Hold movements until their product appears on the catalogue stream, and record how long each waited."""
 
+    turns_can_be_split = True
+
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, deliveries: DataFrame) -> None:
         super().__init__(spark, folder)
         self.products, self.deliveries = products, deliveries
         held = "row_id bigint, movement_id string, sku string, held_batch bigint"
         self.announced = self.table("announced", "sku string, released_batch bigint")
-        self.held = self.table("held", held)
+        self.held = self.table("held", held, part=f"pmod(hash(sku), {HELD_PARTS})")
         self.released = self.table("released", f"{held}, released_batch bigint, wait_days int")
 
     def prepare(self, catalogue: DataFrame, movements: DataFrame) -> DataFrame:
@@ -99,18 +108,24 @@ class OrphanRelease(StreamJob):
         announcements = valid_rows(catalogue, CATALOGUE).select("sku", "batch_id")
         return orphans.unionByName(announcements, allowMissingColumns=True)
 
-    def apply(self, batch: DataFrame, step: str) -> None:
+    def turn(self) -> list[Column]:
+        """The catalogue goes first on a tie."""
+        return [F.col("batch_id"), F.col("movement_id").isNotNull()]
+
+    def apply_in_order(self, batch: DataFrame, step: str) -> None:
         announced, held = self.announced.at(step), self.held.at(step)
         is_movement = F.col("movement_id").isNotNull()
         announcements = announced.read().union(batch.where(~is_movement).select("sku", "batch_id"))
         announced.replace(announcements.groupBy("sku").agg(F.min("released_batch").alias("released_batch")))
 
         arrived = batch.where(is_movement).withColumnRenamed("batch_id", "held_batch")
+        news = sized(batch.where(~is_movement).select("sku").distinct())
+        held = held.holding(lambda rows: join_dimension(rows, news, "sku", "row_id", "left_semi"))
         waiting = join_dimension(held.read().unionByName(arrived), self.announced.read(), "sku", "row_id")
         # A movement whose product was announced no later than its own delivery never had to wait.
         released = waiting.where(F.col("released_batch") > F.col("held_batch"))
         self.released.at(step).append(self._with_wait_days(released))
-        held.replace(waiting.where(F.col("released_batch").isNull()).drop("released_batch"))
+        held.rewrite(waiting.where(F.col("released_batch").isNull()).drop("released_batch"))
 
     def result(self) -> DataFrame:
         rows = self.released.read().unionByName(self.held.read(), allowMissingColumns=True)
@@ -124,8 +139,11 @@ class OrphanRelease(StreamJob):
         return rows.withColumn("wait_days", F.datediff("released_on", "held_on")).drop("held_on", "released_on")
 
 
-class StatusChanges(StreamJob):
-    """Append an alert whenever a movement delivery moves a product between OK, WARNING and ALERT."""
+class StatusChanges(OrderedStreamJob):
+    """Append an alert whenever a movement delivery moves a product between OK, WARNING and ALERT.
+
+    A delivery is judged as a whole, so all its rows must be in one micro-batch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, ledger: DataFrame) -> None:
         """``ledger`` holds the movements from before the stream began."""
@@ -141,10 +159,13 @@ class StatusChanges(StreamJob):
         accepted = routing.accepted(routing.route(delivered, self.products))
         return accepted.select("movement_id", "sku", "quantity", *ARRIVAL)
 
-    def apply(self, batch: DataFrame, step: str) -> None:
+    def turn(self) -> list[Column]:
+        return [F.col("batch_id")]
+
+    def apply_in_order(self, batch: DataFrame, step: str) -> None:
+        self.counted.at("ledger").append(self.ledger.select("movement_id"))
         counted, balances = self.counted.at(step), self.balances.at(step)
-        seen = counted.read().union(self.ledger.select("movement_id"))
-        fresh = materialize(first_unseen(batch, seen, "movement_id", ARRIVAL))
+        fresh = materialize(first_unseen(batch, screened_keys(counted, batch, "movement_id"), "movement_id", ARRIVAL))
         opening = balances.read() if balances.exists() else sized(stock_per_sku(self.ledger))
 
         by_delivery = Window.partitionBy("sku").orderBy("batch_id")

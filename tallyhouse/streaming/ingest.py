@@ -1,31 +1,38 @@
 """Stream both inboxes into the warehouse: each delivery once, with orphans replayed as products arrive."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import files
 from tallyhouse.analytics.stock import with_status
 from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1, Registry
 from tallyhouse.functions.times import utc_now
 from tallyhouse.operators import routing
+from tallyhouse.operators.bloom import screened_keys
 from tallyhouse.operators.joins import join_dimension
 from tallyhouse.operators.keyed import first_unseen
 from tallyhouse.operators.queue import flag_replayable, mark_replayed, new_entries
 from tallyhouse.operators.validation import failed, judge, one_copy, passed
-from tallyhouse.plans.catalogue import store_products
-from tallyhouse.plans.movements import report_rejections
+from tallyhouse.plans.catalogue import ingest_catalogue, store_products
+from tallyhouse.plans.movements import ingest_movements, report_rejections
 from tallyhouse.plans.replay import replay_rejected
 from tallyhouse.plans.report import ledger_totals, report_inventory
 from tallyhouse.schemas import ARRIVAL, MOVEMENT_COLUMNS
 from tallyhouse.scratch import materialize
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.inbox import Inbox, interleaved
+from tallyhouse.sources.inbox import Delivery, Inbox, interleaved
+from tallyhouse.sources.ingest_log import INGESTED, WITHDRAWN
 from tallyhouse.sources.reports import write_rejects
-from tallyhouse.sources.warehouse import Warehouse, insert, with_lineage
+from tallyhouse.sources.table import Table
+from tallyhouse.sources.warehouse import Warehouse, insert, open_entries, with_lineage
 from tallyhouse.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 # Stands for the ``batch_id`` of products that were stored before the micro-batch.
 _ALREADY_KNOWN = -(2**63)
 
@@ -51,21 +58,27 @@ class IncrementalIngest(StreamJob):
             raise ValueError("deliveries can be ordered only if both inboxes are numbered, or neither")
         self.catalogue, self.movements, self.warehouse = catalogue, movements, warehouse
         self.registry, self.run_time = registry, run_time
+        self._inboxes = {"catalogue": catalogue, "movements": movements}
         self._steps = 0
 
     def prepare(self) -> DataFrame:
         """The stream carries names, not rows, because each file must be read by its own header."""
-        catalogue = self.catalogue.arrivals().withColumn("is_catalogue", F.lit(True))
-        return catalogue.union(self.movements.arrivals().withColumn("is_catalogue", F.lit(False)))
+        feeds = [inbox.arrivals().withColumn("feed", F.lit(feed)) for feed, inbox in self._inboxes.items()]
+        return DataFrame.union(*feeds)
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        for delivery in [*self._hidden("catalogue"), *self._hidden("movements")] if every else []:
+            log.error("a stream cannot see %s; rename it, or take it in with an ingest job", delivery.path)
+        return super().start(*streams, every=every)
 
     def apply(self, batch: DataFrame, step: str) -> None:
-        run_time, warehouse = self.run_time or utc_now(), self.warehouse
-        arrived = {tuple(row) for row in batch.distinct().collect()}
-        all_catalogue, all_movements = interleaved(self.catalogue, self.movements)
-        catalogue = [delivery for delivery in all_catalogue if (delivery.name, True) in arrived]
-        movements = [delivery for delivery in all_movements if (delivery.name, False) in arrived]
-        if len(catalogue) + len(movements) < len(arrived):
-            raise FileNotFoundError(f"one of these left its inbox before it was ingested: {sorted(dict(arrived))}")
+        run_time, warehouse, arrived = self.run_time or utc_now(), self.warehouse, batch.distinct().collect()
+        listings = [
+            warehouse.log.unrecorded(feed, inbox.named(row.delivery for row in arrived if row.feed == feed), WITHDRAWN)
+            for feed, inbox in self._inboxes.items()
+        ]
+        catalogue, movements = interleaved(*listings)
+        version = warehouse.products.version() - (step in warehouse.products.steps())
 
         judged = materialize(one_copy(judge(self.catalogue.read(catalogue, self.registry), self.registry)))
         known = _known_since(warehouse.products.at(step).read(), passed(judged))
@@ -84,13 +97,22 @@ class IncrementalIngest(StreamJob):
             lambda: report_rejections(routed, movements, warehouse, run_time),
         )
         report_inventory(warehouse, run_time)
+        for feed, deliveries in zip(self._inboxes, (catalogue, movements)):
+            warehouse.log.record(feed, deliveries, INGESTED, version)
         self._steps += 1
 
     def drain(self) -> DataFrame:
-        """Empty both inboxes and stop. Without new deliveries, only replay and report."""
+        """Empty both inboxes and stop. Without new deliveries, only replay and report.
+
+        Deliveries whose names Spark hides from streams are ingested last.
+        """
         steps_before = self._steps
         self.start().awaitTermination()
-        if self._steps == steps_before:
+        catalogue, movements = map(self._hidden, self._inboxes)
+        if catalogue:
+            ingest_catalogue(self.catalogue, self.warehouse, catalogue, self.registry, self.run_time)
+        ingest_movements(self.movements, self.warehouse, movements, run_time=self.run_time)
+        if catalogue or movements or self._steps == steps_before:
             replay_rejected(self.warehouse, self.run_time)
             report_inventory(self.warehouse, self.run_time)
         return self.result()
@@ -100,19 +122,23 @@ class IncrementalIngest(StreamJob):
         stocks = ledger_totals(self.warehouse).withColumnRenamed("quantity", "current_stock")
         return with_status(stocks, self.warehouse.products.read())
 
+    def _hidden(self, feed: str) -> list[Delivery]:
+        hidden = [delivery for delivery in self._inboxes[feed].deliveries() if delivery.name.startswith((".", "_"))]
+        return self.warehouse.log.unrecorded(feed, hidden)
+
     def _store_movements(self, routed: DataFrame, known: DataFrame, step: str, run_time: datetime) -> None:
         # The ledger takes each ID once anyway. Writing to it on every attempt ensures that it holds whatever
         # the queue closes, even if another job added products between two attempts.
         ledger, queue = self.warehouse.ledger, self.warehouse.queue.at(step)
-        stored = with_lineage(queue).read()
-        added = materialize(new_entries(routing.orphans(routed), stored, run_time))
-        flagged = flag_replayable(stored.unionByName(added, allowMissingColumns=True), known)
+        entries = open_entries(with_lineage(queue))
+        added = materialize(new_entries(routing.orphans(routed), queue.read(), run_time))
+        flagged = flag_replayable(entries.read().unionByName(added, allowMissingColumns=True), known)
 
-        insert(ledger, _first_to_reach(ledger.read(), routing.accepted(routed), flagged, known), run_time)
+        insert(ledger, _first_to_reach(ledger, routing.accepted(routed), flagged, known), run_time)
         if flagged.where("replayable").isEmpty():
             queue.append(added)
         else:
-            queue.replace(mark_replayed(flagged, run_time))
+            entries.rewrite(mark_replayed(flagged, run_time))
 
 
 def _known_since(products: DataFrame, valid_products: DataFrame) -> DataFrame:
@@ -129,12 +155,12 @@ def _route(delivered: DataFrame, known: DataFrame) -> DataFrame:
     return join_dimension(judged, known, "sku", spread="row_id").select(*judged.columns, was_known.alias("sku_exists"))
 
 
-def _first_to_reach(ledger: DataFrame, accepted: DataFrame, flagged: DataFrame, known: DataFrame) -> DataFrame:
+def _first_to_reach(ledger: Table, accepted: DataFrame, flagged: DataFrame, known: DataFrame) -> DataFrame:
     """For each ID that the ledger lacks, the row that would have got there first, directly or by replay."""
     replayed = join_dimension(flagged.where("replayable"), known, "sku", spread="id", how="inner").select(
-        *MOVEMENT_COLUMNS, F.col("id").alias("queue_id"), F.col("known_since").alias("turn")
+        *MOVEMENT_COLUMNS, "batch_id", F.col("id").alias("queue_id"), F.col("known_since").alias("turn")
     )
     direct = accepted.select(*MOVEMENT_COLUMNS, *ARRIVAL, F.col("batch_id").alias("turn"))
     # Replayed rows have no ``row_id``, and so precede a movement delivery that shares their turn.
     rows = direct.unionByName(replayed, allowMissingColumns=True)
-    return first_unseen(rows, ledger, "movement_id", ["turn", "row_id", "queue_id"])
+    return first_unseen(rows, screened_keys(ledger, rows, "movement_id"), "movement_id", ["turn", "row_id", "queue_id"])

@@ -3,12 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse import files
 from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.session import small_frame
 from tallyhouse.sources.table import Table
 
 
@@ -48,8 +50,8 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def table(self, name: str, columns: str) -> Table:
-        return Table(self.spark, files.join(self.folder, name), StructType.fromDDL(columns))
+    def table(self, name: str, columns: str, part: str | None = None) -> Table:
+        return Table(self.spark, files.join(self.folder, name), StructType.fromDDL(columns), part=part)
 
     def _run_step(self, batch: DataFrame, number: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -58,6 +60,40 @@ class StreamJob(ABC):
             self.apply(materialize(batch, self.spark), f"{query_id[:8]}.{number}")
 
 
+class OutOfOrderError(RuntimeError):
+    """A micro-batch holds rows that belong before, or in, one that was already stored."""
+
+
+class OrderedStreamJob(StreamJob):
+    """A job whose result depends on the order of its input. It stops, storing nothing, when rows come too late."""
+
+    # Whether rows of one turn may be spread over several micro-batches.
+    turns_can_be_split = False
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._progress = self.table("progress", "turn array<bigint>")
+
+    @abstractmethod
+    def turn(self) -> list[Column]:
+        """The whole numbers by which rows must arrive in order."""
+
+    @abstractmethod
+    def apply_in_order(self, batch: DataFrame, step: str) -> None:
+        """``apply`` for a micro-batch that follows all earlier ones."""
+
+    def apply(self, batch: DataFrame, step: str) -> None:
+        progress, turn = self._progress.at(step), F.array(*[column.cast("bigint") for column in self.turn()])
+        first, last = batch.agg(F.min(turn), F.max(turn)).first()
+        if first is None:
+            return
+        reached = progress.read().first()
+        if reached and (first < reached.turn or first == reached.turn and not self.turns_can_be_split):
+            raise OutOfOrderError(f"rows of delivery {first[0]} came after delivery {reached.turn[0]} had been stored")
+        self.apply_in_order(batch, step)
+        progress.replace(small_frame(self.spark, [(last,)], progress.schema))
+
+
 def overlay(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows, with those of the same keys replaced by the updates, and new keys added."""
     return stored.join(updates, list(keys), "left_anti").select(updates.columns).union(updates)

@@ -17,7 +17,8 @@ class PickSessions(StreamJob):
 
     Without a watermark, ``session_window`` would emit every session again in each micro-batch. Instead
     the table is a change log, to which a micro-batch adds its new sessions with weight 1 and those they
-    replace with weight -1.
+    replace with weight -1. The log is stored by the month in which a session ends, so a micro-batch reads
+    only as far back as its oldest pick.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)) -> None:
@@ -27,6 +28,7 @@ class PickSessions(StreamJob):
             "session_changes",
             "sku string, session_start timestamp_ntz, session_end timestamp_ntz, picks bigint,"
             " issued_qty bigint, weight bigint",
+            part="year(session_end) * 100 + month(session_end)",
         )
 
     def prepare(self, movements: DataFrame) -> DataFrame:
@@ -34,12 +36,16 @@ class PickSessions(StreamJob):
 
     def apply(self, batch: DataFrame, step: str) -> None:
         log = self.log.at(step)
-        gap = F.lit(self.gap)
+        gap, oldest = F.lit(self.gap), F.min("occurred_at") - F.lit(self.gap)
+        (first_month,) = batch.agg(F.year(oldest) * 100 + F.month(oldest)).first()
+        if first_month is None:
+            return
+        recent = log.only(lambda folder: folder.part is None or int(folder.part) >= first_month)
         reach = batch.groupBy("sku").agg(
             (F.min("occurred_at") - gap).alias("earliest"), (F.max("occurred_at") + gap).alias("latest")
         )
         in_reach = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-        touched = _net(log.read().join(reach, "sku").where(in_reach)).select(_SESSION)
+        touched = _net(recent.read().join(reach, "sku").where(in_reach)).select(_SESSION)
         merged = self._merge(self._bursts(batch).union(touched))
         log.append(_net(merged.withColumn("weight", F.lit(1)).union(touched.withColumn("weight", F.lit(-1)))))
 

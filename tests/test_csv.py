@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 from random import Random
 
@@ -9,10 +10,11 @@ from tallyhouse.plans.bulk_load import bulk_load
 from tallyhouse.plans.convert import ParquetCopy
 from tallyhouse.queries import audits, jobs
 from tallyhouse.sources.csv_files import csv_writer, read_records, read_written, scan_feed
+from tallyhouse.sources.csv_splits import UnclosedQuoteError
 from tallyhouse.sources.csv_text import records_of
 from tests import by_hand
 from tests.awkward import csv_text
-from tests.support import assert_same_rows, frame, read_rows, session_settings, tuples, write_file
+from tests.support import assert_same_rows, frame, physical_plan, read_rows, session_settings, tuples, write_file
 
 UUID_V4 = "^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
 
@@ -33,8 +35,16 @@ def feed_files(awkward_dir, tmp_path):
     return texts
 
 
-@pytest.mark.parametrize(("whole_file_bytes", "piece_lines"), [(10**6, 1), (0, 1), (150, 4)])
-def test_records_are_the_same_however_files_are_cut(spark, tmp_path, whole_file_bytes, piece_lines):
+def cut_into(split_bytes, batch_lines=10_000):
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.files.maxPartitionNum": "8",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines),
+    }
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_lines"), [(10**6, 10_000), (200, 1), (150, 4), (7, 10_000)])
+def test_records_are_the_same_however_files_are_cut(spark, tmp_path, split_bytes, batch_lines):
     random, expected = Random(1), []
     for number in range(40):
         records = [[random_cell(random) for _ in range(random.randint(1, 4))] for _ in range(random.randint(1, 25))]
@@ -42,12 +52,40 @@ def test_records_are_the_same_however_files_are_cut(spark, tmp_path, whole_file_
         write_file(tmp_path, name, csv_text(random, records))
         expected += [(name, record_no, records[0], cells) for record_no, cells in enumerate(records)][1:]
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
-        rows = read_records(spark, [str(tmp_path)], {}, whole_file_bytes=whole_file_bytes, piece_lines=piece_lines)
+    with session_settings(spark, cut_into(split_bytes, batch_lines)):
+        rows = read_records(spark, [str(tmp_path)], {})
         actual = [(row.file.rpartition("/")[2], row.record_no, row.header, row.cells) for row in rows.collect()]
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("split_bytes", [10**6, 5])
+def test_files_read_like_texts_even_with_a_final_cr_or_broken_quoting(spark, tmp_path, split_bytes):
+    random = Random(3)
+    texts = ["a,b\n1,x\r", "a,b\n1,x\r\n", "\ufeffa,b\n1,x\r", 'a,b\n1,"x', 'a,b\n1,"x\n', "\n" * 20 + "a\n\r"]
+    # Gibberish, made up to break the quoting in every way.
+    texts += ["".join(random.choices('ab,""\n\n\r', k=random.randrange(40))) for _ in range(60)]
+    for number, text in enumerate(texts):
+        write_file(tmp_path, str(number), text)
+    expected = records_of(frame(spark, "number int, text string", enumerate(texts)), "text", {}, first_record=0)
+    with session_settings(spark, cut_into(split_bytes)):
+        rows = read_records(spark, [str(tmp_path)], {}, first_record=0).collect()
+    actual = [(int(row.file.rpartition("/")[2]), *row[1:]) for row in rows]
+    assert_same_rows(actual, expected)
+    assert (0, ["a", "b"], 1, ["1", "x\r"]) in actual
+
+
+def test_ordinary_lines_are_not_shuffled_and_an_endless_quote_is_refused(spark, tmp_path):
+    write_file(tmp_path, "good.csv", "a,b\n" + '1,"x,y"\n' * 5_000)
+    write_file(tmp_path, "bad.csv", 'a,b\n1,"x\n' + "2,y\n" * 5_000)
+    with session_settings(spark, cut_into(4_000)):
+        rows = read_records(spark, [str(tmp_path / "good.csv")], {}, max_record_bytes=1_000)
+        assert not re.search("Exchange|parquet", physical_plan(rows))
+        assert tuples(rows.select("record_no")) == [(number,) for number in range(1, 5_001)]
+        for limit in (1_000, 10_000):
+            with pytest.raises(UnclosedQuoteError, match="bad.csv"):
+                read_records(spark, [str(tmp_path)], {}, max_record_bytes=limit)
+
+
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     texts = frame(spark, "text string", [('a,b\n"' + 'x""\n,' * 200_000 + '",end',)])
     assert records_of(texts, "text", {}).first().cells == ['x"\n,' * 200_000, "end"]
@@ -106,7 +144,9 @@ def test_conversion_skips_current_files_and_replaces_changed_ones(spark, tmp_pat
     assert copy.refresh(str(folder)) == 3
     expected = [(name, *by_hand.time_coverage(text, "occurred_at")) for name, text in (feed_files | changed).items()]
     assert_same_rows(copy.time_coverage("occurred_at"), expected)
-    assert copy.read().where("file_name = '0.csv'").first().other_cells == {"site": "north"}
+    plain = spark.read.parquet(*copy.folders(), mergeSchema=True)
+    assert tuples(plain.where("file_name = '0.csv'").select("site")) == [("north",)]
+    assert plain.count() == sum(row[1] for row in expected)
 
 
 def test_bulk_load_takes_files_whole_and_replaces_the_table(spark, tmp_path, feed_files):

@@ -1,19 +1,23 @@
 """The batch jobs from CSV files to the report, including stops and repeated runs."""
 
+import os
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.contracts import CATALOGUE, CATALOGUE_V1, Contract, Field
+from tallyhouse.contracts import CATALOGUE, CATALOGUE_V1, MOVEMENT_V1, Contract, Field
 from tallyhouse.plans.catalogue import CatalogueCounts, evolve_table, ingest_catalogue
 from tallyhouse.plans.cycle import run_newest_deliveries
-from tallyhouse.plans.landing import land_deliveries
+from tallyhouse.plans.landing import land_deliveries, landed_movements
 from tallyhouse.plans.movements import MovementCounts, ingest_movements
 from tallyhouse.plans.replay import ReplayCounts, replay_rejected
 from tallyhouse.plans.report import read_report, report_inventory
+from tallyhouse.plans.returns import return_to_sender
 from tallyhouse.plans.strict import insert_strictly
+from tallyhouse.plans.withdrawal import entries, withdraw_deliveries
 from tallyhouse.queries import jobs
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
@@ -83,7 +87,8 @@ def test_the_last_delivered_row_wins_and_a_rerun_changes_nothing(catalogue, ware
     deliver(catalogue, "b [1].csv", 60, V2, product(2, 1, "2.0") + ",S2", product(3, 1, "2.0") + ",S3", bad)
     deliver(catalogue, "a.csv", 120, V1, product(1, 8), product(2, 9), product(2, 7, published="2020-01-01"))
     for run_time in (NOW, LATER):
-        assert ingest_catalogue(catalogue, warehouse, run_time=run_time) == CatalogueCounts(valid=5, rejected=1)
+        counts = ingest_catalogue(catalogue, warehouse, catalogue.deliveries(), run_time=run_time)
+        assert counts == CatalogueCounts(valid=5, rejected=1)
         assert tuples(warehouse.read_snapshot().select("sku", "min_stock", "supplier_id", "inserted_at")) == [
             ("SKU-00001", 8, None, None),
             ("SKU-00002", 7, None, NOW),
@@ -92,7 +97,7 @@ def test_the_last_delivered_row_wins_and_a_rerun_changes_nothing(catalogue, ware
     (rejects,) = Path(warehouse.rejected_folder("catalogue")).iterdir()
     (line,) = written_lines(rejects)
     assert rejects.name == "b [1]_rejected_19700101000100.csv"
-    assert bad in line and line.endswith("sku:pattern; min_stock:range")
+    assert line == f"{bad},sku:pattern; min_stock:range"
 
 
 def test_a_table_gains_columns_and_then_takes_rows_of_any_version(spark, catalogue, warehouse):
@@ -104,8 +109,8 @@ def test_a_table_gains_columns_and_then_takes_rows_of_any_version(spark, catalog
 
     deliver(catalogue, "a.csv", 1, f"{V1},fragile", product(2, version="10.0") + ",true", product(3) + ",true")
     ingest_catalogue(catalogue, warehouse, registry=registry)
-    snapshot = spark.read.parquet(warehouse.snapshot_path).select("sku", "fragile")
-    assert tuples(snapshot) == [("SKU-00001", None), ("SKU-00002", True), ("SKU-00003", None)]
+    for rows in (spark.read.parquet(warehouse.snapshot_path), warehouse.read_snapshot(), warehouse.products.read()):
+        assert tuples(rows.select("sku", "fragile")) == [("SKU-00001", None), ("SKU-00002", True), ("SKU-00003", None)]
 
 
 def test_a_late_product_is_replayed_even_if_each_job_stops_between_its_writes(spark, catalogue, movements, warehouse):
@@ -187,6 +192,118 @@ def test_landing_keeps_order_and_takes_each_delivery_once(spark, catalogue, move
     assert [land_deliveries(catalogue, movements, warehouse) for _ in range(2)] == [3, 0]
 
     data = Dataset(spark, warehouse.root)
-    assert [row.feed for row in sorted(data.deliveries.collect())] == ["movements", "catalogue", "movements"]
+    assert tuples(data.deliveries.select("batch_id", "feed")) == [(1, "movements"), (2, "catalogue"), (3, "movements")]
     assert [row.movement_id for row in sorted(data.movement_inbox.collect())] == ["z", "y", "x"]
     assert data.catalogue_inbox.join(data.deliveries, "batch_id").count() == 1
+
+
+def test_landing_resumes_although_older_files_arrived_and_notes_absent_ids(spark, catalogue, movements, warehouse):
+    deliver(movements, "late.csv", 5, "sku,reason", 'NA,""')
+    with stop_after_writes(3):
+        land_deliveries(catalogue, movements, warehouse)
+    deliver(movements, "early.csv", 1, "movement_id,sku", ",x")
+    assert land_deliveries(catalogue, movements, warehouse) == 2
+    landed = Dataset(spark, warehouse.root).movement_inbox.select("batch_id", "movement_id", "sku", "reason")
+    assert tuples(landed) == [(1, None, "NA", None), (2, None, "x", None)]
+    assert tuples(landed_movements(warehouse).selectExpr("batch_id", "length(movement_id)")) == [(1, 36), (2, None)]
+
+
+def test_a_second_run_opens_no_old_delivery_and_changes_no_table(catalogue, movements, warehouse):
+    deliver(catalogue, "a.csv", 1, V1, product(2))
+    deliver(movements, "a.csv", 2, MOVEMENTS, movement("a", 1, 1), movement("b", 3, 1))
+    ingest_catalogue(catalogue, warehouse)
+    ingest_movements(movements, warehouse)
+    versions = [table.version() for table in warehouse.tables.values()]
+
+    # Other rows under the same name and time, which would show if the files were read again.
+    deliver(catalogue, "a.csv", 1, V1, product(4))
+    deliver(movements, "a.csv", 2, MOVEMENTS, movement("c", 1, 1))
+    assert ingest_catalogue(catalogue, warehouse).skipped and ingest_movements(movements, warehouse) == MovementCounts()
+    assert [table.version() for table in warehouse.tables.values()] == versions
+
+
+def test_repeats_are_found_exactly_when_ids_are_screened_by_a_filter(movements, warehouse, no_broadcast):
+    for run, numbers in enumerate([range(300), range(200, 500), range(0, 900, 3)]):
+        deliver(movements, f"{run}.csv", run, MOVEMENTS, *[movement(number, 1, run + 1) for number in numbers])
+        ingest_movements(movements, warehouse)
+    assert tuples(warehouse.ledger.read().groupBy("quantity").count()) == [(1, 300), (2, 200), (3, 133)]
+
+
+def test_touching_a_file_without_ids_does_not_post_it_again(movements, warehouse):
+    for arrival in (1, 2):
+        deliver(movements, "a.csv", arrival, MOVEMENTS.replace("movement_id,", ""), "1.0,SKU-00001,IN,2,x,2024-06-02")
+        assert ingest_movements(movements, warehouse).accepted == 1
+    assert warehouse.ledger.read().count() == 1
+
+
+def test_any_csv_name_is_read_and_an_unreadable_file_is_reported(catalogue, movements, warehouse, caplog):
+    names = ["moves_2025-06-01T10:30.csv", ".hidden.csv", "_late.csv"]
+    for arrival, name in enumerate(names):
+        deliver(movements, name, arrival, MOVEMENTS, movement(arrival, 1, 1), "invalid")
+    assert [delivery.name for delivery in movements.newest()] == ["_late.csv"]
+    assert tuples(IncrementalIngest(catalogue, movements, warehouse).drain().select("movement_count")) == [(3,)]
+    assert len(os.listdir(warehouse.rejected_folder("movements"))) == 3
+
+    vanished = replace(movements.newest()[0], path=f"{movements.folder}/gone.csv")
+    assert ingest_movements(movements, warehouse, [vanished]) == MovementCounts()
+    assert "gone.csv cannot be read" in caplog.text
+
+
+def test_rejects_keep_the_senders_columns_and_can_be_sent_again(spark, tmp_path, movements, warehouse):
+    header = "site,quantity,sku,site,schema_version,movement_type,reason,occurred_at"
+    bad, good = [f'" n,1",{quantity},SKU-00001,NA,1.0,IN,"a\r\n""b""",2024-06-02' for quantity in ("x", 1)]
+    deliver(movements, "a.csv", 60, header, bad, good, "short", bad + ",surplus")
+    deliver(movements, "clean.csv", 60, header, good)
+    for _ in range(2):
+        assert return_to_sender(movements, MOVEMENT_V1, str(tmp_path / "back")) == 3
+
+    (part,) = (tmp_path / "back").glob("*/part-*")
+    text = part.read_bytes().decode()
+    missing = "; ".join(f"{name}:required" for name in MOVEMENT_V1.names if name != "movement_id")
+    assert part.parent.name == "a_rejected_19700101000100.csv"
+    assert text == f"{header},rejection_reason\n{bad},quantity:type\nshort,,,,,,,,{missing}\n{bad},quantity:type\n"
+    again = Inbox(spark, str(tmp_path / "again"))
+    deliver(again, part.parent.name, 70, text.replace(",x,", ",2,"))
+    assert ingest_movements(again, warehouse) == MovementCounts(accepted=2, invalid=1)
+
+
+def test_a_replay_neither_reads_nor_rewrites_closed_entries(catalogue, movements, warehouse):
+    deliver(movements, "a.csv", 1, MOVEMENTS, movement("a", 2, 1), movement("b", 3, 1))
+    ingest_movements(movements, warehouse)
+
+    def release(number):
+        deliver(catalogue, f"{number}.csv", number, V1, product(number))
+        ingest_catalogue(catalogue, warehouse)
+        return replay_rejected(warehouse)
+
+    assert release(2) == ReplayCounts(replayed=1, still_pending=1)
+    (closed,) = Path(warehouse.queue.path).glob("*/part=closed/*.parquet")
+    content = closed.read_bytes()
+    # Corrupted on purpose: reading the closed entry would now fail.
+    closed.write_bytes(b"unreadable")
+    assert release(3) == ReplayCounts(replayed=1, still_pending=0)
+    closed.write_bytes(content)
+    assert tuples(warehouse.queue.read().select("movement_id", "status")) == [("a", "REPLAYED"), ("b", "REPLAYED")]
+
+
+@pytest.mark.parametrize("writes", [1, 4, 6])
+def test_a_withdrawal_leaves_what_the_other_deliveries_would_have(spark, catalogue, movements, warehouse, writes):
+    deliver(catalogue, "faulty.csv", 1, V1, product(1, 9), product(2), product(3))
+    deliver(catalogue, "good.csv", 2, V1, product(3, 7))
+    rows = [movement("resent", 1, 1), movement("gone", 1, 2), movement("q", 8, 3)]
+    deliver(movements, "faulty.csv", 3, MOVEMENTS, *rows)
+    rows = [movement("resent", 3, 4), movement("orphaned", 2, 5), movement("orphaned", 9, 6), movement("q", 9, 7)]
+    deliver(movements, "good.csv", 4, MOVEMENTS, *rows)
+    inboxes, spared = {"catalogue": catalogue, "movements": movements}, replace(warehouse, root=f"{warehouse.root}-2")
+    for inbox, ingest in ((catalogue, ingest_catalogue), (movements, ingest_movements)):
+        ingest(inbox, warehouse)
+        ingest(inbox, spared, inbox.named(["good.csv"]))
+
+    faulty = {feed: inbox.named(["faulty.csv"]) for feed, inbox in inboxes.items()}
+    with stop_after_writes(writes):
+        withdraw_deliveries(inboxes, warehouse, faulty)
+    withdraw_deliveries(inboxes, warehouse, faulty)
+    assert ingest_catalogue(catalogue, warehouse).skipped and ingest_movements(movements, warehouse) == MovementCounts()
+    assert_same_rows(entries(warehouse), entries(spared))
+    assert tuples(warehouse.queue.read().select("movement_id", "quantity")) == [("orphaned", 5), ("q", 7)]
+    assert tuples(warehouse.read_snapshot().select("sku", "min_stock")) == [("SKU-00001", 5), ("SKU-00003", 7)]

@@ -3,11 +3,14 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.contracts import MOVEMENT_V1
 from tallyhouse.operators.validation import split_valid_rejected, valid_rows
 from tallyhouse.plans.archive import archive_ledger
+from tallyhouse.plans.compaction import compact_ledger
 from tallyhouse.plans.mart import MartTestError, build_mart
 from tallyhouse.plans.migrate import migrate_history
 from tallyhouse.plans.resubmit import repair, repair_and_resubmit
@@ -17,6 +20,7 @@ from tallyhouse.schemas import MOVEMENT_INBOX, MOVEMENTS_HISTORY
 from tallyhouse.sources.csv_files import read_written
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.inbox import Inbox
+from tallyhouse.sources.warehouse import Warehouse
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_same_rows, frame, read_rows, stop_after_writes, tuples
 
@@ -64,7 +68,8 @@ def test_migration_partitions_by_date_and_explains_unusable_rows(spark, tmp_path
 def test_repairs_deliver_what_they_recover_and_keep_the_rest(spark, data, tmp_path):
     _, rejected = split_valid_rejected(data.movement_inbox, MOVEMENT_V1)
     inbox = Inbox(spark, str(tmp_path / "inbox"))
-    outcome = repair_and_resubmit(rejected, inbox, "fixed", str(tmp_path))
+    for _ in range(2):
+        outcome = repair_and_resubmit(rejected, inbox, "fixed", str(tmp_path))
 
     invalid = [row for row in read_rows(data.folder, "movement_inbox") if not by_hand.is_valid_movement(row)]
     expected = [(*row.values(), by_hand.is_valid_movement(row)) for row in map(by_hand.repaired, invalid)]
@@ -74,3 +79,31 @@ def test_repairs_deliver_what_they_recover_and_keep_the_rest(spark, data, tmp_pa
     assert recovered.count() == sum(row[-1] for row in expected) > 0
     kept = read_written(spark, str(tmp_path / "fixed_rejected.csv"), MOVEMENT_INBOX).select("row_id", "sku")
     assert_same_rows(kept, [(row["row_id"], row["sku"] or "") for row, new in zip(invalid, expected) if not new[-1]])
+
+
+def test_compaction_keeps_all_columns_and_later_touches_only_periods_with_new_rows(spark, data, tmp_path):
+    ledger = Warehouse(spark, str(tmp_path), data.folder).ledger
+    assert len(compact_ledger(ledger)) > 1 and compact_ledger(ledger) == []
+    assert_same_rows(ledger.read(), data.movements)
+
+    before, earlier_reader = set(ledger.folders()), ledger.read()
+    month_end = datetime(2024, 2, 29, 23, 59, 59, 999_999)
+    late = frame(spark, ledger.schema, [("late", "SKU-00001", "IN", 1, None, month_end)])
+    ledger.append(late.withColumn("site", F.lit("north")))
+    assert compact_ledger(ledger) == ["month-2024-02-01"]
+    assert {folder.part for folder in before ^ set(ledger.folders())} == {"month-2024-02-01"}
+    assert_same_rows(ledger.read(), earlier_reader.union(late))
+    assert tuples(ledger.with_stored_columns().read().where("site = 'north'").select("movement_id")) == [("late",)]
+
+
+def test_compacted_files_are_near_the_target_size_and_follow_each_other(spark, sample_dir, tmp_path):
+    ledger, target = Warehouse(spark, str(tmp_path)).ledger, 40_000
+    one_busy_day = F.expr("IF(hash(movement_id) % 3 = 0, TIMESTAMP_NTZ '2024-05-05', occurred_at)")
+    ledger.append(Dataset(spark, sample_dir).movements.withColumn("occurred_at", one_busy_day).repartition(30))
+    compact_ledger(ledger, "quarter", target)
+    for folder in ledger.folders():
+        parts = list(Path(folder.path.removeprefix("file:")).glob("*.parquet"))
+        assert all(target / 2 <= part.stat().st_size <= 2 * target for part in parts)
+        days = [[time.date() for time in pq.ParquetFile(part).read()["occurred_at"].to_pylist()] for part in parts]
+        ranges = sorted((own[0], own[-1]) for own in days)
+        assert all(own == sorted(own) for own in days) and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))

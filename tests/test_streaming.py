@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.contracts import CATALOGUE, MOVEMENT_V1
+from tallyhouse.plans.compaction import compact_ledger
 from tallyhouse.plans.report import read_report
 from tallyhouse.queries.specification import specification
 from tallyhouse.schemas import TABLES
@@ -17,6 +18,7 @@ from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.warehouse import Warehouse, insert
 from tallyhouse.streaming.deliveries import CatalogueUpsert, FirstMovements, OrphanRelease, StatusChanges
 from tallyhouse.streaming.ingest import IncrementalIngest
+from tallyhouse.streaming.job import OutOfOrderError
 from tallyhouse.streaming.monitors import HourlyFlow, OrphanRate, StockLevels
 from tallyhouse.streaming.sessions import PickSessions
 from tests import by_hand
@@ -24,8 +26,10 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    frame,
     read_rows,
     stop_after_writes,
+    tuples,
     write_file,
 )
 
@@ -80,6 +84,43 @@ def test_a_warehouse_ledger_can_be_streamed_as_it_grows(spark, awkward_dir, tmp_
     assert_matches_sql(levels, awkward_dir, specification("stream_stock_levels"))
 
 
+def test_a_stream_counts_neither_an_unfinished_append_nor_a_compaction(spark, awkward_dir, tmp_path):
+    data, ledger = Dataset(spark, awkward_dir), Warehouse(spark, str(tmp_path)).ledger
+    ledger.append(data.movements)
+    next(Path(ledger.path).glob("*/_SUCCESS")).unlink()
+    for part in ("quantity > 0", "quantity <= 0"):
+        ledger.append(data.movements.where(part))
+        compact_ledger(ledger)
+        levels = StockLevels(spark, str(tmp_path / "job"), data.products).drain(ledger.stream())
+    assert_matches_sql(levels, awkward_dir, specification("stream_stock_levels"))
+
+    ledger.replace(data.movements.where("quantity > 0"))
+    with pytest.raises(ValueError, match="changed after version 0"):
+        ledger.stream()
+    start = ledger.version()
+    ledger.append(data.movements.where("quantity <= 0"))
+    assert_same_rows(StockLevels(spark, str(tmp_path / "anew"), data.products).drain(ledger.stream(start)), levels)
+
+
+@pytest.mark.parametrize(
+    ("name", "late"),
+    [("stream_dedup_movements", (4, 7)), ("stream_orphan_release", (9, 6)), ("stream_status_changes", (6, 7))],
+)
+def test_a_late_row_or_the_rest_of_a_split_delivery_stops_the_job(spark, awkward_dir, tmp_path, name, late):
+    job_class, given, streamed = JOBS[name]
+    job = job_class(spark, str(tmp_path), *map(Dataset(spark, awkward_dir).read, given))
+
+    def batch(row_id, batch_id):
+        rows = [(row_id, batch_id, "1.0", sku, sku, "IN", "9", "x", "2025-01-01") for sku in ("SKU-00001", "SKU-99999")]
+        return job.prepare(*[frame(spark, TABLES[table], rows * (table == "movement_inbox")) for table in streamed])
+
+    job.apply(batch(5, 7), "first")
+    stored = tuples(job.result())
+    with pytest.raises(OutOfOrderError):
+        job.apply(batch(*late), "second")
+    assert tuples(job.result()) == stored
+
+
 def test_streamed_inboxes_equal_one_delivery_at_a_time(spark, awkward_dir, tmp_path):
     catalogue, movements = (Inbox(spark, str(tmp_path / name)) for name in ("the catalogue", "movements"))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), awkward_dir)
