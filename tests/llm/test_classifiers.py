@@ -41,7 +41,7 @@ def test_languages_of_held_out_documents(spark, sample_dir):
 
 def test_unknown_scripts_are_rejected_and_odd_rows_get_an_answer(spark):
     draw = Random(9)
-    labelled = [(" ".join(prose(draw, 30, syllables)), lang) for lang, syllables in SYLLABLES.items() for _ in range(200)]
+    labelled = [(" ".join(prose(draw, 30, own)), lang) for lang, own in SYLLABLES.items() for _ in range(200)]
     labelled += [(None, "aa"), ("123", "bb"), ("unlabelled", None)]
     training = frame(spark, DOCUMENTS, [(None, "x", "cc"), *[(number, *row) for number, row in enumerate(labelled)]])
     model = train_language_model(training.union(training), steps=5_000)
@@ -59,7 +59,8 @@ def test_unknown_scripts_are_rejected_and_odd_rows_get_an_answer(spark):
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
-    rows = [row for row in queries.toxicity_predictions(spark, folder).collect() if row.held_out and row.doc_id in truth]
+    held_out = queries.toxicity_predictions(spark, folder).where("held_out")
+    rows = [row for row in held_out.collect() if row.doc_id in truth]
     caught = sum(row.predicted and truth[row.doc_id] for row in rows)
     assert caught >= 0.8 * sum(truth[row.doc_id] for row in rows)
     assert caught >= 0.95 * sum(row.predicted for row in rows)

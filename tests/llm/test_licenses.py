@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, frame
 
 def test_phrases_are_found_at_all_their_places(spark, no_broadcast):
     draw = Random(7)
-    pieces = ["CC BY-NC", "cc by", "nc", "under the MIT", "license", "Apache License,", "version 2.0", "the mit license"]
+    pieces = ["CC BY-NC", "cc by", "nc", "under the MIT", "license", "Apache License,", "version 2.0", "mit license"]
     texts = [" ".join(draw.choices(pieces, k=12)) for _ in range(80)]
     texts += [*ODD_TEXTS, " ".join(prose(draw, 30_000)) + " All rights reserved."]
     for row, text in zip(by_id(scan_licenses(documents(spark, texts))), texts, strict=True):

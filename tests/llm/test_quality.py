@@ -32,7 +32,8 @@ def test_statistics_equal_counting_by_hand(spark):
 
 def test_the_estimate_withstands_a_third_of_outliers(spark, no_broadcast):
     random, covariance = np.random.default_rng(0), np.array([[400, 150, 0], [150, 100, 0], [0, 0, 0]])
-    values = np.r_[random.multivariate_normal([5, -5, 2], covariance, 4_000), random.normal([40, -90, 2], 1, (2_000, 3))]
+    regular = random.multivariate_normal([5, -5, 2], covariance, 4_000)
+    values = np.r_[regular, random.normal([40, -90, 2], 1, (2_000, 3))]
     rows = [("large", *map(float, point)) for point in values] + [("small", 0.0, 0.0, 0.0)]
     points = frame(spark, "group string, x0 double, x1 double, x2 double", rows)
     ((group, estimate),) = RobustCovariance(3).fit(points, min_points=10, spread="x0").collect()
