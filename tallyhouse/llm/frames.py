@@ -35,7 +35,7 @@ def unpack(rows: DataFrame, struct: str) -> DataFrame:
 
 def document_key() -> list[Column]:
     """Two never-null columns by which results find their way back to a row, even if its ID is null or used twice."""
-    number = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
+    number = F.coalesce(F.col("doc_id").try_cast("bigint"), F.xxhash64("text"))
     return [column.alias(name) for column, name in zip([number, F.hash("text")], DOCUMENT_KEY)]
 
 

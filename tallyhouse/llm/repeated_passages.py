@@ -41,8 +41,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
     # All columns go along so that this join and the last one share one shuffle of the documents.
     unsettled = with_document_results(docs, anchors.where(F.size("differs") > 0), marks, how="inner")
-    others = [unsettled[number] for number, name in enumerate(docs.columns) if name != "text"]
-    unsettled = unsettled.select("text", *document_key(), F.col(marks)["differs"], F.struct(*others))
+    others = F.struct("*").dropFields("text", marks)
+    unsettled = unsettled.select("text", *document_key(), F.col(marks)["differs"], others)
     windows = _compare(map_blocks(unsettled, lambda *columns: cover.windows_around(*columns[:-1]), PLACES))
 
     windows = windows.select(*DOCUMENT_KEY, F.col("equal").alias("windows"))

@@ -51,7 +51,7 @@ def test_equals_comparing_every_window(spark, width, partitions):
 
 def test_null_and_reused_ids_and_clashing_columns(spark):
     rows = [(None, "a b c"), (None, "x a b"), (1, "p q r"), (1, "p q r"), (1, "s t u"), (None, None)]
-    clashing = dict.fromkeys(["document", "version", "n_words", "differs", "key"], F.lit("mine"))
+    clashing = dict.fromkeys(["document", "version", "n_words", "differs", "key", "with.dot"], F.lit("mine"))
     cut = remove_repeated_passages(frame(spark, "doc_id bigint, text string", rows).withColumns(clashing), window=2)
     left = [(None, " c", 3), (None, "x ", 3), (1, "", 3), (1, "", 3), (1, "s t u", 3), (None, None, 0)]
     assert_same_rows(cut.select("doc_id", "kept_text", "n_words", "document"), [(*row, "mine") for row in left])
