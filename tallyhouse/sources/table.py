@@ -233,10 +233,17 @@ class Table:
 
         A stream that is behind still needs the appends among them.
         """
-        changes = self._changes()
-        last = max((change.number for change in changes if change.kind != APPEND), default=0)
-        needed = {folder.number for folder in self.as_of(last - 1).folders()}
-        return [c.path for c in changes if c.number < last - 1 and c.number not in needed]
+        last = max((change.number for change in self._changes() if change.kind != APPEND), default=1)
+        earlier = self.as_of(last - 1)
+        changes, needed, spent = earlier._changes(), {folder.number for folder in earlier.folders()}, {}
+        fresh_start = max((change.number for change in changes if change.kind == REPLACE), default=0)
+        for change, names in changes.items():
+            # Without its marks, whatever a change took over would count again unless that goes too.
+            taken = {int(name.removeprefix(_TOOK_OVER).split(".")[0]) for name in names if name.startswith(_TOOK_OVER)}
+            unused = change.number not in {*needed, fresh_start} and taken <= {*spent, change.number}
+            if change.number < fresh_start or unused:
+                spent[change.number] = change.path
+        return list(spent.values())
 
     def _attempts(self) -> list[Folder]:
         return [Folder.of_change(entry.path) for entry in files.find(self.spark, self.path, "change=*")]
@@ -285,8 +292,8 @@ class Table:
             folders, baseline = self._current()
             taken = [folder.name for folder in folders] + [_BASELINE] * bool(baseline)
         if self.part:
-            rows = rows.unionByName(empty_frame(self.spark, self.schema), allowMissingColumns=True)
-            rows = rows.withColumn(PART, F.expr(self.part))
+            absent = {c.name: F.lit(None).cast(c.dataType) for c in self.schema if c.name not in rows.columns}
+            rows = rows.withColumns(absent).withColumn(PART, F.expr(self.part))
         in_parts = PART in rows.columns and PART not in self.schema.names
         with temporary_folder(self.spark, self.path) as work:
             written = files.join(work, "rows")

@@ -43,6 +43,18 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
     assert [path.rpartition("-")[2] for path in table.superseded()] == ["append"]
 
 
+def test_a_rewrite_takes_over_only_the_chosen_parts_and_retention_revives_nothing(spark, table):
+    def in_parts(start, stop):
+        return spark.range(start, stop).selectExpr("id", "IF(id % 2 = 0, 'even', 'odd') AS part")
+
+    table.append(in_parts(0, 2))
+    table.append(in_parts(3, 4))
+    for odd in (in_parts(5, 6), in_parts(7, 8), in_parts(0, 0)):
+        table.only(lambda folder: folder.part == "odd").rewrite(odd)
+    assert (ids(table.as_of(4)), ids(table)) == ([0, 7], [0])
+    assert [path.rpartition("=")[2] for path in table.superseded()] == ["0000000002-append"]
+
+
 def test_an_unfinished_write_is_invisible_and_does_not_block_the_next(spark, table):
     table.append(spark.range(1))
     table.replace(spark.range(5, 6))
