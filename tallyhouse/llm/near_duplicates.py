@@ -5,7 +5,7 @@
    a band are in one circle, and a node is in at most as many circles as there are bands.
 3. Circles are cut into blocks of bounded size. A task compares one block and its leader, and emits only a spanning
    link per node. That settles all but very large circles, and those too if their members are truly alike.
-4. In a large circle that still spans several classes, members with too many shingles of their own to have any partner
+4. In a large circle that still spans several classes, members with too many shingles that no other class has
    are ruled out exactly. The others outside its main class meet every block of the circle, in tiles.
 
 No pairs are emitted and no bucket is capped.
@@ -17,10 +17,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import RangeHasher, bounds_of, mix, owners, ranges, row_sums, run_starts
+from tallyhouse.llm.arrays import RangeHasher, bounds_of, mix, owners, ranges, row_sums, run_starts, to_lists
 from tallyhouse.llm.blocks import map_blocks, with_block_results
 from tallyhouse.llm.frames import stored
 from tallyhouse.llm.set_sketch import SetSketch
@@ -75,11 +75,15 @@ class Matcher:
         fingerprint = [row_sums(values, bounds_of(sizes)).view(np.int64) for values in (hashes, mix(hashes))]
         return [sizes, *fingerprint, [row.tobytes() for row in self.sketch.registers(hashes, sizes)]]
 
-    def holders(self, texts: pa.Array, nodes: pa.Array) -> list:
-        """Per shingle of a block: one node that holds it, and how many texts do."""
+    def holders(self, texts: pa.Array, nodes: pa.Array, components: pa.Array) -> list:
+        """Per shingle of a block: the least and greatest class that holds it and, if that is one class, its nodes."""
         hashes, sizes = self.shingle_sets(texts)
-        shingles, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-        return [shingles.view(np.int64), nodes.to_numpy()[owners(sizes)[first]], counts]
+        order = np.argsort(hashes)
+        row, starts = owners(sizes)[order], np.flatnonzero(run_starts(hashes[order]))
+        low, high = [extreme.reduceat(components.to_numpy()[row], starts) for extreme in (np.minimum, np.maximum)]
+        listed = np.diff(np.append(starts, len(row))) * (low == high)
+        held_by = to_lists(nodes.to_numpy()[row[ranges(starts, listed)]], bounds_of(listed))
+        return [hashes[order[starts]].view(np.int64), low, high, held_by]
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Merge the classes of a tile's linked texts. Gives one link ``(a, b)`` per class that joins a lesser one."""
@@ -200,15 +204,18 @@ def _settle_large_circles(
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
-    """The members that could reach the threshold with another member of their circle.
+    """The members that could reach the threshold with a member of another class in their circle.
 
-    Shingles that no other text holds are in no intersection, and a partner adds to the union at least its own such
-    shingles, or what it has beyond the member's shared ones.
+    Shingles that are private to a member's class are in no such intersection, and a partner adds to the union at
+    least its own private shingles, or what it has beyond the member's shared ones.
     """
-    involved = texts.join(members, "node", "left_semi").select("text", "node")
-    held = map_blocks(involved, matcher.holders, "shingle bigint, node bigint, texts bigint")
-    shingles = held.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("texts").alias("texts"))
-    private = shingles.where("texts = 1").groupBy("node").agg(F.count("*").alias("private"))
+    involved = texts.join(members.select("node", "component").distinct(), "node").select("text", "node", "component")
+    held = map_blocks(involved, matcher.holders, "shingle bigint, low bigint, high bigint, nodes array<bigint>")
+    # A shingle has one row per block, however many texts hold it.
+    everywhere = Window.partitionBy("shingle")
+    held = held.withColumn("is_private", F.min("low").over(everywhere) == F.max("high").over(everywhere))
+    private = held.where("is_private").select(F.explode("nodes").alias("node"))
+    private = private.groupBy("node").agg(F.count("*").alias("private"))
     # The counts of different texts under one ID would add up, and so bound nothing.
     private = private.join(involved.groupBy("node").count().where("count = 1"), "node", "left_semi")
     members = stored(members.join(private, "node", "left").fillna({"private": 0}))

@@ -1,10 +1,12 @@
 from itertools import combinations
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.near_duplicates import Matcher, drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.set_sketch import SetSketch
 from tests.llm.support import ODD_TEXTS, documents, folded, prose, spaced_words, windows
@@ -59,6 +61,17 @@ def test_equals_comparing_every_pair(spark, no_broadcast, block_bytes):
     assert_same_rows(found, classes_by_hand(texts, 85))
 
 
+def test_two_large_families_that_share_buckets_are_told_apart_without_tiles(spark):
+    draw = Random(2)
+    common = prose(draw, 240)
+    bases = [common + prose(draw, 40) for _ in range(2)]
+    docs = documents(spark, [" ".join([*bases[number % 2], f"copy{number}"]) for number in range(600)])
+    with mock.patch.object(near_duplicates, "_tiles_of_strays", wraps=near_duplicates._tiles_of_strays) as tiling:
+        found = near_duplicate_classes(docs, Matcher(threshold=0.85), block_bytes=200_000)
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 300), (1, 300)])
+    assert tiling.call_args.args[0].isEmpty()
+
+
 def test_null_and_reused_ids_and_clashing_columns(spark):
     rows = [(None, "a b"), (5, "a b"), (5, "a b"), (7, "A B"), (7, "c d"), (8, "c d"), (9, None)]
     clashing = dict.fromkeys(["node", "kept", "component", "weight"], F.lit("mine"))
