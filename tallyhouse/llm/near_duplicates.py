@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import RangeHasher, bounds_of, mix, owners, ranges, row_sums, run_starts, to_lists
 from tallyhouse.llm.blocks import map_blocks, with_block_results
 from tallyhouse.llm.frames import stored
+from tallyhouse.llm.screening import screened
 from tallyhouse.llm.set_sketch import SetSketch
 from tallyhouse.llm.words import SPACED_FOLDED, Words
 from tallyhouse.operators.graph import connected_components
@@ -138,7 +139,7 @@ def near_duplicate_classes(docs: DataFrame, matcher: Matcher = Matcher(), block_
     copies = lookup(linkable.select(*FINGERPRINT, F.col("node").alias("a")), originals, FINGERPRINT, "a", "inner")
 
     circles = stored(_circles(nodes, matcher))
-    texts = stored(texts.join(circles, "node", "left_semi").distinct())
+    texts = stored(screened(texts, circles, "node").join(circles, "node", "left_semi").distinct())
     sizes = circles.groupBy("leader").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
     large = stored(sizes.where(F.col("blocks") > 1))
     links = _link(_blocks_with_leader(circles, large), texts, matcher)
@@ -175,7 +176,7 @@ def _circles(nodes: DataFrame, matcher: Matcher) -> DataFrame:
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"), used)
     salts = F.filter(F.sequence(F.lit(0), F.lit(BUCKET_SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
     leaders = stored(buckets.where("leader < last").select("bucket", F.explode(salts).alias("salt"), "leader"))
-    return members.join(leaders, ["bucket", "salt"]).select("leader", *details).distinct()
+    return screened(members, leaders, "bucket").join(leaders, ["bucket", "salt"]).select("leader", *details).distinct()
 
 
 def _blocks_with_leader(circles: DataFrame, large: DataFrame) -> DataFrame:
