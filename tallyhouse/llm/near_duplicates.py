@@ -56,6 +56,11 @@ class Matcher:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, so that a pair right at it is linked."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @property
     def band_width(self) -> int:
         return self.sketch.band_width(self.threshold, self.miss_rate)
@@ -91,8 +96,7 @@ class Matcher:
         hashes, sizes = self.shingle_sets(tile["text"].combine_chunks())
         registers, bounds, width = self.sketch.registers(hashes, sizes), bounds_of(sizes), self.band_width
         shingles, held = np.unique(hashes, return_inverse=True)[1], np.zeros(len(hashes), np.int32)
-        least = Fraction(str(self.threshold))
-        error = math.sqrt(self.threshold * (1 - self.threshold) / self.sketch.size)
+        least, error = self.ratio, math.sqrt(self.threshold * (1 - self.threshold) / self.sketch.size)
 
         before = tile["component"].to_numpy()
         after = before.copy()
@@ -118,7 +122,7 @@ class Matcher:
 
 
 def near_duplicate_classes(docs: DataFrame, matcher: Matcher = Matcher(), block_bytes: int = 4 << 20) -> DataFrame:
-    """For each row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """For each row of an integer ``doc_id`` and ``text``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are separated by ASCII white space, with A-Z folded; a text with fewer words than a shingle is one shingle.
     ``component_id`` is the least ID that links lead to, and ``kept`` marks the document that has it. ``block_bytes``
@@ -224,9 +228,8 @@ def _able_to_link(members: DataFrame, texts: DataFrame, matcher: Matcher) -> Dat
     least = members.groupBy("leader").agg(F.min("n_shingles").alias("smallest"), F.min("private").alias("plainest"))
     shared = F.col("n_shingles") - F.col("private")
     union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, "plainest")
-    needed = Fraction(str(matcher.threshold))
     bounded = lookup(members, stored(least), ["leader"], spread="node", how="inner")
-    able = bounded.where(shared * needed.denominator >= union * needed.numerator)
+    able = bounded.where(shared * matcher.ratio.denominator >= union * matcher.ratio.numerator)
     return able.select("leader", "node", "component", "weight")
 
 
