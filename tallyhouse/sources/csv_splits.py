@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.scratch import materialize
-from tallyhouse.session import travels_with_tasks
+from tallyhouse.session import small_frame, travels_with_tasks
 
 travels_with_tasks(__name__)
 
@@ -79,7 +79,7 @@ def record_chunks(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
     fragments = _map_splits(affected, partial(_fragments, places), _FRAGMENT).groupBy("file", "record_no")
     joined = materialize(fragments.agg(F.array_join(in_order, "").alias("record"), F.count("*").alias("parts")))
     headers |= dict(joined.where("record_no = 0").select("file", F.col("record").cast("binary")).collect())
-    header_table = spark.createDataFrame(pa.table([list(headers), list(headers.values())], ["file", "header"]))
+    header_table = small_frame(spark, headers.items(), StructType.fromDDL("file string, header binary"))
     crossing = joined.where("parts > 1").join(header_table, "file")
     crossing = crossing.select("file", F.col("header").cast("string"), "record_no", F.array("record"))
     return _map_splits(lines, partial(_whole_records, places, headers), _CHUNK).union(crossing)
