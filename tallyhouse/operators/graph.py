@@ -6,8 +6,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fits_broadcast, lookup, sized
-from tallyhouse.scratch import materialize
+from tallyhouse.operators.joins import fits_broadcast, lookup
+from tallyhouse.scratch import materialize, materialize_compactly
 
 ORDERED_PASSES = 3
 
@@ -19,22 +19,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     label of the neighbour, or itself, with the least hash, and links within a label disappear.
     The first passes take the least node instead, which settles at once the stars that most callers supply.
     """
-    links = materialize(links.select("a", "b"))
+    links = materialize_compactly(links.select("a", "b"))
     labels = None
     for attempt in count():
-        adopted = materialize(_adopt_labels(links, attempt))
+        adopted = materialize_compactly(_adopt_labels(links, attempt))
         if labels is None:
             labels = adopted
         else:
             labels = _relabel(labels, "label", adopted, spread="node")
             # A salted lookup mentions its input twice, so a chain of them would double the plan with each pass.
-            labels = labels if fits_broadcast(adopted) else materialize(labels)
+            labels = labels if fits_broadcast(adopted) else materialize_compactly(labels)
         moved = _relabel(_relabel(links, "a", adopted, spread="b"), "b", adopted, spread="a")
-        between = moved.where(F.col("a") != F.col("b"))
-        links = materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        between = moved.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        links = materialize_compactly(between.distinct())
         if links.isEmpty():
             break
-    components = sized(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    components = components if fits_broadcast(components) else materialize_compactly(components)
     return lookup(labels, components, ["label"], spread="node", how="inner").drop("label")
 
 

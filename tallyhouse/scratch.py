@@ -49,6 +49,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """``materialize`` into no more files than the input has splits, or than keep every core busy twice over.
+
+    A job of many steps would otherwise write a file per shuffle partition for each of its small tables.
+    """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+    splits = input_bytes // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() + leaves.size()
+    return materialize(rows.coalesce(min(max(splits, 2 * spark.sparkContext.defaultParallelism), 2**31 - 1)))
+
+
 def materialize_counting(rows: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
     """``materialize``, with counts that are taken from the few stored columns they need.
 
