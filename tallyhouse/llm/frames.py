@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize_compactly
 
 DOCUMENT_KEY = ["document", "version"]
 
@@ -18,7 +18,7 @@ def stored(rows: DataFrame) -> DataFrame:
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, True)
     try:
-        return materialize(rows)
+        return materialize_compactly(rows)
     finally:
         settings.set(SHUFFLE_CLEANUP, before)
 
