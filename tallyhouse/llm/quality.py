@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import DOCUMENT_KEY, document_key, stored, unused_name, with_document_results
 from tallyhouse.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from tallyhouse.llm.screening import might_occur
 from tallyhouse.llm.words import SPACED
 from tallyhouse.operators.joins import lookup
 
@@ -62,9 +63,11 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that ``assess_quality`` keeps, with all their columns."""
-    rejected = _verdicts(docs, rules).where(~F.col("kept")).select(*DOCUMENT_KEY, "kept")
-    return with_document_results(docs, stored(rejected.distinct()), unused_name(), how="left_anti")
+    """The rows of ``docs`` that ``assess_quality`` keeps, with all their columns. Most pass without a shuffle."""
+    rejected = stored(_verdicts(docs, rules).where(~F.col("kept")).select(*DOCUMENT_KEY, "kept").distinct())
+    suspect = might_occur(document_key()[0], rejected, DOCUMENT_KEY[0])
+    cleared = with_document_results(docs.where(suspect), rejected, unused_name(), how="left_anti")
+    return docs.where(~suspect).union(cleared)
 
 
 def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:

@@ -1,31 +1,39 @@
 """Keeping rows that cannot match out of a join's shuffle."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import to_lists
+from tallyhouse.llm.frames import stored
 
 KEYS_PER_WORD = 4
 
-# The filter travels with the tasks, so it has at most this many 64-bit words, 16 MB, however many keys there are.
-MAX_WORDS = 1 << 21
+# The filter travels with the tasks, so it has at most this many 64-bit words, 8 MB, however many keys there are.
+MAX_WORDS = 1 << 20
 
 
 def screened(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """All rows whose ``column`` occurs in ``keys``, and a few others, by a Bloom filter of bounded size.
+    """All rows whose ``column`` occurs in ``keys``, and a few others."""
+    return rows.where(might_occur(F.col(column), keys, column))
+
+
+def might_occur(value: Column, keys: DataFrame, column: str) -> Column:
+    """True for every value in that column of ``keys``, and for a few others, by a Bloom filter of bounded size.
 
     The filter lets more through as the keys outgrow it, and is left out once it would stop next to nothing.
     """
     count = keys.count()
     if count > 64 * MAX_WORDS:
-        return rows
+        return F.lit(True)
     size = min(count // KEYS_PER_WORD + 1, MAX_WORDS)
-    word = F.pmod(F.xxhash64(column), F.lit(size)).cast("int")
-    mask = F.expr(f"shiftleft(1L, hash({column}) & 63) | shiftleft(1L, shiftright(hash({column}), 6) & 63)")
-    places, bits = keys.groupBy(word).agg(F.bit_or(mask)).toArrow().columns
-    words = np.zeros(size, np.int64)
-    words[places.to_numpy()] = bits.to_numpy()
-    table = rows.sparkSession.createDataFrame(pa.table({"words": to_lists(words, np.array([0, size]))}))
-    return rows.where(F.get(table.scalar(), word).bitwiseAND(mask) == mask)
+    word, mask = _word_and_mask(F.col(column), size)
+    blank = keys.sparkSession.range(size).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
+    words = blank.union(keys.select(word, mask)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    table = stored(words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words")))
+    word, mask = _word_and_mask(value, size)
+    return F.get(table.scalar(), word).bitwiseAND(mask) == mask
+
+
+def _word_and_mask(value: Column, size: int) -> tuple[Column, Column]:
+    one, choices = F.lit(1).cast("bigint"), F.hash(value)
+    first, second = [F.call_function("shiftleft", one, F.shiftright(choices, bits).bitwiseAND(63)) for bits in (0, 6)]
+    return F.pmod(F.xxhash64(value), F.lit(size)).cast("int"), first.bitwiseOR(second)
