@@ -23,6 +23,11 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def handed_on(rows: DataFrame) -> DataFrame:
+    """Shuffle the small result of a heavy step, so that storing it in few files does not take the step's tasks away."""
+    return rows.repartition(*rows.columns)
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with the caller's."""
     return f"_{uuid.uuid4().hex}"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import RangeHasher, bounds_of, mix, owners, ranges, row_sums, run_starts, to_lists
 from tallyhouse.llm.blocks import map_blocks, with_block_results
-from tallyhouse.llm.frames import stored
+from tallyhouse.llm.frames import handed_on, stored
 from tallyhouse.llm.screening import screened
 from tallyhouse.llm.set_sketch import SetSketch
 from tallyhouse.llm.words import SPACED_FOLDED, Words
@@ -179,7 +179,8 @@ def _circles(nodes: DataFrame, matcher: Matcher) -> DataFrame:
     used = F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"), used)
     salts = F.filter(F.sequence(F.lit(0), F.lit(BUCKET_SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
-    leaders = stored(buckets.where("leader < last").select("bucket", F.explode(salts).alias("salt"), "leader"))
+    shared = handed_on(buckets.where("leader < last").drop("last"))
+    leaders = stored(shared.select("bucket", F.explode(salts).alias("salt"), "leader"))
     return screened(members, leaders, "bucket").join(leaders, ["bucket", "salt"]).select("leader", *details).distinct()
 
 
@@ -255,7 +256,8 @@ def _deal(blocks: Column) -> Column:
 
 def _link(tiles: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     filled = tiles.join(texts, "node").select("leader", "tile", "component", "text")
-    return filled.groupBy("leader", "tile").applyInArrow(lambda tile: matcher.link(tile), "a bigint, b bigint")
+    links = filled.groupBy("leader", "tile").applyInArrow(lambda tile: matcher.link(tile), "a bigint, b bigint")
+    return handed_on(links)
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
