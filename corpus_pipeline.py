@@ -4,12 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 the stage before it kept. All but the last return the columns of ``documents``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_pairs import BytePairCodec, decode_tokens, encode_texts
 from tallyhouse.llm.decontamination import decontaminate
-from tallyhouse.llm.frames import stored
+from tallyhouse.llm.frames import stored_step
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.queries import read_table
@@ -58,10 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
+    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read back.
+
+    A stage's working tables are released as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = stored_step(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
 
 

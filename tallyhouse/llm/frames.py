@@ -1,11 +1,14 @@
 """DataFrame helpers that the text operators share."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize_compactly
+from tallyhouse import files
+from tallyhouse.scratch import materialize_compactly, scratch_folder, scratch_scope
 
 DOCUMENT_KEY = ["document", "version"]
 
@@ -14,13 +17,18 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, release the shuffle files behind them, and read them back."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, True)
-    try:
+    with _shuffles_released(rows.sparkSession):
         return materialize_compactly(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+
+
+def stored_step(spark: SparkSession, name: str, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``step`` in a new folder named after it, and release the tables that it stored on its way."""
+    folder = scratch_folder(spark, name)
+    with scratch_scope(spark):
+        rows = step()
+        with _shuffles_released(spark):
+            rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
 def handed_on(rows: DataFrame) -> DataFrame:
@@ -50,3 +58,13 @@ def with_document_results(docs: DataFrame, results: DataFrame, name: str, how: s
     values = F.struct(*[column for column in results.columns if column not in DOCUMENT_KEY])
     packed = results.select(*DOCUMENT_KEY, values).toDF(*key, name)
     return docs.withColumns(dict(zip(key, document_key()))).join(packed, key, how).drop(*key)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)

@@ -1,9 +1,11 @@
+from pathlib import Path
 from random import Random
 
 import numpy as np
 
 import corpus_pipeline
 from tallyhouse.llm.byte_pairs import BytePairCodec
+from tallyhouse.scratch import scratch_folder, scratch_scope
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, prose
 from tests.support import frame
 
@@ -47,5 +49,13 @@ def test_each_stage_takes_odd_rows(spark, tmp_path):
     assert all(result.dtypes == docs.drop("kept").dtypes for result in results[:-1])
 
 
+def test_only_the_results_of_the_stages_stay_in_the_checkpoint_folder(spark, tmp_path):
+    folder = write_inputs(spark, tmp_path, [(1, " ".join(prose(Random(16), 50)))], [])
+    with scratch_scope(spark):
+        assert [row.doc_id for row in corpus_pipeline.run(spark, folder).collect()] == [1]
+        left = [path.name.split("-")[0] for path in Path(scratch_folder(spark, "any")).parent.iterdir()]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [])).collect() == []
