@@ -204,9 +204,11 @@ def _settle_large_circles(
     links = stored(_link(_tiles_of_strays(members, block_bytes), texts, matcher))
     if links.isEmpty():
         return classes
-    merged = stored(connected_components(links).select("node", "component").toDF("component", "merged"))
-    relabelled = lookup(classes, merged, ["component"], spread="node")
-    return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
+    merged = stored(connected_components(links).select("node", "component"))
+    relabelled = lookup(classes, merged.toDF("component", "merged"), ["component"], spread="node")
+    # A node whose first link comes from a tile is not among the earlier classes.
+    newly_linked = merged.join(classes, "node", "left_anti")
+    return relabelled.select("node", F.coalesce("merged", "component").alias("component")).union(newly_linked)
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:

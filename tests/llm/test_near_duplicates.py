@@ -61,6 +61,15 @@ def test_equals_comparing_every_pair(spark, no_broadcast, block_bytes):
     assert_same_rows(found, classes_by_hand(texts, 85))
 
 
+def test_copies_that_resemble_only_their_original_join_it_across_blocks(spark):
+    draw = Random(3)
+    original = prose(draw, 150)
+    # The original has the greatest ID, so it leads no bucket and most copies meet it only in a tile.
+    texts = [" ".join(words) for words in [*(edited(draw, original, 2) for _ in range(60)), original]]
+    found = near_duplicate_classes(documents(spark, texts), Matcher(threshold=0.85), block_bytes=20_000)
+    assert_same_rows(found, classes_by_hand(texts, 85))
+
+
 def test_two_large_families_that_share_buckets_are_told_apart_without_tiles(spark):
     draw = Random(2)
     common = prose(draw, 240)
