@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import RangeHasher, bounds_of, mix, owners, ranges, row_sums, run_starts, to_lists
 from tallyhouse.llm.blocks import map_blocks, with_block_results
 from tallyhouse.llm.frames import handed_on, stored
-from tallyhouse.llm.screening import screened
+from tallyhouse.llm.screening import might_occur, screened
 from tallyhouse.llm.set_sketch import SetSketch
 from tallyhouse.llm.words import SPACED_FOLDED, Words
 from tallyhouse.operators.graph import connected_components
@@ -162,9 +162,15 @@ def near_duplicate_classes(docs: DataFrame, matcher: Matcher = Matcher(), block_
 
 
 def drop_near_duplicates(docs: DataFrame, matcher: Matcher = Matcher()) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicate_classes`` keeps, with all their columns; a repeated row stays once."""
-    dropped = near_duplicate_classes(docs, matcher).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    """The rows of ``docs`` that ``near_duplicate_classes`` keeps, with all their columns; a repeated row stays once.
+
+    Most rows that are kept and have an ID of their own pass without a shuffle.
+    """
+    verdicts = near_duplicate_classes(docs, matcher).groupBy("doc_id", "kept").count()
+    affected = stored(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    suspect = might_occur(F.col("doc_id").cast("bigint"), affected, "doc_id")
+    cleared = docs.where(suspect).join(affected.where(~F.col("kept")), "doc_id", "left_anti")
+    return docs.where(~suspect).unionByName(cleared.dropDuplicates(["doc_id", "text"]))
 
 
 def _circles(nodes: DataFrame, matcher: Matcher) -> DataFrame:

@@ -90,5 +90,14 @@ def test_null_and_reused_ids_and_clashing_columns(spark):
     assert_same_rows(kept.select("doc_id", "kept"), [(None, "mine"), (5, "mine"), (9, "mine")])
 
 
+def test_dropping_keeps_the_column_order_and_one_of_each_repeated_row(spark):
+    alone = [(f"text {number}", number, "mine") for number in range(50)]
+    repeated = [("no id", None, "mine"), (None, None, "mine"), ("", 50, "mine")]
+    docs = frame(spark, "text string, doc_id int, `a.count` string", [*alone, *repeated * 2, ("TEXT 7", 51, "mine")])
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept, alone + repeated)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
