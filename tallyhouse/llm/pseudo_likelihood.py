@@ -3,6 +3,8 @@
 Words are counted over the whole corpus. The commonest are tokens of the network; the others share tokens by their
 first and last letters, and split a shared token's probability by their counts. The network then trains on every word
 of the corpus: each task takes Adagrad steps on its own texts, and Spark averages the weights several times per pass.
+
+Tasks carry the counts of the commonest words only. All other counts stay in a Spark table and are joined to the texts.
 """
 
 from collections.abc import Iterator
@@ -15,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import row_sums
+from tallyhouse.llm.arrays import owners, row_sums, run_starts
 from tallyhouse.llm.blocks import map_blocks, map_partitions, with_block_results
-from tallyhouse.llm.frames import stored
+from tallyhouse.llm.frames import DOCUMENT_KEY, document_key, stored, unused_name, with_document_results
 from tallyhouse.llm.window_network import WindowNetwork
 from tallyhouse.llm.words import SPACED, Words
 
@@ -31,28 +33,37 @@ UNSEEN_COUNT = 0.5
 class Vocabulary:
     """Word ``hashes`` by falling ``counts``, of which the first ``own_tokens`` have a token to themselves.
 
-    Per token, ``totals`` counts all its words and ``rare_counts`` is the mean count of those that are not listed.
+    Per token, ``totals`` counts all its words, listed or not.
     """
 
     hashes: pd.Index
     counts: np.ndarray
     own_tokens: int
     totals: np.ndarray
-    rare_counts: np.ndarray
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The token of each word, and the word's share of that token."""
+        """The token of each word, and the word's share of that token. One that is not listed counts as unseen."""
         rank = self.hashes.get_indexer(words.hashes().view(np.int64))
         shared = _shared_tokens(words, self.own_tokens, len(self.totals))
         tokens = np.where((rank >= 0) & (rank < self.own_tokens), rank, shared)
-        counts = self.rare_counts[tokens]
+        counts = np.full(len(tokens), UNSEEN_COUNT)
         counts[rank >= 0] = self.counts[rank[rank >= 0]]
         return tokens, counts / self.totals[tokens]
 
+    def unlisted_uses(self, texts: pa.Array, *keys: pa.Array) -> list[np.ndarray | pa.Array]:
+        """One row per text and word that is not listed: the text's keys, the word's hash and its uses in the text."""
+        words = Words(texts, SPACED)
+        hashes = words.hashes().view(np.int64)
+        unlisted = np.flatnonzero(self.hashes.get_indexer(hashes) < 0)
+        unlisted = unlisted[np.argsort(hashes[unlisted], kind="stable")]
+        text, hashes = owners(words.counts)[unlisted], hashes[unlisted]
+        starts = np.flatnonzero(run_starts(hashes, text))
+        return [*[key.take(text[starts]) for key in keys], hashes[starts], np.diff(starts, append=len(hashes))]
+
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A vocabulary and the weights of a network over its tokens."""
+class TokenModel:
+    """What tasks carry: a vocabulary and the weights of a network over its tokens."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
@@ -85,6 +96,16 @@ class MaskedModel:
             yield [np.arange(len(weights), dtype=np.int32), weights, squares, np.full(len(weights), float(seen))]
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """The parts of a ``TokenModel``, and the ``word`` hash and ``corpus_uses`` of every word that it does not list."""
+
+    vocabulary: Vocabulary
+    network: WindowNetwork
+    weights: np.ndarray
+    unlisted: DataFrame
+
+
 def train_masked_model(
     docs: DataFrame,
     network: WindowNetwork = WindowNetwork(),
@@ -95,13 +116,14 @@ def train_masked_model(
 ) -> MaskedModel:
     """Train on every ``text``, whose words are separated by ASCII white space and taken as they are.
 
-    The model lists the counts of up to ``listed_words`` words; rarer ones get the mean count of their kind. Null and
-    empty texts teach nothing, repeated rows each count, and an empty table gives a uniform model. The weights depend
-    on how the table is partitioned, but not on whether a task had to be run again.
+    Every word keeps its exact count. Up to ``listed_words`` counts are held in memory, but always those of the words
+    with a token to themselves; the others are stored in the shared checkpoint folder, which must outlive the model.
+    Null and empty texts teach nothing, repeated rows each count, and an empty table gives a uniform model. The weights
+    depend on how the table is partitioned, but not on ``listed_words`` or on whether a task had to be run again.
     """
     texts = docs.select("text")
-    vocabulary = _count_words(texts, network.tokens, listed_words)
-    model = MaskedModel(vocabulary, network, network.initial_weights(vocabulary.totals))
+    vocabulary, unlisted = _count_words(texts, network.tokens, listed_words)
+    model = TokenModel(vocabulary, network, network.initial_weights(vocabulary.totals))
     squares = np.ones_like(model.weights)
     for step in range(epochs * averages_per_epoch):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(averages_per_epoch)) == step % averages_per_epoch)
@@ -111,20 +133,37 @@ def train_masked_model(
         averaged = trained.groupBy("number").agg(*means).toArrow().sort_by("number")
         if len(averaged):
             model, squares = replace(model, weights=averaged["weight"].to_numpy()), averaged["square"].to_numpy()
-    return model
+    return MaskedModel(vocabulary, network, model.weights, unlisted)
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_words``, ``log_likelihood`` (natural, summed over the whole ``text``) and ``pseudo_perplexity``.
 
     A null or wordless text has log likelihood 0 and a null perplexity. Columns of the three names are replaced. Each
-    row is scored on its own, so repeated rows tie and nulls in other columns make no difference.
+    row is scored on its own, so repeated rows tie and nulls in other columns make no difference. ``docs`` is read twice.
     """
-    scored = with_block_results(docs, model.score, "n_words bigint, log_likelihood double")
+    if "doc_id" not in map(str.lower, docs.columns):
+        return score_pseudo_likelihood(docs.withColumn("doc_id", F.lit(None)), model).drop("doc_id")
+    in_tasks, found = TokenModel(model.vocabulary, model.network, model.weights), unused_name()
+    scored = with_block_results(docs, in_tasks.score, "n_words bigint, log_likelihood double")
+    scored = with_document_results(scored, _unlisted_gains(docs, model), found)
+    gain = F.coalesce(F.col(found)["gain"], F.lit(0.0))
+    scored = scored.withColumn("log_likelihood", F.col("log_likelihood") + gain).drop(found)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
 
-def _count_words(texts: DataFrame, tokens: int, listed_words: int) -> Vocabulary:
+def _unlisted_gains(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per ``document_key``, the ``gain`` in log likelihood when unlisted words, scored as unseen, get their counts."""
+    schema = "document bigint, version int, word bigint, uses bigint"
+    uses = map_blocks(docs.select("text", *document_key()), model.vocabulary.unlisted_uses, schema)
+    # Repeated rows have one key, under which each word must count once.
+    counted = uses.join(model.unlisted, "word").repartition(*DOCUMENT_KEY).distinct()
+    # Decimals add up alike in any order, so equal texts tie exactly.
+    gain = (F.col("uses") * F.log(F.col("corpus_uses") / UNSEEN_COUNT)).cast("decimal(28, 15)")
+    return counted.groupBy(*DOCUMENT_KEY).agg(F.sum(gain).cast("double").alias("gain"))
+
+
+def _count_words(texts: DataFrame, tokens: int, listed_words: int) -> tuple[Vocabulary, DataFrame]:
     own_tokens = tokens * 3 // 4
 
     def count_block(block: pa.Array) -> list[np.ndarray]:
@@ -135,20 +174,23 @@ def _count_words(texts: DataFrame, tokens: int, listed_words: int) -> Vocabulary
         return [hashes, shared, np.bincount(numbers)]
 
     partial_counts = map_blocks(texts, count_block, "word bigint, token int, uses bigint", block_bytes=4 << 20)
-    counts = stored(partial_counts.groupBy("word", "token").agg(F.sum("uses").alias("uses")))
+    counts = stored(partial_counts.groupBy("word").agg(F.min("token").alias("token"), F.sum("uses").alias("uses")))
     # There are at most as many different counts as the root of twice the number of words.
     uses, kinds = _columns(counts.groupBy("uses").count().toArrow().sort_by([("uses", "descending")]))
-    rare = F.col("uses") <= int(uses[np.cumsum(kinds) > listed_words].max(initial=0))
+    cut_off = int(uses[np.cumsum(kinds) > listed_words].max(initial=0))
+    rare = F.col("uses") <= cut_off
+    if cut_off and kinds[uses > cut_off].sum() < own_tokens:
+        commonest = counts.orderBy(F.desc("uses"), "word").limit(own_tokens)
+        rare &= ~F.col("word").isin([row.word for row in commonest.collect()])
     listed = counts.where(~rare).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
     hashes, listed_tokens, listed_uses = _columns(listed)
-    rare_by_token = counts.where(rare).groupBy("token").agg(F.sum("uses"), F.count("*"))
-    token, rare_uses, rare_kinds = _columns(rare_by_token.toArrow())
+    token, rare_uses = _columns(counts.where(rare).groupBy("token").agg(F.sum("uses")).toArrow())
 
     unlisted = np.bincount(token, rare_uses, tokens) + UNSEEN_COUNT
     rank = np.arange(len(hashes))
     totals = unlisted + np.bincount(np.where(rank < own_tokens, rank, listed_tokens), listed_uses, tokens)
-    rare_counts = unlisted / (np.bincount(token, rare_kinds, tokens) + 1)
-    return Vocabulary(pd.Index(hashes), listed_uses.astype(np.float32), own_tokens, totals, rare_counts)
+    vocabulary = Vocabulary(pd.Index(hashes), listed_uses, own_tokens, totals)
+    return vocabulary, counts.where(rare).select("word", F.col("uses").alias("corpus_uses"))
 
 
 def _shared_tokens(words: Words, own_tokens: int, tokens: int) -> np.ndarray:

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ from tallyhouse.llm.pseudo_likelihood import UNSEEN_COUNT, score_pseudo_likeliho
 from tallyhouse.llm.window_network import WindowNetwork
 from tallyhouse.llm.words import SPACED, Words
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, spaced_words
+from tests.support import frame
 
 SMALL = WindowNetwork(reach=2, width=4, groups=3)
 
@@ -19,6 +21,16 @@ def weights():
     return np.random.default_rng(0).normal(0, 0.5, len(SMALL.initial_weights(np.ones(9)))).astype(np.float32)
 
 
+def exact_likelihood(model, corpus, text):
+    """The score of a text in one piece, with its words counted plainly in the corpus."""
+    counts = Counter(word for own in corpus for word in spaced_words(own))
+    words = Words(pa.array([text], pa.string()), SPACED)
+    tokens = model.vocabulary.encode(words)[0]
+    shares = [counts.get(word, UNSEEN_COUNT) for word in spaced_words(text)] / model.vocabulary.totals[tokens]
+    at_once = model.network.log_probabilities(model.weights, model.network.contexts(tokens, words.counts), tokens)
+    return (at_once + np.log(shares)).sum()
+
+
 def test_the_gradient_equals_finite_differences(weights):
     tokens, gradient = np.array([0, 8, 3, 3, 5, 1, 7]), np.empty_like(weights)
     contexts = SMALL.contexts(tokens, np.array([4, 0, 3]))
@@ -67,10 +79,35 @@ def test_every_word_is_counted_and_scored(spark):
     rows = by_id(score_pseudo_likelihood(docs, model))
     assert [row.n_words for row in rows] == counts
     assert [(row.log_likelihood, row.pseudo_perplexity) for row in rows[:3]] == [(0.0, None)] * 3
-    words = Words(pa.array(texts[-1:]), SPACED)
-    tokens, shares = model.vocabulary.encode(words)
-    at_once = model.network.log_probabilities(model.weights, model.network.contexts(tokens, words.counts), tokens)
-    assert rows[-1].log_likelihood == pytest.approx((at_once + np.log(shares)).sum())
+    assert rows[-1].log_likelihood == pytest.approx(exact_likelihood(model, texts, texts[-1]))
+
+
+def test_unlisted_words_are_scored_by_their_own_counts(spark, no_broadcast):
+    draw = Random(13)
+    corpus = [" ".join(prose(draw, 200)) for _ in range(10)]
+    model = train_masked_model(documents(spark, corpus), SMALL, listed_words=20)
+    repeats = [(0, corpus[0]), (0, corpus[1]), (None, corpus[2]), (None, corpus[2]), (None, corpus[3])]
+    given = [*enumerate(corpus), *repeats, (10, f"unseen {corpus[4]} unseen")]
+    docs = frame(spark, "doc_id bigint, text string", given)
+    for table in (docs, docs.select("text")):
+        scored = score_pseudo_likelihood(table, model)
+        assert scored.columns == [*table.columns, "n_words", "log_likelihood", "pseudo_perplexity"]
+        rows = scored.collect()
+        assert sorted(row.text for row in rows) == sorted(text for _, text in given)
+        expected = [exact_likelihood(model, corpus, row.text) for row in rows]
+        assert [row.log_likelihood for row in rows] == pytest.approx(expected)
+        assert len({(row.text, row.log_likelihood) for row in rows}) == len(corpus) + 1
+
+
+def test_scores_do_not_depend_on_how_many_words_are_listed(spark):
+    draw = Random(14)
+    docs = documents(spark, [" ".join(prose(draw, 200)) for _ in range(10)])
+
+    def scores(listed_words):
+        model = train_masked_model(docs, SMALL, listed_words=listed_words)
+        return [row.log_likelihood for row in by_id(score_pseudo_likelihood(docs, model))]
+
+    assert scores(2) == pytest.approx(scores(10_000), rel=1e-9)
 
 
 def test_an_empty_table_gives_a_uniform_model(spark):
