@@ -85,6 +85,16 @@ def listing(spark: SparkSession, folder: str) -> list[Entry]:
     return _entries(system.listStatus(location)) if system.exists(location) else []
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in ``listing``, in any order, fetched from the JVM at once instead of one by one."""
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
 def entry(spark: SparkSession, path: str) -> Entry:
     system, location = resolve(spark, path)
     if not system.exists(location):

@@ -51,3 +51,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     return micros_between(time_literal(datetime(1970, 1, 1)), time)
+
+
+def from_epoch_millis(millis: Column) -> Column:
+    return time_literal(datetime(1970, 1, 1)) + millis * F.expr("INTERVAL '0.001' SECOND")

@@ -1,6 +1,8 @@
 """Land CSV deliveries as text tables, which the audits, the feed reports and the row streams read."""
 
-from pyspark.sql import Column, DataFrame, Row
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -10,9 +12,9 @@ from tallyhouse.functions.cells import present
 from tallyhouse.functions.draws import uuid_of
 from tallyhouse.operators.joins import join_dimension
 from tallyhouse.operators.keyed import with_next_ids
+from tallyhouse.operators.ordered import running_count, scan
 from tallyhouse.schemas import ARRIVAL, DELIVERIES, schema
-from tallyhouse.scratch import materialize, scratch_scope
-from tallyhouse.session import small_frame
+from tallyhouse.scratch import materialize, materialize_compactly, scratch_scope
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -36,9 +38,11 @@ def land_deliveries(catalogue: Inbox, movements: Inbox, warehouse: Warehouse) ->
     step, plans = str(listing.version()), Table(warehouse.spark, files.join(warehouse.root, "landing"), DELIVERIES)
     resumed = step in plans.steps()
     if not resumed:
-        if not (entries := _number_new_deliveries(inboxes, listing.read())):
-            return 0
-        plans.at(step).replace(small_frame(warehouse.spark, entries, DELIVERIES).coalesce(1))
+        with scratch_scope(warehouse.spark):
+            entries = _number_new_deliveries(inboxes, listing.read())
+            if entries.isEmpty():
+                return 0
+            plans.at(step).replace(entries)
 
     plan = plans.read()
     with scratch_scope(warehouse.spark):
@@ -56,24 +60,25 @@ def landed_movements(warehouse: Warehouse) -> DataFrame:
     return listed.withColumn("movement_id", F.coalesce("movement_id", made)).select(rows.columns)
 
 
-def _number_new_deliveries(inboxes: dict[str, Inbox], listing: DataFrame) -> list[tuple]:
-    key = ["feed", "file_name", "modified_at"]
-    found = {(feed, d.name, d.arrived_at): d for feed, inbox in inboxes.items() for d in inbox.deliveries()}
-    unlisted = small_frame(listing.sparkSession, found, listing.select(key).schema).join(listing, key, "left_anti")
+def _number_new_deliveries(inboxes: dict[str, Inbox], listing: DataFrame) -> DataFrame:
+    order = ["modified_at", "file_name", "feed"]
 
-    def arrival(row: Row) -> tuple:
-        return row.modified_at, row.file_name, row.feed
+    def unlisted(feed: str, inbox: Inbox) -> DataFrame:
+        found = inbox.listing().withColumn("feed", F.lit(feed))
+        return inbox.openable_rows(materialize_compactly(found.join(listing, order, "left_anti")))
 
-    new = [row for row in sorted(unlisted.collect(), key=arrival) if inboxes[row.feed].openable([found[tuple(row)]])]
+    new = reduce(DataFrame.unionByName, [unlisted(feed, inbox) for feed, inbox in inboxes.items()])
     last = listing.agg(F.max("batch_id")).first()[0] or 0
-    return [(number, *row) for number, row in enumerate(new, start=last + 1)]
+    numbered = scan(new, [], order, batch_id=running_count())
+    return numbered.withColumn("batch_id", F.col("batch_id") + last).select(DELIVERIES.names)
 
 
 def _land(feed: str, inbox: Inbox, plan: DataFrame, warehouse: Warehouse, step: str) -> DataFrame:
     """Append the rows of a feed's planned deliveries, and return them with ``lacks_ids``."""
     contract, table = FEEDS[feed][0], warehouse.table(FEEDS[feed][1]).at(step)
-    numbers = plan.where(F.col("feed") == feed).select(F.col("file_name").alias("delivery"), "batch_id")
-    delivered = inbox.read(inbox.named(row.delivery for row in numbers.collect()), contract).drop("batch_id")
+    planned = plan.where(F.col("feed") == feed)
+    numbers = planned.select(F.col("file_name").alias("delivery"), "batch_id")
+    delivered = inbox.read(inbox.listed(planned), contract).drop("batch_id")
 
     def given(name: str) -> Column:
         return F.array_contains("original.header", name)

@@ -2,26 +2,34 @@
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 from itertools import chain
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse import files
 from tallyhouse.contracts import Contract, Field, Registry
 from tallyhouse.functions.draws import uuid_of
-from tallyhouse.schemas import ARRIVAL
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.functions.times import epoch_micros, from_epoch_millis
+from tallyhouse.schemas import ARRIVAL, BIGINT, TEXT, schema
+from tallyhouse.scratch import materialize_compactly, scratch_folder
+from tallyhouse.session import small_frame
 from tallyhouse.sources.csv_files import SUFFIX, publish_csv, read_records
 from tallyhouse.sources.csv_text import Binding
 
 log = logging.getLogger(__name__)
 
+_NAMES, _TIMES = schema(file_name=TEXT), schema(file_name=TEXT, modified_ms=BIGINT)
+_LENIENT = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "ignoreCorruptFiles": True}
+
 
 @dataclass(frozen=True)
 class Delivery(files.Entry):
@@ -89,6 +97,45 @@ class Inbox:
                 log.error("%s cannot be read: %s", delivery.path, error.java_exception.getMessage())
         return found
 
+    def listing(self) -> DataFrame:
+        """The ``file_name`` and ``modified_at`` of all ``deliveries``.
+
+        Only those for which a scan gives no row are looked up one by one: empty files, folders and hidden names.
+        """
+        names = [(name,) for name in files.names(self.spark, self.folder) if name.endswith(SUFFIX)]
+        delivered = small_frame(self.spark, names, _NAMES)
+
+        def times() -> DataFrame:
+            reader = self.spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", **_LENIENT)
+            name, time = files.relative(self.spark, self.folder, F.col("path")), F.unix_millis("modificationTime")
+            return reader.load(files.literal(str(self.folder))).select(name, time)
+
+        scanned = self._attempt(times, _TIMES) if names else small_frame(self.spark, [], _TIMES)
+        others = []
+        for (name,) in delivered.join(scanned, "file_name", "left_anti").collect():
+            with suppress(FileNotFoundError):
+                others.append((name, files.entry(self.spark, files.join(self.folder, name)).modified_ms))
+        found = scanned.join(delivered, "file_name", "left_semi").union(small_frame(self.spark, others, _TIMES))
+        return found.select("file_name", from_epoch_millis(F.col("modified_ms")).alias("modified_at"))
+
+    def listed(self, listing: DataFrame) -> list[Delivery]:
+        """The deliveries in some rows of a ``listing``, oldest first, without looking any of them up again."""
+        folder = files.qualified(self.spark, self.folder)
+        rows = sorted(listing.select("file_name", epoch_micros(F.col("modified_at"))).collect())
+        return _in_arrival_order(files.Entry(files.join(folder, name), micros // 1000) for name, micros in rows)
+
+    def openable_rows(self, listing: DataFrame) -> DataFrame:
+        """``openable`` for rows of a ``listing``. Tasks open the files; those that give no line are tried singly."""
+        paths = [files.literal(d.path) for d in self.listed(listing) if files.scannable(d.name)]
+
+        def opened() -> DataFrame:
+            read = self.spark.read.options(**_LENIENT).text(paths).select("_metadata.file_path").distinct()
+            return read.select(files.decoded(F.col("file_path")).alias("file")).select(self._delivery_of("file"))
+
+        unsure = listing.join(self._attempt(opened, _NAMES), "file_name", "left_anti") if paths else listing
+        refused = [(d.name,) for d in self.listed(unsure) if not self.openable([d])]
+        return listing.join(small_frame(self.spark, refused, _NAMES), "file_name", "left_anti")
+
     def read(self, deliveries: Sequence[Delivery], contract: Contract | Registry) -> DataFrame:
         """The deliveries' rows, in one scan, with their cells as delivered.
 
@@ -147,6 +194,14 @@ class Inbox:
     def path_of(self, name: str) -> str:
         return files.join(self.folder, name.removesuffix(SUFFIX) + SUFFIX)
 
+    def _attempt(self, scan: Callable[[], DataFrame], columns: StructType) -> DataFrame:
+        """The stored rows of a scan; none if it fails, as even a lenient one does when access to a file is denied."""
+        try:
+            return materialize_compactly(scan().toDF(*columns.names))
+        except (Py4JJavaError, PySparkException) as error:
+            log.warning("%s cannot be scanned, so its deliveries are tried one by one: %s", self.folder, error)
+            return small_frame(self.spark, [], columns)
+
     def _delivery_of(self, path: str) -> Column:
         """The name that follows the inbox folder in a file's full path."""
         return F.substring_index(files.relative(self.spark, self.folder, F.col(path)), "/", 1)

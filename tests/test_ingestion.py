@@ -4,10 +4,12 @@ import os
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse import schemas
+from tallyhouse import files, schemas
 from tallyhouse.contracts import CATALOGUE, CATALOGUE_V1, MOVEMENT_V1, Contract, Field
 from tallyhouse.plans.catalogue import CatalogueCounts, evolve_table, ingest_catalogue
 from tallyhouse.plans.cycle import run_newest_deliveries
@@ -208,6 +210,37 @@ def test_landing_resumes_although_older_files_arrived_and_notes_absent_ids(spark
     assert tuples(landed_movements(warehouse).selectExpr("batch_id", "length(movement_id)")) == [(1, 36), (2, None)]
 
 
+def test_landing_handles_singly_only_what_spark_cannot_scan(spark, catalogue, movements, warehouse):
+    plain, odd = ["a [1]+%20.csv", "b.csv", "é.csv"], [".c.csv", "_d.csv", "e:f.csv"]
+    # Read as a wall-clock time, this lies in the daylight-saving gap of the session's zone.
+    arrived = datetime(2025, 3, 30, 2, 30, 0, 125_000)
+    seconds = (arrived - datetime(1970, 1, 1)).total_seconds()
+    for name in [*plain, *odd, "notes.txt", "old/a.csv", "parts.csv/part-0.csv"]:
+        deliver(movements, name, seconds, MOVEMENTS, movement(name, 1, 1))
+    deliver(movements, "empty.csv", seconds)
+    os.utime(movements.path_of("parts"), (seconds, seconds))
+
+    with (
+        mock.patch.object(files, "probe", wraps=files.probe) as probe,
+        mock.patch.object(files, "entry", wraps=files.entry) as entry,
+    ):
+        assert [land_deliveries(catalogue, movements, warehouse) for _ in range(2)] == [8, 0]
+    assert {Path(call.args[1]).name for call in probe.call_args_list + entry.call_args_list}.isdisjoint(plain)
+
+    data, names = Dataset(spark, warehouse.root), sorted([*plain, *odd, "empty.csv", "parts.csv"])
+    listed = data.deliveries.select("batch_id", "file_name", "modified_at")
+    assert tuples(listed) == [(number, name, arrived) for number, name in enumerate(names, start=1)]
+    assert data.movement_inbox.count() == 7
+
+
+def test_a_listed_delivery_that_cannot_be_opened_is_reported_and_left_out(movements, caplog):
+    deliver(movements, "a.csv", 1, MOVEMENTS, movement("a", 1, 1))
+    listing = movements.listing()
+    vanished = listing.withColumn("file_name", F.lit("gone.csv"))
+    assert tuples(movements.openable_rows(listing.union(vanished))) == tuples(listing)
+    assert "gone.csv cannot be read" in caplog.text
+
+
 def test_a_second_run_opens_no_old_delivery_and_changes_no_table(catalogue, movements, warehouse):
     deliver(catalogue, "a.csv", 1, V1, product(2))
     deliver(movements, "a.csv", 2, MOVEMENTS, movement("a", 1, 1), movement("b", 3, 1))
