@@ -2,10 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import sum_if
 from tallyhouse.functions.times import utc_now
 from tallyhouse.operators import routing
 from tallyhouse.operators.bloom import screened_keys
@@ -27,22 +26,17 @@ def insert_strictly(delivered: DataFrame, warehouse: Warehouse, run_time: dateti
     ledger = warehouse.ledger.read()
     routed = routing.route(delivered, warehouse.products.read())
     accepted = materialize(routing.accepted(routed).select(*MOVEMENT_COLUMNS, "batch_id"))
-    claims = materialize(_claims(accepted, screened_keys(warehouse.ledger, accepted, "movement_id")))
-    shared = claims.groupBy("movement_id").count().where(F.col("count") > 1).select("movement_id")
-    contested = lookup(claims, materialize(shared), ["movement_id"], spread="batch_id", how="inner")
+    claims = materialize(_doubtful_claims(accepted, screened_keys(warehouse.ledger, accepted, "movement_id")))
     refused = materialize(claims.where("wrong").select("batch_id").distinct())
-    owners = _owners(_without(contested.select("movement_id", "batch_id"), refused))
+    owners = _owners(_without(claims.select("movement_id", "batch_id"), refused))
 
     violates = F.col("wrong") | (F.col("owner") < F.col("batch_id"))
-    tallies = (
-        lookup(claims, owners, ["movement_id"], spread="batch_id")
-        .groupBy("batch_id")
-        .agg(F.sum("rows").alias("accepted_rows"), sum_if(violates, F.col("rows")).alias("violating_rows"))
-    )
+    violating = lookup(claims, owners, ["movement_id"], spread="batch_id").where(violates)
     outcomes = materialize(
         delivered.select("batch_id")
         .distinct()
-        .join(tallies, "batch_id", "left")
+        .join(accepted.groupBy("batch_id").agg(F.count("*").alias("accepted_rows")), "batch_id", "left")
+        .join(violating.groupBy("batch_id").agg(F.sum("rows").alias("violating_rows")), "batch_id", "left")
         .fillna(0)
         .withColumn("committed", F.col("violating_rows") == 0)
     )
@@ -54,13 +48,20 @@ def insert_strictly(delivered: DataFrame, warehouse: Warehouse, run_time: dateti
     )
 
 
-def _claims(accepted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per ID and delivery: its ``rows``, and whether they are ``wrong`` whatever becomes of other deliveries."""
-    wrong = F.col("stored").isNotNull() | (F.col("rows") > 1) | (F.length("movement_id") > MAX_ID_LENGTH)
+def _doubtful_claims(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per ID and delivery: its ``rows``, and whether they are ``wrong`` whatever becomes of other deliveries.
+
+    A sound ID that only one delivery claims decides nothing and is left out, so later steps see few of the IDs.
+    """
+    claims = accepted.groupBy("movement_id", "batch_id").agg(F.count("*").alias("rows"))
+    # Stored IDs have no ``rows``. However often an ID was sent, its window holds one claim per delivery.
+    same_id = Window.partitionBy("movement_id")
+    company = {"claimants": F.count("rows").over(same_id), "stored": F.bool_or(F.isnull("rows")).over(same_id)}
+    wrong = F.col("stored") | (F.col("rows") > 1) | (F.length("movement_id") > MAX_ID_LENGTH)
     return (
-        accepted.groupBy("movement_id", "batch_id")
-        .agg(F.count("*").alias("rows"))
-        .join(stored.withColumn("stored", F.lit(True)), "movement_id", "left")
+        claims.unionByName(stored, allowMissingColumns=True)
+        .withColumns(company)
+        .where(F.isnotnull("rows") & (wrong | (F.col("claimants") > 1)))
         .select("movement_id", "batch_id", "rows", wrong.alias("wrong"))
     )
 
