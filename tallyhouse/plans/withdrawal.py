@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallyhouse.operators.joins import join_dimension
 from tallyhouse.operators.keyed import first_per_key
 from tallyhouse.operators.queue import is_pending, new_entries
 from tallyhouse.operators.upsert import add_missing_columns, upsert_products
-from tallyhouse.operators.validation import one_copy, valid_rows
+from tallyhouse.operators.validation import valid_rows
 from tallyhouse.plans.movements import append_new_movements
 from tallyhouse.schemas import ARRIVAL, MOVEMENT_COLUMNS, PRODUCTS, REPLAYED
 from tallyhouse.scratch import materialize, scratch_scope
@@ -34,6 +35,22 @@ class _History:
     products_version: int
 
 
+class State(NamedTuple):
+    """The three tables at one moment, whatever is written later."""
+
+    products: Table
+    ledger: Table
+    queue: Table
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "State":
+        return cls(*[table.as_of(table.version()) for table in (warehouse.products, warehouse.ledger, warehouse.queue)])
+
+    def without(self, other: "State") -> "State":
+        """The rows in those files that the other state does not have."""
+        return State(*map(Table.without, self, other))
+
+
 def withdraw_deliveries(
     inboxes: Mapping[str, Inbox],
     warehouse: Warehouse,
@@ -65,21 +82,26 @@ def withdraw_deliveries(
         withdrawn = history.withdrawn["movements"]
         delivered = inboxes["movements"].read([*history.kept["movements"], *withdrawn], contract).drop("original")
         delivered = delivered.withColumn("withdrawn", F.col("delivery").isin([d.name for d in withdrawn]))
-        routed = materialize(one_copy(routing.route(delivered, warehouse.products.read(), contract)))
+        routed = routing.route(delivered, warehouse.products.read(), contract)
+        remaining = F.when(F.col("valid") & ~F.col("withdrawn"), F.col("typed")).alias("typed")
+        routed = materialize(routed.select(*ARRIVAL, "withdrawn", "valid", "sku_exists", remaining))
         batches = materialize(routed.groupBy("batch_id").agg(F.bool_and("withdrawn").alias("withdrawn")))
         accepted, orphans = [route(routed.where("NOT withdrawn")) for route in (routing.accepted, routing.orphans)]
+        kept, gone = [batches.where(condition).select("batch_id") for condition in ("NOT withdrawn", "withdrawn")]
 
         ledger, queue = [with_lineage(table).with_stored_columns() for table in (warehouse.ledger, warehouse.queue)]
-        _remove(ledger, _from(batches, ledger.read()), accepted, "movement_id")
+        stale, unposted = _mismatches(_from(kept, ledger.read()), accepted, "movement_id")
+        _remove(ledger, gone, stale, "movement_id")
         # An entry that was closed stays closed, unless its delivery is withdrawn or its movement is an orphan again.
-        queued = _from(batches, queue.read())
+        queued = _from(kept, queue.read())
+        stale, unqueued = _mismatches(queued.where(is_pending()), orphans, "id")
         orphaned = queued.where(F.col("status") == REPLAYED).join(orphans, "movement_id", "left_semi")
-        _remove(queue, queued.where(is_pending() | F.col("withdrawn")), orphans, "id", also=orphaned)
-        append_new_movements(warehouse.ledger, accepted, run_time)
-        warehouse.queue.append(new_entries(orphans, warehouse.queue.read(), run_time))
+        _remove(queue, gone, stale.union(orphaned.select("id")), "id")
+        append_new_movements(warehouse.ledger, unposted, run_time)
+        warehouse.queue.append(new_entries(unqueued, warehouse.queue.read(), run_time))
 
 
-def entries(warehouse: Warehouse) -> DataFrame:
+def entries(warehouse: Warehouse | State) -> DataFrame:
     """The rows of all three tables as of now, by ``table_name`` and ``entry_key``, without load stamps."""
     products = warehouse.products.read().select(PRODUCTS.names).drop("inserted_at")
     ledger, queue = [table.read().select(MOVEMENT_COLUMNS) for table in (warehouse.ledger, warehouse.queue)]
@@ -91,11 +113,24 @@ def entries(warehouse: Warehouse) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
-def differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The ``entries`` that only one of two states holds, with their ``side``. A changed entry gives two rows."""
-    sides = before.withColumn("side", F.lit("before")).union(after.withColumn("side", F.lit("after")))
-    seen = sides.groupBy(before.columns).agg(F.min("side").alias("side"), F.max("side").alias("other"))
-    return seen.where("side = other").select(*before.columns[:2], "side", *before.columns[2:])
+def differences(before: DataFrame, after: DataFrame, shared: DataFrame | None = None) -> DataFrame:
+    """The ``entries`` that only one of two states holds, with their ``side``. A changed entry gives two rows.
+
+    Entries in files that both states have can be given once, as ``shared``, instead of on both sides. Only their
+    hashes are then shuffled, unless one looks like a difference and has to be compared with it.
+    """
+    columns = before.columns
+    # Unlike text, flags are aggregated without sorting the rows.
+    sides = before.withColumn("late", F.lit(False)).union(after.withColumn("late", F.lit(True)))
+    seen = sides.groupBy(columns).agg(F.min("late").alias("late"), F.max("late").alias("other"))
+    side = F.when(F.col("late"), "after").otherwise("before").alias("side")
+    found = seen.where("late = other").select(*columns[:2], side, *columns[2:])
+    if shared is None:
+        return found
+    found, digest = materialize(found), F.xxhash64(*columns).alias("digest")
+    alike = materialize(found.select(digest).intersect(shared.select(digest)))
+    twins = materialize(shared.select("*", digest).join(alike, "digest", "left_semi"))
+    return found.join(twins, [found[name].eqNullSafe(twins[name]) for name in columns], "left_anti")
 
 
 def _history(inboxes: Mapping[str, Inbox], log: DataFrame) -> _History | None:
@@ -123,19 +158,30 @@ def _restore_products(products: Table, version: int, valid: DataFrame, run_time:
     products.replace(restored.join(stored.select("sku", "inserted_at"), "sku", "left").select(stored.columns))
 
 
-def _from(batches: DataFrame, rows: DataFrame) -> DataFrame:
-    return join_dimension(rows, batches, "batch_id", spread="movement_id", how="inner")
+def _from(batches: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
+    return join_dimension(rows, batches, "batch_id", spread="movement_id", how=how).select(rows.columns)
 
 
-def _remove(table: Table, suspects: DataFrame, bound: DataFrame, key: str, also: DataFrame | None = None) -> None:
-    """Take out the suspects that are not the first row ``bound`` for the table with their ID.
+def _mismatches(stored: DataFrame, bound: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Compare stored rows with the first row ``bound`` for their table under each ID, in one join.
 
-    Only the folders that hold such a row are rewritten.
+    Returns the ``key`` of the stored rows that are not such a first row, and the first rows that are not stored.
     """
     compared = [*MOVEMENT_COLUMNS, "batch_id"]
-    first = first_per_key(bound.select(*compared, "row_id"), ["movement_id"], ARRIVAL)
-    stale = suspects.join(first, compared, "left_anti").select(key)
-    stale = materialize(stale if also is None else stale.union(also.select(key)))
-    if not stale.isEmpty():
-        affected = table.holding(lambda rows: rows.join(stale, key, "left_semi"))
-        affected.rewrite(affected.read().join(stale, key, "left_anti"))
+    first = first_per_key(bound, ["movement_id"], ARRIVAL).withColumn("_bound", F.lit(True))
+    held = stored.select(F.col(key).alias("_key"), *[F.col(name).alias(f"_held_{name}") for name in compared])
+    pairs = first.join(held, F.col("movement_id") == F.col("_held_movement_id"), "full")
+    same = F.struct(*compared).eqNullSafe(F.struct(*[F.col(f"_held_{name}").alias(name) for name in compared]))
+    unequal = materialize(pairs.where(~same).select("_key", *first.columns))
+    return unequal.select(F.col("_key").alias(key)).dropna(), unequal.where("_bound").select(bound.columns)
+
+
+def _remove(table: Table, batches: DataFrame, stale: DataFrame, key: str) -> None:
+    """Take out the rows of these batches, and those whose ``key`` is stale.
+
+    Only the folders that hold such a row are rewritten.
+    """
+    stale = materialize(stale)
+    affected = table.holding(lambda rows: _from(batches, rows).unionByName(rows.join(stale, key, "left_semi")))
+    if affected.folders():
+        affected.rewrite(_from(batches, affected.read(), "left_anti").join(stale, key, "left_anti"))
