@@ -2,7 +2,7 @@
 
 from tallyhouse.contracts import Contract, Registry
 from tallyhouse.operators.validation import failed, judge
-from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.scratch import materialize, materialize_compactly, scratch_scope
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.reports import write_rejects
 
@@ -12,8 +12,8 @@ def return_to_sender(inbox: Inbox, contract: Contract | Registry, reject_folder:
 
     A corrected reject file can be delivered again as it is. Files from an earlier run are left in place.
     """
-    deliveries = inbox.openable(inbox.deliveries())
     with scratch_scope(inbox.spark):
+        deliveries = inbox.listed(inbox.openable_rows(materialize_compactly(inbox.listing())))
         rejected = failed(judge(inbox.read(deliveries, contract), contract))
         rejected = materialize(rejected.select("delivery", "original", "rejection_reason"))
         write_rejects(rejected, deliveries, reject_folder)
